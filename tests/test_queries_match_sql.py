@@ -23,7 +23,7 @@ def _pairs():
     for info in pkgutil.iter_modules(plans_pkg.__path__):
         mod = importlib.import_module(f"tradelake.plans.{info.name}")
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ != mod.__name__:
+            if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
             sql = getattr(mod, name.upper() + "_SQL", None)
             if isinstance(sql, str):
