@@ -197,3 +197,17 @@ TRADE_BY_PRODUCT = DatasetSpec(
     name="trade_by_product",
     flows={EXPORT: "exp_ncm", IMPORT: "imp_ncm"},
 )
+
+
+# Trade by customs office and transport mode: the same landed rows keyed by
+# (year, customs office, transport mode, partner), with the country lookup.
+TRADE_BY_CUSTOMS_OFFICE = DatasetSpec(
+    name="trade_by_customs_office",
+    flows={EXPORT: "exp_ncm", IMPORT: "imp_ncm"},
+    keys=("CO_ANO", "CO_URF", "CO_VIA", "CO_PAIS"),
+    fact_keys=("co_ano", "co_urf", "co_via", "cod_pais"),
+    dimensions=(COUNTRY,),
+    token_columns=(),
+    fact_table="f_trading_by_office",
+    cluster_by=("co_via", "cod_pais"),
+)
