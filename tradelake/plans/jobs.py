@@ -39,6 +39,8 @@ from tradelake.operators import metrics
 from tradelake.operators.enrich import ENRICHED_COLUMNS, enrich
 from tradelake.operators.fact import aggregate_flows, counted_flow_rows, fact_from_flows
 from tradelake.plans.inputs import Landing
+from tradelake.plans.star import ENRICHED_SQL as _ENRICHED_SQL
+from tradelake.plans.star import FACT_SQL as _FACT_SQL
 from tradelake.session import run_folder
 from tradelake.sources.tables import (
     clear_partition,
@@ -539,3 +541,40 @@ def custom_dataset_refresh(
         year = max(_raw_years(land))
     refresh(spark, land, wh, year)
     return read_fact(spark, wh, spec)
+
+
+# ------------------------------------------------- results stated in SQL
+
+
+# The stored fact after a full load equals the fact built from the raw rows.
+BACKFILL_YEARS_SQL = _FACT_SQL
+CLUSTER_FACT_FILES_SQL = _FACT_SQL
+RESUME_BACKFILL_JOB_SQL = _FACT_SQL
+MERGE_LATE_ROWS_JOB_SQL = _FACT_SQL
+
+# The stored fact without its latest year.
+DELETE_YEAR_SQL = f"SELECT * FROM ({_FACT_SQL}) f WHERE co_ano <> (SELECT max(co_ano) FROM ({_FACT_SQL}) g)"
+
+# Rows and trade per stored year.
+FACT_PARTITION_COUNTS_SQL = f"""
+SELECT co_ano, COUNT(*) AS fact_rows, CAST(SUM(vl_fob_expo) AS DECIMAL(18,2)) AS expo,
+  CAST(SUM(vl_fob_impo) AS DECIMAL(18,2)) AS impo FROM ({_FACT_SQL}) f GROUP BY co_ano"""
+
+# The stored enriched report equals the report over the raw rows.
+MATERIALIZE_ENRICHED_JOB_SQL = _ENRICHED_SQL
+
+# Rows loaded per lookup: the source tables' row counts.
+REFRESH_DIMENSIONS_JOB_SQL = """
+SELECT 'd_country' AS table_name, COUNT(*) AS rows_loaded FROM pais
+UNION ALL SELECT 'd_state', COUNT(*) FROM uf
+UNION ALL SELECT 'd_ncm', COUNT(*) FROM ncm
+UNION ALL SELECT 'd_sh', COUNT(*) FROM ncm_sh"""
+
+# The stored chapter labels, copied unchanged.
+SEED_CHAPTER_LABELS_JOB_SQL = "SELECT co_sh2, no_sh2_curto_por, no_sh2_curto_ing FROM sh2_labels"
+
+# Rows each published view yields: the report's rows and one row per fact year.
+REGISTER_REPORT_VIEWS_SQL = f"""
+SELECT 'v_trading_enriched' AS view_name, COUNT(*) AS row_count FROM ({_ENRICHED_SQL}) e
+UNION ALL SELECT 'v_country_concentration', COUNT(DISTINCT co_ano) FROM ({_FACT_SQL}) f
+UNION ALL SELECT 'v_top_partner_by_year', COUNT(DISTINCT co_ano) FROM ({_FACT_SQL}) g"""
