@@ -267,14 +267,24 @@ def export_diversification(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_products_by_partner(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct products exported to each partner per year.
-
-    HyperLogLog++ sketches merge map-side, so the count never needs the
-    distinct product codes of a hot partner in one place.
+def approx_distinct_products_by_partner(fact: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct products exported to each partner per year, for dashboard counts.
+
+    By default the count is exact: rows are first reduced to distinct
+    (year, partner, product) with a map-side partial aggregation, then counted;
+    the product codes per group are bounded by the nomenclature, so this costs
+    one small extra shuffle. With ``rsd`` set, HyperLogLog++ sketches with that
+    relative standard deviation are merged instead, for key spaces with no such
+    bound (small groups can then be off by a collision).
     """
     exported = fact.where(F.col("vl_fob_expo") > 0)
-    return exported.groupBy("co_ano", "cod_pais").agg(
-        F.approx_count_distinct("co_ncm", rsd).cast("double").alias("products_approx"),
-        sum_money("vl_fob_expo").alias("expo"),
+    if rsd is not None:
+        return exported.groupBy("co_ano", "cod_pais").agg(
+            F.approx_count_distinct("co_ncm", rsd).cast("double").alias("products_approx"),
+            sum_money("vl_fob_expo").alias("expo"),
+        )
+    per_product = exported.groupBy("co_ano", "cod_pais", "co_ncm").agg(F.sum("vl_fob_expo").alias("_e"))
+    return per_product.groupBy("co_ano", "cod_pais").agg(
+        F.count(F.lit(1)).cast("double").alias("products_approx"),
+        sum_money("_e").alias("expo"),
     )
