@@ -53,11 +53,14 @@ def aggregate_flows(
     counted: DataFrame,
     spec: DatasetSpec = TRADE_BY_PRODUCT,
     with_presence: bool = False,
+    by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Sum counted rows per fact key, one measure per flow, 0 when absent.
 
     With ``with_presence`` the result also carries ``rows_<flow>``, the number
-    of counted rows of each flow behind the key.
+    of counted rows of each flow behind the key. ``by`` picks a subset of the
+    fact keys (stored names): the result is then the fact already summed by
+    those keys, built straight from the raw rows.
     """
     aggs = [sum_money(flow_value(flow)).alias(spec.measures[flow]) for flow in spec.flows]
     if with_presence:
@@ -70,7 +73,24 @@ def aggregate_flows(
         "flow",
         "v",
     )
-    return keyed.groupBy(*spec.fact_keys).agg(*aggs)
+    return keyed.groupBy(*(by or spec.fact_keys)).agg(*aggs)
+
+
+def fact_rollup(
+    flows: dict[str, DataFrame],
+    by: Sequence[str],
+    spec: DatasetSpec = TRADE_BY_PRODUCT,
+) -> DataFrame:
+    """The fact summed by a subset of its keys, aggregated from the raw rows directly.
+
+    Summing counted raw rows by (say) year and partner gives the same groups
+    and sums as building the fact and summing its rows, since a fact row
+    exists exactly where a counted raw row does. Skipping the full-key
+    aggregation matters at scale: fact keys are nearly unique, so that
+    shuffle moves almost every raw row, while the partial aggregation by a few
+    keys moves one row per group per task.
+    """
+    return aggregate_flows(counted_flow_rows(flows, spec), spec, by=list(by))
 
 
 def fact_from_flows(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.model import TRADE_BY_PRODUCT, DatasetSpec
 from tradelake.operators import dimensions as dims
 from tradelake.operators.enrich import enrich
-from tradelake.operators.fact import counted_flow_rows, fact_from_flows
+from tradelake.operators.fact import counted_flow_rows, fact_from_flows, fact_rollup
 from tradelake.sources.landing import read_flows, read_table
 
 
@@ -37,6 +37,10 @@ class Landing:
     def fact(self, years: Iterable[int] | None = None) -> DataFrame:
         return fact_from_flows(self.flows(), self.spec, years)
 
+    def fact_by(self, *keys: str) -> DataFrame:
+        """The fact already summed by some of its keys (see ``fact_rollup``)."""
+        return fact_rollup(self.flows(), keys, self.spec)
+
     def countries(self) -> DataFrame:
         return dims.conform_country(self.table("pais"))
 

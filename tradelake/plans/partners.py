@@ -1,8 +1,9 @@
 """Partner-country queries: totals, shares, rankings, growth and market changes.
 
-All start from the fact built from the landing folder; country names come
-from the conformed country lookup (alias name aligned, a code listed twice
-counting twice).
+Each starts from the fact summed by the keys it needs (year and partner code,
+or year, product and partner), aggregated from the raw rows directly; country
+names come from the conformed country lookup (alias name aligned, a code
+listed twice counting twice).
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ _LATEST_YEAR_SQL = f"(SELECT max(co_ano) FROM ({FACT_SQL}) ly)"
 
 def partner_totals_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exports and imports per year and partner code."""
-    return metrics.partner_totals_by_code(Landing(spark, source_dir).fact())
+    return metrics.partner_totals_by_code(Landing(spark, source_dir).fact_by("co_ano", "cod_pais"))
 
 
 PARTNER_TOTALS_BY_CODE_SQL = f"""
@@ -35,7 +36,7 @@ SELECT co_ano, cod_pais, CAST(SUM(vl_fob_expo) AS DECIMAL(18,2)) AS expo,
 def partner_totals_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exports and imports per year and partner name (codes sharing a name merge)."""
     land = Landing(spark, source_dir)
-    return metrics.partner_totals_by_name(land.fact(), land.countries())
+    return metrics.partner_totals_by_name(land.fact_by("co_ano", "cod_pais"), land.countries())
 
 
 _BY_NAME_SQL = f"""
@@ -55,7 +56,7 @@ FROM ({_BY_NAME_SQL}) b"""
 def partner_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each partner name's share of its year's exports."""
     land = Landing(spark, source_dir)
-    return metrics.partner_shares(land.fact(), land.countries())
+    return metrics.partner_shares(land.fact_by("co_ano", "cod_pais"), land.countries())
 
 
 PARTNER_SHARES_SQL = _SHARES_SQL
@@ -64,7 +65,7 @@ PARTNER_SHARES_SQL = _SHARES_SQL
 def partner_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every export partner name ranked within its year, with a fixed tie-break."""
     land = Landing(spark, source_dir)
-    return metrics.partner_ranking(land.fact(), land.countries())
+    return metrics.partner_ranking(land.fact_by("co_ano", "cod_pais"), land.countries())
 
 
 PARTNER_RANKING_SQL = f"""
@@ -75,7 +76,7 @@ SELECT co_ano, CAST(ROW_NUMBER() OVER (PARTITION BY co_ano ORDER BY expo DESC, n
 def top_partner_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The largest export partner name of each year with its exports and share."""
     land = Landing(spark, source_dir)
-    return metrics.top_partner_by_year(land.fact(), land.countries())
+    return metrics.top_partner_by_year(land.fact_by("co_ano", "cod_pais"), land.countries())
 
 
 TOP_PARTNER_BY_YEAR_SQL = f"""
@@ -86,7 +87,7 @@ SELECT co_ano, no_pais, expo, share FROM (
 
 def trade_balance_by_partner(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exports, imports and balance per partner code and year, marked by sign."""
-    return metrics.trade_balance_by_partner(Landing(spark, source_dir).fact())
+    return metrics.trade_balance_by_partner(Landing(spark, source_dir).fact_by("co_ano", "cod_pais"))
 
 
 TRADE_BALANCE_BY_PARTNER_SQL = f"""
@@ -97,7 +98,7 @@ FROM ({PARTNER_TOTALS_BY_CODE_SQL}) t"""
 
 def partner_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-over-year change of exports to each partner code."""
-    return metrics.partner_yoy_growth(Landing(spark, source_dir).fact())
+    return metrics.partner_yoy_growth(Landing(spark, source_dir).fact_by("co_ano", "cod_pais"))
 
 
 PARTNER_YOY_GROWTH_SQL = f"""
@@ -113,7 +114,7 @@ def market_share_shift(spark: SparkSession, source_dir: str, year_a: int | None
     Defaults: the latest year against the one before it.
     """
     land = Landing(spark, source_dir)
-    fact = land.fact()
+    fact = land.fact_by("co_ano", "cod_pais")
     if year_b is None:
         year_b = _latest_year(fact)
     if year_a is None:
@@ -141,7 +142,7 @@ FROM n"""
 
 def new_and_lost_markets(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Product-partner pairs that started or stopped buying in ``year`` (default: latest)."""
-    fact = Landing(spark, source_dir).fact()
+    fact = Landing(spark, source_dir).fact_by("co_ano", "co_ncm", "cod_pais")
     if year is None:
         year = _latest_year(fact)
     return metrics.new_and_lost_markets(fact, int(year))
@@ -160,7 +161,7 @@ FROM p WHERE (COALESCE(cur, 0) > 0) <> (COALESCE(prev, 0) > 0)"""
 
 def pareto_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, the leading products that together make up 80% of exports."""
-    return metrics.pareto_products(Landing(spark, source_dir).fact())
+    return metrics.pareto_products(Landing(spark, source_dir).fact_by("co_ano", "co_ncm"))
 
 
 PARETO_PRODUCTS_SQL = f"""

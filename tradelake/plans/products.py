@@ -11,8 +11,9 @@ from tradelake.plans.inputs import Landing
 from tradelake.plans.star import FACT_CHAPTER_SQL, FACT_SQL
 
 
-def _chaptered(land: Landing, levels: bool = False) -> DataFrame:
-    return product_chapters(land.fact(), land.products(), land.hierarchy(), levels=levels)
+def _chaptered(land: Landing, *keys: str, levels: bool = False) -> DataFrame:
+    """The fact summed by year, product and ``keys``, with the product's heading codes."""
+    return product_chapters(land.fact_by("co_ano", "co_ncm", *keys), land.products(), land.hierarchy(), levels=levels)
 
 
 def hierarchy_rollup(spark: SparkSession, source_dir: str, level: int | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ FROM ({_LEVELS_SQL}) x GROUP BY co_ano, co_sh{lv}"""
 
 def top_partners_by_product(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The five largest partner codes for each product chapter and year."""
-    return products.top_partners_by_product(_chaptered(Landing(spark, source_dir)), k)
+    return products.top_partners_by_product(_chaptered(Landing(spark, source_dir), "cod_pais"), k)
 
 
 TOP_PARTNERS_BY_PRODUCT_SQL = f"""
@@ -50,7 +51,7 @@ SELECT co_ano, co_sh2, CAST(rank AS INTEGER) AS rank, cod_pais, CAST(expo AS DEC
 
 def top_products_by_state(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The five largest export chapters of each state and year."""
-    return products.top_products_by_state(_chaptered(Landing(spark, source_dir)), k)
+    return products.top_products_by_state(_chaptered(Landing(spark, source_dir), "sg_uf_ncm"), k)
 
 
 TOP_PRODUCTS_BY_STATE_SQL = f"""
@@ -62,7 +63,7 @@ SELECT co_ano, sg_uf_ncm, CAST(rank AS INTEGER) AS rank, co_sh2, CAST(expo AS DE
 
 def state_chapter_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revealed comparative advantage of each state in each chapter per year."""
-    return products.state_chapter_advantage(_chaptered(Landing(spark, source_dir)))
+    return products.state_chapter_advantage(_chaptered(Landing(spark, source_dir), "sg_uf_ncm"))
 
 
 STATE_CHAPTER_ADVANTAGE_SQL = f"""
@@ -78,7 +79,7 @@ FROM t WHERE x_sc > 0"""
 def state_product_complexity(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Economic complexity index of each state for a year (default: the latest)."""
     land = Landing(spark, source_dir)
-    chaptered = _chaptered(land)
+    chaptered = _chaptered(land, "sg_uf_ncm")
     if year is None:
         year = int(chaptered.agg(F.max("co_ano")).first()[0])
     advantage = products.state_chapter_advantage(chaptered.where(F.col("co_ano") == int(year)))

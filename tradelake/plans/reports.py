@@ -96,7 +96,7 @@ STATE_MAP_TOTALS_SQL = _sum3_sql("geo_uf, no_uf")
 
 def largest_exporting_state(land: Landing) -> str:
     """The state code with the largest exports over the fact (ties: first code)."""
-    fact = land.fact()
+    fact = land.fact_by("sg_uf_ncm")
     row = (
         fact.groupBy("sg_uf_ncm")
         .agg(F.sum("vl_fob_expo").alias("e"))
@@ -122,7 +122,7 @@ STATE_DRILLDOWN_SQL = _sum3_sql("co_ano, no_pais, co_sh2, no_sh2_por", f"sg_uf =
 
 
 def _latest_year(land: Landing) -> int:
-    return int(land.fact().agg(F.max("co_ano")).first()[0])
+    return int(land.fact_by("co_ano").agg(F.max("co_ano")).first()[0])
 
 
 def period_comparison(

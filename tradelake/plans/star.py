@@ -282,7 +282,7 @@ TRADING_ENRICHED_SQL = ENRICHED_SQL
 
 def country_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """HHI of export-partner concentration per year, by country code."""
-    return metrics.concentration(Landing(spark, source_dir).fact(), "co_ano", "cod_pais", "vl_fob_expo")
+    return metrics.concentration(Landing(spark, source_dir).fact_by("co_ano", "cod_pais"), "co_ano", "cod_pais", "vl_fob_expo")
 
 
 COUNTRY_CONCENTRATION_SQL = hhi_sql(FACT_SQL, "co_ano", "cod_pais", "vl_fob_expo")
@@ -290,7 +290,7 @@ COUNTRY_CONCENTRATION_SQL = hhi_sql(FACT_SQL, "co_ano", "cod_pais", "vl_fob_expo
 
 def import_partner_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """HHI of import-partner concentration per year, by country code."""
-    return metrics.concentration(Landing(spark, source_dir).fact(), "co_ano", "cod_pais", "vl_fob_impo")
+    return metrics.concentration(Landing(spark, source_dir).fact_by("co_ano", "cod_pais"), "co_ano", "cod_pais", "vl_fob_impo")
 
 
 IMPORT_PARTNER_CONCENTRATION_SQL = hhi_sql(FACT_SQL, "co_ano", "cod_pais", "vl_fob_impo")
@@ -299,7 +299,7 @@ IMPORT_PARTNER_CONCENTRATION_SQL = hhi_sql(FACT_SQL, "co_ano", "cod_pais", "vl_f
 def product_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """HHI of export concentration across product chapters per year."""
     land = Landing(spark, source_dir)
-    chaptered = product_chapters(land.fact(), land.products(), land.hierarchy())
+    chaptered = product_chapters(land.fact_by("co_ano", "co_ncm"), land.products(), land.hierarchy())
     return metrics.concentration(chaptered, "co_ano", "co_sh2", "vl_fob_expo")
 
 
@@ -308,7 +308,7 @@ PRODUCT_CONCENTRATION_SQL = hhi_sql(FACT_CHAPTER_SQL, "co_ano", "co_sh2", "vl_fo
 
 def state_partner_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """HHI of export-partner concentration per state and year, with partner count."""
-    fact = Landing(spark, source_dir).fact()
+    fact = Landing(spark, source_dir).fact_by("co_ano", "sg_uf_ncm", "cod_pais")
     return metrics.concentration(fact, ["co_ano", "sg_uf_ncm"], "cod_pais", "vl_fob_expo", positive_count="partners")
 
 

@@ -14,7 +14,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 
 def table_location(warehouse: str, name: str) -> str:
@@ -22,15 +21,19 @@ def table_location(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A stored table; empty with the given schema when nothing is stored yet."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if schema is None or "PATH_NOT_FOUND" not in str(err):
-            raise
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def write_counted(df: DataFrame, write) -> int:
