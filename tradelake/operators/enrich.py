@@ -2,10 +2,10 @@
 
 Five left joins hang the lookups off each fact row: state, country, product,
 then the product's heading and its chapter's curated label. Lookups are
-bounded by the nomenclature (hundreds to a few thousand rows), so the planner
-broadcasts them when their estimated size is under the session's broadcast
-threshold and the fact is never shuffled for enrichment; past the threshold it
-falls back to a sort-merge join on its own. Keys listed twice in a lookup
+bounded by the nomenclature (hundreds to a few thousand rows); their row
+counts are checked and lookups under the bound are broadcast, so the fact is
+never shuffled for enrichment. A lookup past the bound falls back to a
+shuffle join. Keys listed twice in a lookup
 multiply fact rows, as a plain join does; nothing is deduplicated.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import geo_code, label_fallback, short_label, year_start_date
+from tradelake.operators.joins import bounded_broadcasts
 
 ENRICHED_COLUMNS = (
     "co_ano",
@@ -44,9 +45,11 @@ def product_chapters(fact: DataFrame, d_ncm: DataFrame, d_sh: DataFrame, levels:
     ``co_ncm`` -> ``co_sh6`` through the product lookup, then the heading's
     chapter through the hierarchy; a miss at either hop gives NULL codes.
     """
-    n = d_ncm.select(F.col("co_ncm").alias("_ncm"), F.col("co_sh6").alias("_sh6"))
     keep = ["co_sh4", "co_sh2"] if levels else ["co_sh2"]
-    h = d_sh.select(F.col("co_sh6").alias("_h6"), *keep)
+    n, h = bounded_broadcasts(
+        d_ncm.select(F.col("co_ncm").alias("_ncm"), F.col("co_sh6").alias("_sh6")),
+        d_sh.select(F.col("co_sh6").alias("_h6"), *keep),
+    )
     j = fact.join(n, fact.co_ncm == n._ncm, "left").join(h, F.col("_sh6") == F.col("_h6"), "left")
     if levels:
         j = j.withColumn("co_sh6", F.col("_sh6"))
@@ -97,11 +100,14 @@ def enrich(
     """One enriched row per fact row (per lookup match), in report column order.
 
     The fact meets three small lookups: state, country and the pre-joined
-    product labels. Each is bounded by the nomenclature, not by the fact.
+    product labels. Each is bounded by the nomenclature, not by the fact, and
+    is broadcast once its row count is checked under the bound.
     """
-    s = d_state.select("sg_uf", "no_uf", "no_regiao")
-    c = d_country.select("co_pais", "no_pais", "no_pais_ing")
-    p = product_labels(d_ncm, d_sh, labels)
+    s, c, p = bounded_broadcasts(
+        d_state.select("sg_uf", "no_uf", "no_regiao"),
+        d_country.select("co_pais", "no_pais", "no_pais_ing"),
+        product_labels(d_ncm, d_sh, labels),
+    )
     j = (
         fact.join(s, fact.sg_uf_ncm == s.sg_uf, "left")
         .join(c, fact.cod_pais == c.co_pais, "left")

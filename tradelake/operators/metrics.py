@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.columns import cents, hhi_from_sums, safe_ratio, sum_money
 from tradelake.model import MONEY_SQL
+from tradelake.operators.joins import bounded_broadcast
 
 
 def _cols(xs: str | Sequence[str]) -> list[str]:
@@ -116,7 +117,8 @@ def partner_totals_by_name(fact: DataFrame, countries: DataFrame) -> DataFrame:
     join would, while the join sees a few hundred rows per year.
     """
     by_code = partner_totals_by_code(fact)
-    named = by_code.join(countries.select("co_pais", "no_pais"), by_code.cod_pais == F.col("co_pais"), "left")
+    names = bounded_broadcast(countries.select("co_pais", "no_pais"))
+    named = by_code.join(names, by_code.cod_pais == names.co_pais, "left")
     return totals_by(named, ["co_ano", "no_pais"], {"expo": "expo", "impo": "impo"})
 
 

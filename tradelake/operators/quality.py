@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.columns import null_if_token, sum_money, try_money
 from tradelake.model import EXPORT, IMPORT, MONEY_SQL
+from tradelake.operators.joins import bounded_broadcasts
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -100,9 +101,9 @@ def validate_flow_rows(
     flows: dict[str, DataFrame], ncm: DataFrame, pais: DataFrame, uf: DataFrame
 ) -> DataFrame:
     """Per flow and year: rows with unknown codes and unusable values."""
-    kn = _known(ncm, "CO_NCM", "ncm_ok")
-    kp = _known(pais, "CO_PAIS", "pais_ok")
-    ku = _known(uf, "SG_UF", "uf_ok")
+    kn, kp, ku = bounded_broadcasts(
+        _known(ncm, "CO_NCM", "ncm_ok"), _known(pais, "CO_PAIS", "pais_ok"), _known(uf, "SG_UF", "uf_ok")
+    )
     parts = []
     for flow, df in flows.items():
         rows = df.select(
@@ -159,11 +160,13 @@ def unmatched_dimension_keys(
     fact: DataFrame, uf: DataFrame, pais: DataFrame, ncm: DataFrame, ncm_sh: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """Fact keys with no lookup row at each join of the enriched report, with their trade."""
-    ku = _known(uf, "SG_UF", "uf_ok")
-    kp = _known(pais, "CO_PAIS", "pais_ok")
-    n = ncm.select(F.col("CO_NCM").alias("_n"), F.col("CO_SH6").alias("_sh6")).where(F.col("_n").isNotNull())
-    h = ncm_sh.select(F.col("CO_SH6").alias("_h6"), F.col("CO_SH2").alias("_sh2")).where(F.col("_h6").isNotNull())
-    kl = _known(labels, "co_sh2", "lab_ok")
+    ku, kp, n, h, kl = bounded_broadcasts(
+        _known(uf, "SG_UF", "uf_ok"),
+        _known(pais, "CO_PAIS", "pais_ok"),
+        ncm.select(F.col("CO_NCM").alias("_n"), F.col("CO_SH6").alias("_sh6")).where(F.col("_n").isNotNull()),
+        ncm_sh.select(F.col("CO_SH6").alias("_h6"), F.col("CO_SH2").alias("_sh2")).where(F.col("_h6").isNotNull()),
+        _known(labels, "co_sh2", "lab_ok"),
+    )
     j = (
         fact.join(ku, fact.sg_uf_ncm == ku._uf_ok, "left")
         .join(kp, fact.cod_pais == kp._pais_ok, "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradelake.model import EXPORT, IMPORT
 from tradelake.operators import rows
+from tradelake.operators.joins import bounded_broadcasts
 from tradelake.operators.fact import counted_flow_rows
 from tradelake.plans.inputs import Landing
 from tradelake.plans.star import COUNTED_ROWS_SQL, RAW_ROWS_SQL, _clean, fact_sql
@@ -131,8 +132,10 @@ def approx_unit_value_quantiles(spark: SparkSession, source_dir: str) -> DataFra
     """Approximate median and 90th percentile of export value per kilogram per chapter and year."""
     land = Landing(spark, source_dir)
     priced = _priced(land)
-    n = land.products().select(F.col("co_ncm").alias("_ncm"), F.col("co_sh6").alias("_sh6"))
-    h = land.hierarchy().select(F.col("co_sh6").alias("_h6"), "co_sh2")
+    n, h = bounded_broadcasts(
+        land.products().select(F.col("co_ncm").alias("_ncm"), F.col("co_sh6").alias("_sh6")),
+        land.hierarchy().select(F.col("co_sh6").alias("_h6"), "co_sh2"),
+    )
     chaptered = priced.join(n, priced.CO_NCM == n._ncm, "left").join(h, F.col("_sh6") == F.col("_h6"), "left")
     return rows.approx_unit_value_quantiles(chaptered)
 
