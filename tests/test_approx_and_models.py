@@ -104,3 +104,73 @@ def test_ratio_laws_hold(spark):
     for y, h in hhi.items():
         if h is not None:
             assert 10000 / n[y] - 1 <= h <= 10000
+
+
+def test_forecast_matches_least_squares(spark):
+    from tradelake.plans import models as model_plans
+
+    src = data_dir("sf0.01")
+    got = {r["cod_pais"]: r for r in model_plans.export_forecast_by_partner(spark, src, history_years=5).collect()}
+    yearly = duck(src).sql(
+        f"SELECT co_ano, cod_pais, SUM(vl_fob_expo) AS e FROM ({star.FACT_SQL}) f GROUP BY ALL"
+    ).df()
+    assert set(got) == set(yearly["cod_pais"].unique())
+    for code, g in yearly.groupby("cod_pais"):
+        last = g["co_ano"].max()
+        h = g[g["co_ano"] > last - 5]
+        x = (h["co_ano"] - last).to_numpy(float)
+        y = h["e"].to_numpy(float)
+        if len(h) >= 2 and len(set(x)) > 1:
+            slope, icpt = np.polyfit(x, y, 1)
+            want = max(icpt + slope, 0.0)
+        else:
+            want = max(y[-1], 0.0)
+        r = got[code]
+        assert r["forecast_year"] == last + 1
+        assert math.isclose(r["forecast_expo"], want, rel_tol=1e-6, abs_tol=1e-3)
+
+
+def test_partner_clusters_cover_each_buyer_once(spark):
+    from tradelake.plans import models as model_plans
+
+    src = data_dir("sf0.01")
+    out = model_plans.partner_clusters(spark, src, k=5).collect()
+    codes = [r["cod_pais"] for r in out]
+    assert len(codes) == len(set(codes)) > 5
+    assert {r["cluster"] for r in out} <= set(range(5))
+
+
+def test_anomaly_scores_rank_injected_outliers_first(spark):
+    from pyspark.sql import functions as F
+
+    from tradelake.model import EXPORT
+    from tradelake.operators import models
+    from tradelake.operators.fact import counted_flow_rows
+    from tradelake.operators.rows import priced_rows
+    from tradelake.plans.inputs import Landing
+    from tradelake.plans.rows import default_cutoffs
+
+    src = data_dir("sf0.01")
+    land = Landing(spark, src)
+    cutoff = default_cutoffs(land)[0]
+    exports = counted_flow_rows(
+        {EXPORT: land.flows()[EXPORT]}, land.spec, extra=("CO_MES", "KG_LIQUIDO", "CO_VIA", "DT_CARGA")
+    )
+    priced = priced_rows(exports).where(F.col("v") > 0)
+    train = priced.where(F.col("DT_CARGA") <= F.lit(cutoff))
+    held = priced.where(F.col("DT_CARGA") > F.lit(cutoff)).withColumn("_id", F.monotonically_increasing_id())
+    # Made-up keying errors: every third held-out row priced 1000 times too high.
+    injected = held.withColumn(
+        "usd_per_kg", F.when(F.col("_id") % 3 == 0, F.col("usd_per_kg") * 1000).otherwise(F.col("usd_per_kg"))
+    ).withColumn("_bad", F.col("_id") % 3 == 0)
+    scored = models.score_unit_values(train, injected.drop("_id"))
+    pdf = scored.join(
+        injected.select("CO_ANO", "CO_MES", "CO_NCM", "CO_PAIS", "CO_VIA", "usd_per_kg", "_bad").withColumnRenamed("CO_ANO", "co_ano")
+        .withColumnRenamed("CO_MES", "co_mes").withColumnRenamed("CO_NCM", "co_ncm").withColumnRenamed("CO_PAIS", "co_pais")
+        .withColumnRenamed("CO_VIA", "co_via"),
+        ["co_ano", "co_mes", "co_ncm", "co_pais", "co_via", "usd_per_kg"],
+    ).where(F.col("profile").isNotNull()).select("score", "_bad").toPandas()
+    bad, good = pdf[pdf["_bad"]]["score"].to_numpy(), pdf[~pdf["_bad"]]["score"].to_numpy()
+    assert len(bad) > 10 and len(good) > 10
+    auc = (bad[:, None] > good[None, :]).mean()
+    assert auc > 0.95

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.model import EXPORT, IMPORT
 from tradelake.plans.rows import MONTHLY_TREND_SQL
-from tradelake.plans.star import FACT_SQL
+from tradelake.plans.star import COUNTED_ROWS_SQL, FACT_SQL
 from tradelake.session import run_folder
 from tradelake.sources.landing import table_path
 from tradelake.sources.tables import read_stored
@@ -59,3 +59,32 @@ def stream_dedup_raw_rows(
 
 
 STREAM_DEDUP_RAW_ROWS_SQL = "SELECT *, COUNT(*) AS copies FROM exp_ncm GROUP BY ALL"
+
+
+def stream_late_revision_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    threshold: float = 0.05,
+    table: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Months whose late revisions moved their totals beyond a threshold, kept while streaming."""
+    base = run_folder(spark, "stream-revisions")
+    table = table or f"{base}/revision_alerts"
+    ingest.revision_alerts_stream(
+        spark, _flow_paths(source_dir), table, checkpoint or f"{base}/_checkpoint", threshold
+    )
+    return read_stored(spark, table, ingest.ALERT_SCHEMA).select(*ingest.ALERT_SCHEMA.names)
+
+
+STREAM_LATE_REVISION_ALERTS_SQL = f"""
+WITH c AS (SELECT *, (year(DT_CARGA) * 12 + month(DT_CARGA)) - (CO_ANO * 12 + CO_MES) AS lag FROM ({COUNTED_ROWS_SQL}) x),
+m AS (SELECT flow, CO_ANO AS co_ano, CO_MES AS co_mes,
+    CAST(COALESCE(SUM(v) FILTER (WHERE lag < 2), 0) AS DECIMAL(18,2)) AS regular_fob,
+    CAST(COALESCE(SUM(v) FILTER (WHERE lag >= 2), 0) AS DECIMAL(18,2)) AS revision_fob,
+    COUNT(*) FILTER (WHERE lag < 2) AS regular_rows, COUNT(*) FILTER (WHERE lag >= 2) AS revision_rows,
+    max(DT_CARGA) FILTER (WHERE lag >= 2) AS last_revision_load
+  FROM c GROUP BY ALL)
+SELECT flow, co_ano, co_mes, regular_fob, revision_fob, revision_rows,
+  CAST(revision_fob AS DOUBLE) / NULLIF(CAST(regular_fob AS DOUBLE), 0) AS revision_share, last_revision_load
+FROM m WHERE regular_rows > 0 AND abs(revision_fob) > abs(regular_fob) * 0.05"""
