@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import sum_money
-from tradelake.model import EXPORT, IMPORT, MONEY_SQL, TRADE_BY_PRODUCT, DatasetSpec
+from tradelake.model import EXPORT, IMPORT, TRADE_BY_PRODUCT, DatasetSpec
 from tradelake.sources.landing import counted_rows, tagged_values
 
 
@@ -136,31 +136,3 @@ def year_partition_totals(fact: DataFrame) -> DataFrame:
         sum_money("vl_fob_expo").alias("expo"),
         sum_money("vl_fob_impo").alias("impo"),
     )
-
-
-def fact_delta(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("co_ano", "co_ncm", "sg_uf_ncm", "cod_pais")) -> DataFrame:
-    """Keys inserted or updated between two versions of the fact.
-
-    A key absent from ``old`` is an ``insert``; a key whose export or import
-    value differs is an ``update``. Equal keys and keys only in ``old`` are
-    left out.
-    """
-    o = old.select(*keys, F.col("vl_fob_expo").alias("old_expo"), F.col("vl_fob_impo").alias("old_impo"))
-    n = new.select(*keys, F.col("vl_fob_expo").alias("new_expo"), F.col("vl_fob_impo").alias("new_impo"))
-    joined = n.join(o, list(keys), "left")
-    change = (
-        F.when(F.col("old_expo").isNull() & F.col("old_impo").isNull(), F.lit("insert"))
-        .when(
-            (F.col("old_expo") != F.col("new_expo")) | (F.col("old_impo") != F.col("new_impo")),
-            F.lit("update"),
-        )
-    )
-    return (
-        joined.withColumn("change", change)
-        .where(F.col("change").isNotNull())
-        .select(*keys, "change", "old_expo", "old_impo", "new_expo", "new_impo")
-    )
-
-
-def money_cast(c: str) -> Column:
-    return F.col(c).cast(MONEY_SQL)

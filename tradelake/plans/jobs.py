@@ -27,9 +27,14 @@ from pyspark.sql import types as T
 
 from tradelake.model import (
     CHAPTER_LABELS,
+    COUNTRY,
+    HIERARCHY,
+    PRODUCT,
+    STATE,
     FACT_COLUMNS,
     FACT_SCHEMA,
     MONEY_SQL,
+    TRADE_BY_CUSTOMS_OFFICE,
     TRADE_BY_PRODUCT,
     DatasetSpec,
     Dimension,
@@ -37,7 +42,7 @@ from tradelake.model import (
 from tradelake.operators import dimensions as dims
 from tradelake.operators import metrics
 from tradelake.operators.enrich import ENRICHED_COLUMNS, enrich
-from tradelake.operators.fact import aggregate_flows, counted_flow_rows, fact_from_flows
+from tradelake.operators.fact import aggregate_flows, counted_flow_rows, fact_from_flows, year_partition_totals
 from tradelake.plans.inputs import Landing
 from tradelake.plans.star import ENRICHED_SQL as _ENRICHED_SQL
 from tradelake.plans.star import FACT_SQL as _FACT_SQL
@@ -51,7 +56,6 @@ from tradelake.sources.tables import (
     write_counted,
 )
 
-FACT_TABLE = "f_trading"
 ENRICHED_TABLE = "v_trading_enriched_stored"
 
 
@@ -291,8 +295,6 @@ def read_dimension(spark: SparkSession, warehouse: str, dim: Dimension) -> DataF
 
 def stored_enriched(spark: SparkSession, warehouse: str, spec: DatasetSpec = TRADE_BY_PRODUCT) -> DataFrame:
     """The enriched report over the stored star tables."""
-    from tradelake.model import COUNTRY, HIERARCHY, PRODUCT, STATE
-
     return enrich(
         read_fact(spark, warehouse, spec),
         read_dimension(spark, warehouse, STATE),
@@ -312,8 +314,6 @@ def register_views(spark: SparkSession, warehouse: str) -> list[str]:
     Each view reads the stored star, so a later load shows up in the next
     query; registering again replaces the definitions.
     """
-    from tradelake.model import COUNTRY
-
     fact = read_fact(spark, warehouse)
     stored_enriched(spark, warehouse).createOrReplaceTempView(REPORT_VIEWS[0])
     metrics.concentration(fact, "co_ano", "cod_pais", "vl_fob_expo").createOrReplaceTempView(REPORT_VIEWS[1])
@@ -436,8 +436,6 @@ def cluster_fact_files(spark: SparkSession, source_dir: str, warehouse: str | No
 
 def fact_partition_counts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rows and trade per stored year after a backfill."""
-    from tradelake.operators.fact import year_partition_totals
-
     wh = _warehouse(spark, warehouse)
     backfill(spark, Landing(spark, source_dir), wh)
     return year_partition_totals(read_fact(spark, wh))
@@ -532,8 +530,6 @@ def custom_dataset_refresh(
     The default spec is trade by customs office and transport mode, built from
     the same landed flow rows; the default year is the latest one landed.
     """
-    from tradelake.model import TRADE_BY_CUSTOMS_OFFICE
-
     spec = spec or TRADE_BY_CUSTOMS_OFFICE
     wh = _warehouse(spark, warehouse)
     land = Landing(spark, source_dir, spec)

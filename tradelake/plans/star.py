@@ -8,6 +8,7 @@ runs them on DuckDB and compares.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tradelake.model import NULL_TOKENS
 from tradelake.operators import dimensions as dims
 from tradelake.operators import metrics
 from tradelake.operators.enrich import product_chapters
+from tradelake.operators.fact import fact_as_of
 from tradelake.operators.fact import flow_match_summary as _flow_match_summary
 from tradelake.plans.inputs import Landing
 
@@ -134,20 +136,13 @@ def fact_as_of_load_date(spark: SparkSession, source_dir: str, cutoff=None) -> D
     land = Landing(spark, source_dir)
     if cutoff is None:
         cutoff = default_cutoff(land)
-    from tradelake.operators.fact import fact_as_of
-
     return fact_as_of(land.flows(), cutoff)
 
 
-def default_cutoff(land: Landing):
+def default_cutoff(land: Landing) -> datetime.datetime:
     """1 January of the latest year in which rows landed."""
-    latest = None
-    for df in land.flows().values():
-        y = df.agg(F.max(F.year("DT_CARGA"))).first()[0]
-        latest = y if latest is None or (y is not None and y > latest) else latest
-    import datetime
-
-    return datetime.datetime(int(latest), 1, 1)
+    years = [df.agg(F.max(F.year("DT_CARGA"))).first()[0] for df in land.flows().values()]
+    return datetime.datetime(int(max(y for y in years if y is not None)), 1, 1)
 
 
 _DEFAULT_CUTOFF_SQL = (

@@ -34,21 +34,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tradelake/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs rely on, leaving any value already set.
-
-    Adaptive execution coalesces shuffle partitions and splits skewed ones at
-    run time; timestamps are read as UTC wall time.
-    """
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-    }
-    for k, v in defaults.items():
-        if spark.conf.get(k, None) is None:
-            spark.conf.set(k, v)
-    return spark

@@ -68,7 +68,11 @@ def replace_partitions(
     metrics of the write itself, so ``df`` is computed once. Rows are sorted
     within each file by ``sort_within``.
     """
-    out = df
+    # Rebalance by the partition column so each task writes a few partitions in
+    # large files, rather than every task writing a small file into every
+    # partition; adaptive execution splits a partition value too large for one
+    # task and merges small ones.
+    out = df.hint("rebalance", partition_col)
     sort_within = list(sort_within)
     if sort_within:
         out = out.sortWithinPartitions(partition_col, *sort_within)
@@ -95,9 +99,3 @@ def clear_partition(spark: SparkSession, path: str, partition_col: str, value: i
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
     empty = spark.createDataFrame([], data_schema)
     empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
-
-
-def stored_partition_values(spark: SparkSession, path: str, partition_col: str, schema: T.StructType) -> list[int]:
-    """Values of the partition column that hold rows."""
-    df = read_stored(spark, path, schema)
-    return sorted(r[0] for r in df.select(partition_col).distinct().collect())
