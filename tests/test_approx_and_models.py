@@ -174,3 +174,17 @@ def test_anomaly_scores_rank_injected_outliers_first(spark):
     assert len(bad) > 10 and len(good) > 10
     auc = (bad[:, None] > good[None, :]).mean()
     assert auc > 0.95
+
+
+def test_exact_group_median_splits_a_hot_group(spark):
+    from tradelake.operators.rows import exact_group_median
+
+    # Made-up values: one hot group of 2001 rows, a small even group, a single row.
+    data = [("hot", float(i % 997) + i / 10000.0) for i in range(2001)]
+    data += [("even", 1.0), ("even", 4.0), ("even", 2.0), ("even", 3.0), ("one", 7.5)]
+    df = spark.createDataFrame(data, "g string, v double").repartition(5)
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_group_median(df, ["g"], "v", partitions=16).collect()}
+    hot = sorted(v for g, v in data if g == "hot")
+    assert got["hot"] == (2001, hot[1000])
+    assert got["even"] == (4, 2.5)
+    assert got["one"] == (1, 7.5)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.columns import money, safe_ratio, sum_money
 from tradelake.model import EXPORT, IMPORT, MONEY_SQL, NULL_TOKENS
 from tradelake.operators.fact import flow_value
+from tradelake.session import checkpoint_root
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -117,20 +118,60 @@ def unit_value_by_product(priced: DataFrame) -> DataFrame:
     )
 
 
+def exact_group_median(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per group without gathering any group in one task.
+
+    Rows are range-partitioned on (group, value), so a hot group is cut into
+    contiguous value ranges spread over many tasks. Each (group, range) piece
+    ranks its own rows; the small table of piece sizes gives every piece its
+    offset within the group, which turns local ranks into global ones. The
+    median is the middle row, or the mean of the two middle rows for an even
+    count. Returns one row per group: the keys, ``n`` and ``median``. Only
+    the grouping keys and the value are checkpointed, to the session's shared
+    checkpoint folder.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    # Range bounds come from sampling; a reliable checkpoint fixes each row's
+    # piece once, so the piece sizes and the ranks below see the same pieces.
+    pieces = ranged.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    piece = Window.partitionBy(*keys, "_pid")
+    local = pieces.select(
+        *keys,
+        "_pid",
+        "_v",
+        F.row_number().over(piece.orderBy("_v")).alias("_r"),
+        F.count(F.lit(1)).over(piece).alias("_pc"),
+    )
+    sizes = local.groupBy(*keys, "_pid").agg(F.max("_pc").alias("_pc"))
+    offsets = sizes.select(
+        *keys,
+        "_pid",
+        (F.sum("_pc").over(Window.partitionBy(*keys).orderBy("_pid")) - F.col("_pc")).alias("_off"),
+        F.sum("_pc").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    ranked = local.join(offsets, [*keys, "_pid"]).withColumn("_g", F.col("_off") + F.col("_r"))
+    lower = F.floor((F.col("_n") + 1) / 2)
+    upper = F.floor((F.col("_n") + 2) / 2)
+    middle = ranked.where((F.col("_g") == lower) | (F.col("_g") == upper))
+    return middle.groupBy(*keys).agg(F.max("_n").alias("n"), F.avg("_v").alias("median"))
+
+
 def unit_value_outliers(priced: DataFrame, min_rows: int = 5, factor: float = 10.0) -> DataFrame:
     """Rows whose value per kilogram is over ``factor`` times (or under 1/factor)
     the exact median of their product and year.
 
-    The median is Spark's exact percentile, merged from per-task partial
-    buffers of distinct values with their counts; the group statistics are
-    then joined back to the rows (adaptive execution splits a skewed key).
+    The medians come from :func:`exact_group_median`, which splits a hot
+    product-year over many tasks; the group statistics are then joined back to
+    the rows (adaptive execution splits a skewed key in that join).
     """
     keys = ["CO_ANO", "CO_NCM"]
     stats = (
-        priced.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.median("usd_per_kg").alias("group_median"))
-        .where((F.col("_n") >= min_rows) & (F.col("group_median") > 0))
-        .drop("_n")
+        exact_group_median(priced, keys, "usd_per_kg")
+        .where((F.col("n") >= min_rows) & (F.col("median") > 0))
+        .select(*keys, F.col("median").alias("group_median"))
     )
     j = priced.join(stats, keys, "inner")
     far = (F.col("usd_per_kg") > F.col("group_median") * factor) | (
