@@ -70,12 +70,29 @@ def _null_keys(df: DataFrame, key: str) -> int:
     return int(df.where(F.col(key).isNull()).limit(1).count())
 
 
+def _conformed(landing: Landing, dim: Dimension) -> DataFrame:
+    return dims.conform(landing.table(dim.source), dim, landing.spec.renames.get(dim.table, {}))
+
+
+def check_dimension_keys(landing: Landing) -> None:
+    """Fail when any lookup's key column holds a NULL; one small job for all lookups."""
+    checks = None
+    for i, dim in enumerate(landing.spec.dimensions):
+        c = _conformed(landing, dim).where(F.col(dim.key).isNull()).limit(1).select(F.lit(i).alias("i"))
+        checks = c if checks is None else checks.unionByName(c)
+    bad = sorted({r["i"] for r in checks.collect()}) if checks is not None else []
+    if bad:
+        names = ", ".join(
+            f"{landing.spec.dimensions[i].source}.{landing.spec.dimensions[i].source_key}" for i in bad
+        )
+        raise NullKeyError(f"NULL keys in {names}; no lookup was replaced")
+
+
 def refresh_dimension(
     spark: SparkSession, landing: Landing, dim: Dimension, warehouse: str
 ) -> int:
     """Validate one conformed lookup and replace its stored table; returns rows."""
-    renames = landing.spec.renames.get(dim.table, {})
-    conformed = dims.conform(landing.table(dim.source), dim, renames)
+    conformed = _conformed(landing, dim)
     if _null_keys(conformed, dim.key):
         raise NullKeyError(f"{dim.source}.{dim.source_key} has NULL values; {dim.table} left unchanged")
     return overwrite_table(conformed, table_location(warehouse, dim.table))
@@ -84,10 +101,14 @@ def refresh_dimension(
 def refresh_dimensions(spark: SparkSession, landing: Landing, warehouse: str) -> dict[str, int]:
     """Replace every lookup of the dataset; returns rows loaded per table.
 
-    Each lookup is checked before its own replacement, so a NULL key stops the
-    job with the earlier lookups replaced and that one untouched.
+    All keys are checked first, so a NULL key stops the job before any lookup
+    is replaced; each lookup is then overwritten in full.
     """
-    return {dim.table: refresh_dimension(spark, landing, dim, warehouse) for dim in landing.spec.dimensions}
+    check_dimension_keys(landing)
+    return {
+        dim.table: overwrite_table(_conformed(landing, dim), table_location(warehouse, dim.table))
+        for dim in landing.spec.dimensions
+    }
 
 
 def seed_chapter_labels(spark: SparkSession, labels: DataFrame, warehouse: str) -> int:
