@@ -175,3 +175,26 @@ def test_custom_dataset_refresh(spark):
     FROM r WHERE CO_ANO = (SELECT max(CO_ANO) FROM r) AND CO_URF IS NOT NULL AND CO_VIA IS NOT NULL
       AND CO_PAIS IS NOT NULL GROUP BY ALL"""
     assert_same_rows(rows_of_spark(out, cols), rows_of_duck(duck(src), sql, cols))
+
+
+def test_create_star_schema_is_idempotent(spark, tiny):
+    wh = _fresh("wh")
+    names = jobs.create_star_schema(spark, wh, database="trade_test")
+    assert "trade_test.f_trading" in names
+    assert spark.table("trade_test.f_trading").count() == 0
+    jobs.backfill(spark, Landing(spark, tiny), wh)
+    spark.sql("REFRESH TABLE trade_test.f_trading")
+    spark.sql("MSCK REPAIR TABLE trade_test.f_trading")
+    n = spark.table("trade_test.f_trading").count()
+    jobs.create_star_schema(spark, wh, database="trade_test")
+    assert spark.table("trade_test.f_trading").count() == n > 0
+
+
+def test_append_fact_rejects_null_keys(spark, tiny):
+    wh = _fresh("wh")
+    fact = Landing(spark, tiny).fact()
+    assert jobs.append_fact(spark, fact, wh) == fact.count()
+    # Made-up row with a NULL state.
+    bad = spark.createDataFrame([(2020, 1, None, 2, None, None)], jobs.FACT_SCHEMA.simpleString().replace("not null", ""))
+    with pytest.raises(Exception):
+        jobs.append_fact(spark, bad, wh)

@@ -150,6 +150,60 @@ def _check_years(fact: DataFrame, years: list[int], year_key: str) -> DataFrame:
     )
 
 
+def enforce_not_null(df: DataFrame, columns) -> DataFrame:
+    """Fail the job on a NULL in any of ``columns``; Parquet does not enforce NOT NULL.
+
+    The check is part of the write plan, so it costs no extra pass.
+    """
+    return df.withColumns(
+        {
+            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL in NOT NULL column {c}"))).otherwise(F.col(c))
+            for c in columns
+        }
+    )
+
+
+def append_fact(spark: SparkSession, rows: DataFrame, warehouse: str, spec: DatasetSpec = TRADE_BY_PRODUCT) -> int:
+    """Append fact rows to the stored fact (keys must not be NULL); returns rows written.
+
+    Appending never replaces a year, so appending a year twice doubles it;
+    use :func:`replace_fact_years` to reload a year.
+    """
+    out = enforce_not_null(rows.select(*fact_schema(spec).names), spec.fact_keys)
+    return write_counted(
+        out, lambda d: d.write.mode("append").partitionBy(spec.year_key).parquet(fact_path(warehouse, spec))
+    )
+
+
+def create_star_schema(spark: SparkSession, warehouse: str, database: str = "trade_data") -> list[str]:
+    """Create the namespace and the empty star tables over the warehouse, idempotently.
+
+    Each table is a catalog table over its folder, so SQL can name it; running
+    this again leaves existing tables and their data as they are.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    tables = {
+        TRADE_BY_PRODUCT.fact_table: (FACT_SCHEMA, "co_ano"),
+        COUNTRY.table: (_dimension_schema(COUNTRY), None),
+        STATE.table: (_dimension_schema(STATE), None),
+        PRODUCT.table: (_dimension_schema(PRODUCT), None),
+        HIERARCHY.table: (_dimension_schema(HIERARCHY), None),
+        CHAPTER_LABELS.table: (_dimension_schema(CHAPTER_LABELS), None),
+    }
+    for name, (schema, part) in tables.items():
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        partitioned = f" PARTITIONED BY ({part})" if part else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet{partitioned} "
+            f"LOCATION '{table_location(warehouse, name)}'"
+        )
+    return [f"{database}.{n}" for n in tables]
+
+
+def _dimension_schema(dim: Dimension) -> T.StructType:
+    return T.StructType([T.StructField(dst, dim.types.get(dst, T.StringType())) for _, dst in dim.columns])
+
+
 def replace_fact_years(
     spark: SparkSession,
     landing: Landing,
@@ -160,7 +214,7 @@ def replace_fact_years(
     spec = landing.spec
     years = sorted({int(y) for y in years})
     fact = fact_from_flows(landing.flows(), spec, years)
-    fact = _check_years(fact, years, spec.year_key)
+    fact = enforce_not_null(_check_years(fact, years, spec.year_key), spec.fact_keys)
     return replace_partitions(
         fact, fact_path(warehouse, spec), spec.year_key, sort_within=spec.cluster_by, clear=years
     )
