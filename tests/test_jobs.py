@@ -198,3 +198,21 @@ def test_append_fact_rejects_null_keys(spark, tiny):
     bad = spark.createDataFrame([(2020, 1, None, 2, None, None)], jobs.FACT_SCHEMA.simpleString().replace("not null", ""))
     with pytest.raises(Exception):
         jobs.append_fact(spark, bad, wh)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tiny):
+    import os
+
+    wh = _fresh("wh")
+    land = Landing(spark, tiny)
+    jobs.store_fact_as_of(spark, land, wh, "2021-12-31 00:00:00")
+    before = {
+        d: os.listdir(d) for d in glob.glob(f"{wh}/f_trading_incremental/co_ano=*/key_bucket=*")
+    }
+    jobs.merge_late_rows(spark, land, wh)
+    after = {d: os.listdir(d) for d in glob.glob(f"{wh}/f_trading_incremental/co_ano=*/key_bucket=*")}
+    rewritten = {d for d in before if after.get(d) != before[d]}
+    assert rewritten, "late rows change some partitions"
+    assert rewritten < set(before) | set(after), "untouched partitions keep their files"
+    assert all("co_ano=2020" not in d for d in rewritten)
+    _same_as_fact(jobs.read_watermarked(spark, wh).select(*FACT_COLUMNS), duck(tiny))

@@ -56,7 +56,7 @@ def test_stream_fact_ingest_in_batches_with_restart(spark):
     ingest.ingest_fact(spark, paths, table, ckpt, max_files_per_trigger=1)
     # A further restart with nothing new changes nothing.
     ingest.ingest_fact(spark, paths, table, ckpt)
-    out = read_stored(spark, table, ingest.STREAM_FACT_SCHEMA)
+    out = ingest.read_stream_fact(spark, table)
     cols = list(FACT_COLUMNS)
     assert_same_rows(rows_of_spark(out, cols), rows_of_duck(duck(src), star.FACT_SQL, cols))
 

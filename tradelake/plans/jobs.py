@@ -315,6 +315,18 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_col: str) -> int:
 
 WATERMARKED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("loaded_through", T.TimestampNTZType())])
 
+# Key-hash buckets inside each year of the incremental fact: a merge rewrites
+# only the (year, bucket) partitions holding keys it changed.
+KEY_BUCKETS = 32
+
+
+def key_bucket(buckets: int = KEY_BUCKETS, keys=("co_ncm", "sg_uf_ncm", "cod_pais")):
+    """The bucket of a fact key within its year, from a 64-bit hash of the key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+_STORED_WATERMARKED = T.StructType(WATERMARKED_SCHEMA.fields + [T.StructField("key_bucket", T.IntegerType())])
+
 
 def _watermarked_path(warehouse: str) -> str:
     return table_location(warehouse, "f_trading_incremental")
@@ -323,42 +335,53 @@ def _watermarked_path(warehouse: str) -> str:
 def store_fact_as_of(spark: SparkSession, landing: Landing, warehouse: str, cutoff) -> int:
     """Store the fact as of ``cutoff``, each row stamped with that watermark."""
     landed = {f: df.where(F.col("DT_CARGA") <= F.lit(cutoff)) for f, df in landing.flows().items()}
-    fact = fact_from_flows(landed, landing.spec).withColumn("loaded_through", F.lit(cutoff).cast("timestamp_ntz"))
-    return overwrite_partitioned(fact, _watermarked_path(warehouse), "co_ano")
+    fact = fact_from_flows(landed, landing.spec).withColumns(
+        {"loaded_through": F.lit(cutoff).cast("timestamp_ntz"), "key_bucket": key_bucket()}
+    )
+    return replace_partitions(fact, _watermarked_path(warehouse), ["co_ano", "key_bucket"])
 
 
 def read_watermarked(spark: SparkSession, warehouse: str) -> DataFrame:
-    df = read_stored(spark, _watermarked_path(warehouse), WATERMARKED_SCHEMA)
+    df = read_stored(spark, _watermarked_path(warehouse), _STORED_WATERMARKED)
     return df.select(*[f.name for f in WATERMARKED_SCHEMA.fields])
 
 
 def merge_late_rows(spark: SparkSession, landing: Landing, warehouse: str) -> int:
-    """Upsert raw rows landed after each stored year's watermark; returns rows written.
+    """Upsert raw rows landed after their partition's watermark; returns rows written.
 
     Late rows are summed per fact key and added to the stored sums of the same
-    key (a new key gets 0 on the side it lacks). Only years with late rows are
-    rewritten, each with its new watermark (the latest load time applied), so
-    running the merge again finds nothing new and adds nothing.
+    key (a new key gets 0 on the side it lacks). Only the (year, key bucket)
+    partitions holding changed keys are rewritten, each stamped with its new
+    watermark (the latest load time applied), so running the merge again finds
+    nothing new and adds nothing.
     """
-    stored = read_watermarked(spark, warehouse)
-    marks = stored.groupBy(F.col("co_ano").alias("_mark_year")).agg(F.max("loaded_through").alias("_mark"))
-    counted = counted_flow_rows(landing.flows(), landing.spec, extra=("DT_CARGA",))
-    late = counted.join(marks, counted.CO_ANO == marks._mark_year, "left").where(
-        F.col("_mark").isNull() | (F.col("DT_CARGA") > F.col("_mark"))
-    ).drop("_mark_year", "_mark")
+    parts = ["co_ano", "key_bucket"]
+    stored = read_stored(spark, _watermarked_path(warehouse), _STORED_WATERMARKED)
+    marks = stored.groupBy(F.col("co_ano").alias("_my"), F.col("key_bucket").alias("_mb")).agg(
+        F.max("loaded_through").alias("_mark")
+    )
+    counted = counted_flow_rows(landing.flows(), landing.spec, extra=("DT_CARGA",)).withColumn(
+        "_bucket", key_bucket(keys=("CO_NCM", "SG_UF_NCM", "CO_PAIS"))
+    )
+    late = counted.join(
+        marks, (counted.CO_ANO == marks._my) & (counted._bucket == marks._mb), "left"
+    ).where(F.col("_mark").isNull() | (F.col("DT_CARGA") > F.col("_mark")))
     delta = aggregate_flows(late, landing.spec)
-    new_marks = late.groupBy(F.col("CO_ANO").alias("co_ano")).agg(F.max("DT_CARGA").alias("_new_mark"))
+    new_marks = late.groupBy(F.col("CO_ANO").alias("co_ano"), F.col("_bucket").alias("key_bucket")).agg(
+        F.max("DT_CARGA").alias("_new_mark")
+    )
     keys = list(FACT_COLUMNS[:4])
-    touched = stored.join(new_marks.select("co_ano"), "co_ano", "left_semi")
+    touched = stored.join(new_marks.select(*parts), parts, "left_semi").drop("key_bucket", "loaded_through")
     d = delta.select(*keys, F.col("vl_fob_expo").alias("_de"), F.col("vl_fob_impo").alias("_di"))
-    merged = touched.join(d, keys, "full").join(new_marks, "co_ano", "left")
+    merged = touched.join(d, keys, "full").withColumn("key_bucket", key_bucket()).join(new_marks, parts, "left")
     out = merged.select(
         *keys,
         (F.coalesce("vl_fob_expo", F.lit(0)) + F.coalesce("_de", F.lit(0))).cast(MONEY_SQL).alias("vl_fob_expo"),
         (F.coalesce("vl_fob_impo", F.lit(0)) + F.coalesce("_di", F.lit(0))).cast(MONEY_SQL).alias("vl_fob_impo"),
         F.col("_new_mark").alias("loaded_through"),
+        "key_bucket",
     )
-    return replace_partitions(out, _watermarked_path(warehouse), "co_ano", sort_within=("sg_uf_ncm", "cod_pais"))
+    return replace_partitions(out, _watermarked_path(warehouse), parts, sort_within=("sg_uf_ncm", "cod_pais"))
 
 
 # ------------------------------------------------------------ stored report

@@ -29,7 +29,7 @@ def stream_fact_ingest(
     base = run_folder(spark, "stream-fact")
     table = table or f"{base}/f_trading"
     ingest.ingest_fact(spark, _flow_paths(source_dir), table, checkpoint or f"{base}/_checkpoint")
-    return read_stored(spark, table, ingest.STREAM_FACT_SCHEMA).select(*ingest.STREAM_FACT_SCHEMA.names)
+    return ingest.read_stream_fact(spark, table)
 
 
 STREAM_FACT_INGEST_SQL = FACT_SQL

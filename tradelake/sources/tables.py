@@ -56,41 +56,41 @@ def overwrite_table(df: DataFrame, path: str) -> int:
 def replace_partitions(
     df: DataFrame,
     path: str,
-    partition_col: str,
+    partition_col: str | list[str],
     sort_within: Iterable[str] = (),
     clear: Iterable[int] = (),
 ) -> int:
     """Replace only the partitions present in ``df``; returns the rows written.
 
-    ``clear`` lists partition values that must end up empty when ``df`` holds
-    no rows for them (a dynamic overwrite alone leaves such partitions as they
-    were). The row count and the set of partition values written are observed
-    metrics of the write itself, so ``df`` is computed once. Rows are sorted
-    within each file by ``sort_within``.
+    ``partition_col`` is one column or a list (nested partition folders).
+    ``clear`` lists values of a single partition column that must end up empty
+    when ``df`` holds no rows for them (a dynamic overwrite alone leaves such
+    partitions as they were). The row count and the set of partition values
+    written are observed metrics of the write itself, so ``df`` is computed
+    once. Rows are sorted within each file by ``sort_within``.
     """
-    # Rebalance by the partition column so each task writes a few partitions in
+    cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    # Rebalance by the partition columns so each task writes a few partitions in
     # large files, rather than every task writing a small file into every
     # partition; adaptive execution splits a partition value too large for one
     # task and merges small ones.
-    out = df.hint("rebalance", partition_col)
+    out = df.hint("rebalance", *cols)
     sort_within = list(sort_within)
     if sort_within:
-        out = out.sortWithinPartitions(partition_col, *sort_within)
+        out = out.sortWithinPartitions(*cols, *sort_within)
     obs = Observation()
-    observed = out.observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.collect_set(partition_col).alias("values")
-    )
+    observed = out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(cols[0]).alias("values"))
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*cols)
         .parquet(path)
     )
     metrics = obs.get
     written = set(metrics["values"] or [])
     for value in clear:
         if int(value) not in written:
-            clear_partition(df.sparkSession, path, partition_col, int(value), df.schema)
+            clear_partition(df.sparkSession, path, cols[0], int(value), df.schema)
     return int(metrics["rows"])
 
 

@@ -63,21 +63,37 @@ def flow_streams(
     }
 
 
-def _upsert_by_key(spark: SparkSession, table: str, keys: list[str], partition_col: str, schema: T.StructType):
+def _upsert_by_key(
+    spark: SparkSession,
+    table: str,
+    keys: list[str],
+    partition_col: str,
+    schema: T.StructType,
+    buckets: int | None = None,
+):
     """A ``foreachBatch`` function that upserts changed keys into a stored table.
 
     Only the partitions holding changed keys are rewritten: their stored rows
-    minus the changed keys, plus the changed rows.
+    minus the changed keys, plus the changed rows. With ``buckets``, each
+    ``partition_col`` value is further split into key-hash buckets
+    (``key_bucket``), so a batch that changes few keys rewrites few files.
     """
+    names = [f.name for f in schema.fields]
+    parts = [partition_col] + (["key_bucket"] if buckets else [])
+    stored_schema = T.StructType(schema.fields + ([T.StructField("key_bucket", T.IntegerType())] if buckets else []))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(*names)
+        if buckets:
+            others = [k for k in keys if k != partition_col]
+            changed = changed.withColumn("key_bucket", F.pmod(F.xxhash64(*others), F.lit(buckets)).cast("int"))
         # The batch is used three times below; persist it so it runs once.
-        changed = batch.select(*[f.name for f in schema.fields]).persist()
+        changed = changed.persist()
         try:
-            stored = read_stored(spark, table, schema).select(*[f.name for f in schema.fields])
-            years = changed.select(partition_col).distinct()
-            kept = stored.join(years, partition_col, "left_semi").join(changed.select(*keys), keys, "left_anti")
-            replace_partitions(kept.unionByName(changed), table, partition_col)
+            stored = read_stored(spark, table, stored_schema).select(*stored_schema.names)
+            touched = changed.select(*parts).distinct()
+            kept = stored.join(touched, parts, "left_semi").join(changed.select(*keys), keys, "left_anti")
+            replace_partitions(kept.unionByName(changed), table, parts)
         finally:
             changed.unpersist()
 
@@ -95,6 +111,9 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return q
 
 
+# Key-hash buckets per year of the streamed fact (see ``_upsert_by_key``).
+FACT_BUCKETS = 32
+
 STREAM_FACT_SCHEMA = T.StructType(
     [
         T.StructField("co_ano", T.LongType()),
@@ -131,7 +150,7 @@ def ingest_fact(
         sum_money(flow_value(IMPORT)).alias("vl_fob_impo"),
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        _upsert_by_key(spark, table, list(spec.fact_keys), spec.year_key, STREAM_FACT_SCHEMA)
+        _upsert_by_key(spark, table, list(spec.fact_keys), spec.year_key, STREAM_FACT_SCHEMA, buckets=FACT_BUCKETS)
     )
     return _run(writer, checkpoint, available_now)
 
@@ -270,3 +289,9 @@ def revision_alerts_stream(
 
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert)
     return _run(writer, checkpoint, available_now)
+
+
+def read_stream_fact(spark: SparkSession, table: str) -> DataFrame:
+    """The fact kept by :func:`ingest_fact`, in fact columns."""
+    stored = T.StructType(STREAM_FACT_SCHEMA.fields + [T.StructField("key_bucket", T.IntegerType())])
+    return read_stored(spark, table, stored).select(*STREAM_FACT_SCHEMA.names)
