@@ -167,14 +167,7 @@ def test_custom_dataset_refresh(spark):
     src = data_dir("sf0.001")
     out = jobs.custom_dataset_refresh(spark, src, warehouse=_fresh("wh"))
     cols = ["co_ano", "co_urf", "co_via", "cod_pais", "vl_fob_expo", "vl_fob_impo"]
-    sql = f"""
-    WITH r AS ({star.RAW_ROWS_SQL.replace('CO_VIA, KG_LIQUIDO', 'CO_VIA, CO_URF, KG_LIQUIDO')})
-    SELECT CO_ANO AS co_ano, CO_URF AS co_urf, CO_VIA AS co_via, CO_PAIS AS cod_pais,
-      CAST(COALESCE(SUM(v) FILTER (WHERE flow = 'EXP'), 0) AS DECIMAL(18,2)) AS vl_fob_expo,
-      CAST(COALESCE(SUM(v) FILTER (WHERE flow = 'IMP'), 0) AS DECIMAL(18,2)) AS vl_fob_impo
-    FROM r WHERE CO_ANO = (SELECT max(CO_ANO) FROM r) AND CO_URF IS NOT NULL AND CO_VIA IS NOT NULL
-      AND CO_PAIS IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(rows_of_spark(out, cols), rows_of_duck(duck(src), sql, cols))
+    assert_same_rows(rows_of_spark(out, cols), rows_of_duck(duck(src), jobs.CUSTOM_DATASET_REFRESH_SQL, cols))
 
 
 def test_create_star_schema_is_idempotent(spark, tiny):

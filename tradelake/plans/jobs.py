@@ -316,8 +316,9 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_col: str) -> int:
 WATERMARKED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("loaded_through", T.TimestampNTZType())])
 
 # Key-hash buckets inside each year of the incremental fact: a merge rewrites
-# only the (year, bucket) partitions holding keys it changed.
-KEY_BUCKETS = 32
+# only the (year, bucket) partitions holding keys it changed. Size it so a
+# bucket holds about a gigabyte; a full-scale year wants hundreds.
+KEY_BUCKETS = 8
 
 
 def key_bucket(buckets: int = KEY_BUCKETS, keys=("co_ncm", "sg_uf_ncm", "cod_pais")):
@@ -479,7 +480,7 @@ def refresh(
         "year": year,
         "fact_rows_loaded": rows,
         "dimension_rows_loaded": counts,
-        "table": fact_path(warehouse, landing.spec),
+        "table": landing.spec.fact_table,
     }
 
 
@@ -672,3 +673,21 @@ REGISTER_REPORT_VIEWS_SQL = f"""
 SELECT 'v_trading_enriched' AS view_name, COUNT(*) AS row_count FROM ({_ENRICHED_SQL}) e
 UNION ALL SELECT 'v_country_concentration', COUNT(DISTINCT co_ano) FROM ({_FACT_SQL}) f
 UNION ALL SELECT 'v_top_partner_by_year', COUNT(DISTINCT co_ano) FROM ({_FACT_SQL}) g"""
+
+
+# The customs-office dataset's fact for the latest year, from the raw rows.
+CUSTOM_DATASET_REFRESH_SQL = """
+WITH r AS (
+  SELECT 'EXP' AS flow, CO_ANO, CO_URF, CO_VIA, CO_PAIS,
+    CAST(CASE WHEN VL_FOB IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None') THEN NULL ELSE VL_FOB END AS DECIMAL(18,2)) AS v
+  FROM exp_ncm
+  UNION ALL
+  SELECT 'IMP', CO_ANO, CO_URF, CO_VIA, CO_PAIS,
+    CAST(CASE WHEN VL_FOB IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None') THEN NULL ELSE VL_FOB END AS DECIMAL(18,2))
+  FROM imp_ncm)
+SELECT CO_ANO AS co_ano, CO_URF AS co_urf, CO_VIA AS co_via, CO_PAIS AS cod_pais,
+  CAST(COALESCE(SUM(v) FILTER (WHERE flow = 'EXP'), 0) AS DECIMAL(18,2)) AS vl_fob_expo,
+  CAST(COALESCE(SUM(v) FILTER (WHERE flow = 'IMP'), 0) AS DECIMAL(18,2)) AS vl_fob_impo
+FROM r WHERE CO_ANO = (SELECT max(CO_ANO) FROM r) AND CO_URF IS NOT NULL AND CO_VIA IS NOT NULL
+  AND CO_PAIS IS NOT NULL
+GROUP BY CO_ANO, CO_URF, CO_VIA, CO_PAIS"""

@@ -111,8 +111,9 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return q
 
 
-# Key-hash buckets per year of the streamed fact (see ``_upsert_by_key``).
-FACT_BUCKETS = 32
+# Key-hash buckets per year of the streamed fact (see ``_upsert_by_key``);
+# size it so a bucket holds about a gigabyte.
+FACT_BUCKETS = 8
 
 STREAM_FACT_SCHEMA = T.StructType(
     [
@@ -134,6 +135,7 @@ def ingest_fact(
     spec: DatasetSpec = TRADE_BY_PRODUCT,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = FACT_BUCKETS,
 ):
     """Keep the fact table current from landed flow rows.
 
@@ -150,7 +152,7 @@ def ingest_fact(
         sum_money(flow_value(IMPORT)).alias("vl_fob_impo"),
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        _upsert_by_key(spark, table, list(spec.fact_keys), spec.year_key, STREAM_FACT_SCHEMA, buckets=FACT_BUCKETS)
+        _upsert_by_key(spark, table, list(spec.fact_keys), spec.year_key, STREAM_FACT_SCHEMA, buckets=buckets)
     )
     return _run(writer, checkpoint, available_now)
 
