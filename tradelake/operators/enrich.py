@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import geo_code, label_fallback, short_label, year_start_date
-from tradelake.operators.joins import bounded_broadcasts
+from tradelake.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcasts, hint_if, lookup_sizes
 
 ENRICHED_COLUMNS = (
     "co_ano",
@@ -56,7 +56,13 @@ def product_chapters(fact: DataFrame, d_ncm: DataFrame, d_sh: DataFrame, levels:
     return j.drop("_ncm", "_sh6", "_h6")
 
 
-def product_labels(d_ncm: DataFrame, d_sh: DataFrame, labels: DataFrame) -> DataFrame:
+def product_labels(
+    d_ncm: DataFrame,
+    d_sh: DataFrame,
+    labels: DataFrame,
+    broadcast_headings: bool = False,
+    broadcast_labels: bool = False,
+) -> DataFrame:
     """One lookup from product code to every product label of the report.
 
     Chains product -> six-digit heading -> chapter label once over the
@@ -75,6 +81,8 @@ def product_labels(d_ncm: DataFrame, d_sh: DataFrame, labels: DataFrame) -> Data
         F.col("no_sh6_por").alias("no_sh6_por_oficial"),
     )
     lab = labels.select(F.col("co_sh2").alias("_l2"), "no_sh2_curto_por", "no_sh2_curto_ing")
+    if broadcast_labels:
+        lab = F.broadcast(lab)
     headings = h.join(lab, F.col("co_sh2") == F.col("_l2"), "left").select(
         "_h6",
         "co_sh2",
@@ -85,6 +93,8 @@ def product_labels(d_ncm: DataFrame, d_sh: DataFrame, labels: DataFrame) -> Data
         "no_sh6_ing",
         "no_sh6_por_oficial",
     )
+    if broadcast_headings:
+        headings = F.broadcast(headings)
     n = d_ncm.select(F.col("co_ncm").alias("_ncm"), F.col("co_sh6").alias("_sh6"))
     return n.join(headings, F.col("_sh6") == F.col("_h6"), "left").drop("_sh6", "_h6")
 
@@ -100,13 +110,36 @@ def enrich(
     """One enriched row per fact row (per lookup match), in report column order.
 
     The fact meets three small lookups: state, country and the pre-joined
-    product labels. Each is bounded by the nomenclature, not by the fact, and
-    is broadcast once its row count is checked under the bound.
+    product labels. Each is bounded by the nomenclature, not by the fact; one
+    small job measures the lookups (rows and largest key multiplicity), which
+    proves each joined lookup's size, and those under the bound are broadcast.
     """
-    s, c, p = bounded_broadcasts(
-        d_state.select("sg_uf", "no_uf", "no_regiao"),
-        d_country.select("co_pais", "no_pais", "no_pais_ing"),
-        product_labels(d_ncm, d_sh, labels),
+    size = lookup_sizes(
+        {
+            "state": (d_state, "sg_uf"),
+            "country": (d_country, "co_pais"),
+            "ncm": (d_ncm, "co_ncm"),
+            "sh": (d_sh, "co_sh6"),
+            "labels": (labels, "co_sh2"),
+        }
+    )
+    (ns, _), (nc, _), (nn, _), (nh, dh), (nl, dl) = (
+        size[k] for k in ("state", "country", "ncm", "sh", "labels")
+    )
+    # A left join keeps every left row and multiplies it by at most the right
+    # key's largest multiplicity, which bounds each chained lookup.
+    s = hint_if(d_state.select("sg_uf", "no_uf", "no_regiao"), ns)
+    c = hint_if(d_country.select("co_pais", "no_pais", "no_pais_ing"), nc)
+    headings_bound = nh * max(dl, 1)
+    p = hint_if(
+        product_labels(
+            d_ncm,
+            d_sh,
+            labels,
+            broadcast_headings=headings_bound <= MAX_BROADCAST_ROWS,
+            broadcast_labels=nl <= MAX_BROADCAST_ROWS,
+        ),
+        nn * max(dh, 1) * max(dl, 1),
     )
     j = (
         fact.join(s, fact.sg_uf_ncm == s.sg_uf, "left")

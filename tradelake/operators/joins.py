@@ -35,3 +35,29 @@ def bounded_broadcasts(*lookups: DataFrame, max_rows: int = MAX_BROADCAST_ROWS)
 def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One lookup with a broadcast hint when its row count is at most ``max_rows``."""
     return bounded_broadcasts(lookup, max_rows=max_rows)[0]
+
+
+def lookup_sizes(lookups: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int, int]]:
+    """Rows and the most rows sharing one key, per lookup, in one small job.
+
+    ``lookups`` maps a name to (rows, key column). The largest key multiplicity
+    bounds how much a join on that key can multiply the other side, which
+    proves the size of a chain of lookup joins before it is built.
+    """
+    parts = None
+    for i, (name, (df, key)) in enumerate(lookups.items()):
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
+        part = per_key.agg(F.sum("_k").alias("rows"), F.max("_k").alias("dup")).select(
+            F.lit(i).alias("i"), "rows", "dup"
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    names = list(lookups)
+    out = {}
+    for r in parts.collect():
+        out[names[r["i"]]] = (int(r["rows"] or 0), int(r["dup"] or 0))
+    return out
+
+
+def hint_if(df: DataFrame, rows_bound: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint when a proven row bound is within ``max_rows``."""
+    return F.broadcast(df) if rows_bound <= max_rows else df
