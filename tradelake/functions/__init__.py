@@ -1,0 +1 @@
+"""Column expressions built from native Spark functions."""

@@ -1,0 +1 @@
+"""``DataFrame -> DataFrame`` transforms that the queries compose."""

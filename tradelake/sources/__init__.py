@@ -1,0 +1 @@
+"""Reading and writing: landing tables, the published file format, stored tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed rows, with checkpointed state."""
