@@ -116,9 +116,9 @@ def enrich(
     """
     size = lookup_sizes(
         {
-            "state": (d_state, "sg_uf"),
-            "country": (d_country, "co_pais"),
-            "ncm": (d_ncm, "co_ncm"),
+            "state": (d_state, None),
+            "country": (d_country, None),
+            "ncm": (d_ncm, None),
             "sh": (d_sh, "co_sh6"),
             "labels": (labels, "co_sh2"),
         }

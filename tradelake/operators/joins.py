@@ -37,19 +37,23 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return bounded_broadcasts(lookup, max_rows=max_rows)[0]
 
 
-def lookup_sizes(lookups: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int, int]]:
+def lookup_sizes(lookups: dict[str, tuple[DataFrame, str | None]]) -> dict[str, tuple[int, int]]:
     """Rows and the most rows sharing one key, per lookup, in one small job.
 
-    ``lookups`` maps a name to (rows, key column). The largest key multiplicity
-    bounds how much a join on that key can multiply the other side, which
-    proves the size of a chain of lookup joins before it is built.
+    ``lookups`` maps a name to (rows, key column or None). The largest key
+    multiplicity bounds how much a join on that key can multiply the other
+    side, which proves the size of a chain of lookup joins before it is built;
+    with no key only the rows are counted (multiplicity reported as 1).
     """
     parts = None
     for i, (name, (df, key)) in enumerate(lookups.items()):
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
-        part = per_key.agg(F.sum("_k").alias("rows"), F.max("_k").alias("dup")).select(
-            F.lit(i).alias("i"), "rows", "dup"
-        )
+        if key is None:
+            part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("i"), "rows", F.lit(1).alias("dup"))
+        else:
+            per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
+            part = per_key.agg(F.sum("_k").alias("rows"), F.max("_k").alias("dup")).select(
+                F.lit(i).alias("i"), "rows", "dup"
+            )
         parts = part if parts is None else parts.unionByName(part)
     names = list(lookups)
     out = {}
