@@ -106,7 +106,7 @@ def test_ratio_laws_hold(spark):
             assert 10000 / n[y] - 1 <= h <= 10000
 
 
-def test_forecast_matches_least_squares(spark):
+def test_forecast_matches_least_squares_with_missing_years_as_zero(spark):
     from tradelake.plans import models as model_plans
 
     src = data_dir("sf0.01")
@@ -114,20 +114,18 @@ def test_forecast_matches_least_squares(spark):
     yearly = duck(src).sql(
         f"SELECT co_ano, cod_pais, SUM(vl_fob_expo) AS e FROM ({star.FACT_SQL}) f GROUP BY ALL"
     ).df()
-    assert set(got) == set(yearly["cod_pais"].unique())
-    for code, g in yearly.groupby("cod_pais"):
-        last = g["co_ano"].max()
-        h = g[g["co_ano"] > last - 5]
-        x = (h["co_ano"] - last).to_numpy(float)
-        y = h["e"].to_numpy(float)
-        if len(h) >= 2 and len(set(x)) > 1:
-            slope, icpt = np.polyfit(x, y, 1)
-            want = max(icpt + slope, 0.0)
-        else:
-            want = max(y[-1], 0.0)
+    last = int(yearly["co_ano"].max())
+    window = list(range(last - 4, last + 1))
+    recent = yearly[yearly["co_ano"] >= last - 4]
+    assert set(got) == set(recent["cod_pais"].unique())
+    for code, g in recent.groupby("cod_pais"):
+        by_year = dict(zip(g["co_ano"], g["e"].astype(float)))
+        x = np.array([y - last for y in window], float)
+        y = np.array([by_year.get(yr, 0.0) for yr in window])
+        slope, icpt = np.polyfit(x, y, 1)
         r = got[code]
-        assert r["forecast_year"] == last + 1
-        assert math.isclose(r["forecast_expo"], want, rel_tol=1e-6, abs_tol=1e-3)
+        assert r["forecast_year"] == last + 1 and r["years_used"] == 5
+        assert math.isclose(r["forecast_expo"], max(icpt + slope, 0.0), rel_tol=1e-6, abs_tol=1e-3)
 
 
 def test_partner_clusters_cover_each_buyer_once(spark):

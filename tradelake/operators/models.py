@@ -13,38 +13,43 @@ from pyspark.sql import functions as F
 from tradelake.operators.metrics import totals_by
 
 
-def linear_trend_forecast(yearly: DataFrame, entity: str, history_years: int = 10) -> DataFrame:
-    """Next year's value per entity from a least-squares line over its recent years.
-
-    ``yearly`` holds (co_ano, entity, expo). The fit uses the entity's last
-    ``history_years`` years up to its latest year; slope and intercept come in
-    closed form from per-entity sums, so fitting is one aggregation. With a
-    single year the forecast is that year's value. Forecasts are floored at 0.
+def linear_trend_forecast(yearly: DataFrame, entity: str, as_of: int, first_year: int) -> DataFrame:
+    """Next year's value per entity from a least-squares line over ``first_year..as_of``.
+
+    ``yearly`` holds (co_ano, entity, expo). A year in the window without a
+    row for the entity counts as 0. With x = year - as_of, the window alone
+    fixes n, sum(x) and sum(x^2), and absent years add nothing to sum(y) or
+    sum(xy), so the fit needs only one aggregation over the rows present, with
+    no grid of entities by years. Forecasts are floored at 0; entities without
+    a row in the window get none.
     """
-    last = F.max("co_ano").over(Window.partitionBy(entity))
-    recent = yearly.withColumn("_last", last).where(F.col("co_ano") > F.col("_last") - history_years)
-    x = (F.col("co_ano") - F.col("_last")).cast("double")
+    n = int(as_of) - int(first_year) + 1
+    sx = -n * (n - 1) / 2.0
+    sxx = (n - 1) * n * (2 * n - 1) / 6.0
+    window = yearly.where((F.col("co_ano") >= int(first_year)) & (F.col("co_ano") <= int(as_of)))
+    x = (F.col("co_ano") - F.lit(int(as_of))).cast("double")
     y = F.col("expo").cast("double")
-    sums = recent.groupBy(entity, "_last").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
+    sums = window.groupBy(entity).agg(
         F.sum(y).alias("sy"),
         F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.max(F.when(x == 0, y)).alias("last_expo"),
+        F.count(F.lit(1)).alias("present"),
+        F.coalesce(F.max(F.when(x == 0, y)), F.lit(0.0)).alias("last_expo"),
     )
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    forecast = F.greatest(intercept + slope * F.lit(1.0), F.lit(0.0))
+    den = n * sxx - sx * sx
+    if den != 0:
+        slope = (F.lit(float(n)) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(den)
+    else:
+        slope = F.lit(0.0)
+    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(float(n))
     return sums.select(
         entity,
-        F.col("_last").alias("last_year"),
-        (F.col("_last") + 1).alias("forecast_year"),
-        F.col("n").cast("int").alias("years_used"),
-        F.col("last_expo"),
+        F.lit(int(as_of)).cast("long").alias("last_year"),
+        F.lit(int(as_of) + 1).cast("long").alias("forecast_year"),
+        F.lit(n).cast("int").alias("years_used"),
+        F.col("present").cast("int").alias("years_present"),
+        "last_expo",
         slope.alias("trend_per_year"),
-        forecast.alias("forecast_expo"),
+        F.greatest(intercept + slope, F.lit(0.0)).alias("forecast_expo"),
     )
 
 
@@ -59,8 +64,9 @@ def chapter_mix(fact_by_chapter: DataFrame, entity: str = "cod_pais") -> DataFra
 def cluster_by_mix(mix: DataFrame, entity: str = "cod_pais", k: int = 8, seed: int = 7) -> DataFrame:
     """k-means groups of entities by their chapter-share vectors (MLlib, distributed).
 
-    Vectors are sparse over the chapters present in the data; the chapter
-    index is bounded by the nomenclature (under a hundred chapters).
+    Each entity's vector holds its share in every chapter present in the
+    data (0 where it buys none); the chapter index is bounded by the
+    nomenclature (under a hundred chapters), so vectors stay small.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector

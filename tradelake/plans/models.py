@@ -16,11 +16,16 @@ from tradelake.plans.rows import default_cutoffs
 
 
 def export_forecast_by_partner(spark: SparkSession, source_dir: str, history_years: int = 10) -> DataFrame:
-    """Next year's exports to each partner code from a linear trend of its recent years."""
+    """Next year's exports to each partner code from a linear trend of the latest years.
+
+    The trend is fitted over the last ``history_years`` years of the data
+    (fewer when the data is shorter), a missing year counting as 0.
+    """
     yearly = totals_by(
         Landing(spark, source_dir).fact_by("co_ano", "cod_pais"), ["co_ano", "cod_pais"], {"expo": "vl_fob_expo"}
     )
-    return models.linear_trend_forecast(yearly, "cod_pais", history_years)
+    first, last = yearly.agg(F.min("co_ano"), F.max("co_ano")).first()
+    return models.linear_trend_forecast(yearly, "cod_pais", int(last), max(int(first), int(last) - history_years + 1))
 
 
 def partner_clusters(spark: SparkSession, source_dir: str, k: int = 8, years: int = 5) -> DataFrame:
