@@ -98,3 +98,13 @@ def hhi_from_sums(sum_sq_cents: str | Column, total_cents: str | Column) -> Colu
 def cents(c: str | Column) -> Column:
     """A money value as an exact whole number of cents (decimal(38,0))."""
     return (_col(c) * F.lit(100)).cast("decimal(38,0)")
+
+
+def wall_time(value) -> Column:
+    """A load-time literal as wall-clock time (no time zone), like the landed ``DT_CARGA``.
+
+    Accepts a ``datetime`` or its text; built from text so the session's or
+    the machine's time zone never shifts it.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.columns import sum_money
+from tradelake.functions.columns import sum_money, wall_time
 from tradelake.model import EXPORT, IMPORT, TRADE_BY_PRODUCT, DatasetSpec
 from tradelake.sources.landing import counted_rows, tagged_values
 
@@ -109,7 +109,7 @@ def fact_as_of(
     load_time: str = "DT_CARGA",
 ) -> DataFrame:
     """The fact as it stood at ``cutoff``: only rows landed by then count."""
-    landed = {f: df.where(F.col(load_time) <= F.lit(cutoff)) for f, df in flows.items()}
+    landed = {f: df.where(F.col(load_time) <= wall_time(cutoff)) for f, df in flows.items()}
     return fact_from_flows(landed, spec)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.columns import money, safe_ratio, sum_money
+from tradelake.functions.columns import money, safe_ratio, sum_money, wall_time
 from tradelake.model import EXPORT, IMPORT, MONEY_SQL, NULL_TOKENS
 from tradelake.operators.fact import flow_value
 from tradelake.session import checkpoint_root
@@ -285,8 +285,8 @@ def refresh_delta(counted: DataFrame, c1, c2, load_time: str = "DT_CARGA") -> Da
     ``c2``: sums restricted to rows landed by ``c1`` give the old version, so
     no join of two full facts is needed.
     """
-    rows = counted.where(F.col(load_time) <= F.lit(c2))
-    by_c1 = F.col(load_time) <= F.lit(c1)
+    rows = counted.where(F.col(load_time) <= wall_time(c2))
+    by_c1 = F.col(load_time) <= wall_time(c1)
     agg = rows.groupBy(
         F.col("CO_ANO").alias("co_ano"),
         F.col("CO_NCM").alias("co_ncm"),

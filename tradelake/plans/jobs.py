@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelake.functions.columns import wall_time
 from tradelake.model import (
     CHAPTER_LABELS,
     COUNTRY,
@@ -335,9 +336,9 @@ def _watermarked_path(warehouse: str) -> str:
 
 def store_fact_as_of(spark: SparkSession, landing: Landing, warehouse: str, cutoff) -> int:
     """Store the fact as of ``cutoff``, each row stamped with that watermark."""
-    landed = {f: df.where(F.col("DT_CARGA") <= F.lit(cutoff)) for f, df in landing.flows().items()}
+    landed = {f: df.where(F.col("DT_CARGA") <= wall_time(cutoff)) for f, df in landing.flows().items()}
     fact = fact_from_flows(landed, landing.spec).withColumns(
-        {"loaded_through": F.lit(cutoff).cast("timestamp_ntz"), "key_bucket": key_bucket()}
+        {"loaded_through": wall_time(cutoff), "key_bucket": key_bucket()}
     )
     return replace_partitions(fact, _watermarked_path(warehouse), ["co_ano", "key_bucket"])
 

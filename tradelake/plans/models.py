@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.columns import wall_time
 from tradelake.model import EXPORT
 from tradelake.operators import models
 from tradelake.operators.enrich import product_chapters
@@ -50,6 +51,6 @@ def unit_value_anomaly_model(spark: SparkSession, source_dir: str, cutoff=None)
         {EXPORT: land.flows()[EXPORT]}, land.spec, extra=("CO_MES", "KG_LIQUIDO", "CO_VIA", "DT_CARGA")
     )
     priced = priced_rows(exports).where(F.col("v") > 0)
-    train = priced.where(F.col("DT_CARGA") <= F.lit(cutoff))
-    new = priced.where(F.col("DT_CARGA") > F.lit(cutoff))
+    train = priced.where(F.col("DT_CARGA") <= wall_time(cutoff))
+    new = priced.where(F.col("DT_CARGA") > wall_time(cutoff))
     return models.score_unit_values(train, new)
