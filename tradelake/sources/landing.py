@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import money, null_if_token
-from tradelake.model import EXPORT, IMPORT, NULL_TOKENS, TRADE_BY_PRODUCT, DatasetSpec
+from tradelake.model import NULL_TOKENS, TRADE_BY_PRODUCT, DatasetSpec
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -101,8 +101,6 @@ def counted_rows(tagged: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 
 __all__ = [
-    "EXPORT",
-    "IMPORT",
     "clean_tokens",
     "counted_rows",
     "read_flow",
