@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.columns import money, null_if_token
 from tradelake.model import NULL_TOKENS, TRADE_BY_PRODUCT, DatasetSpec
+from tradelake.sources.tables import path_exists
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of a landing table inside a landing folder."""
+def table_path(source_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of a landing table inside a landing folder.
+
+    ``<name>.parquet`` (a file or a folder) when it exists, else ``<name>``.
+    With a session, existence is checked on the folder's own file system
+    (HDFS, object stores); without one, on the local file system.
+    """
     base = source_dir.rstrip("/")
     parquet = f"{base}/{name}.parquet"
+    if spark is not None:
+        return parquet if path_exists(spark, parquet) else f"{base}/{name}"
     if "://" in base or os.path.exists(parquet):
         return parquet
     return f"{base}/{name}"
@@ -29,7 +37,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A landing table as a lazy DataFrame."""
-    return spark.read.parquet(table_path(source_dir, name))
+    return spark.read.parquet(table_path(source_dir, name, spark))
 
 
 def read_flow(
