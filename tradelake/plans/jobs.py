@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,10 +107,15 @@ def refresh_dimensions(spark: SparkSession, landing: Landing, warehouse: str) ->
     is replaced; each lookup is then overwritten in full.
     """
     check_dimension_keys(landing)
-    return {
-        dim.table: overwrite_table(_conformed(landing, dim), table_location(warehouse, dim.table))
-        for dim in landing.spec.dimensions
-    }
+    dims_ = list(landing.spec.dimensions)
+
+    def write(dim: Dimension) -> int:
+        return overwrite_table(_conformed(landing, dim), table_location(warehouse, dim.table))
+
+    # The lookups are independent small writes: submit them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(dims_)) as pool:
+        counts = list(pool.map(write, dims_))
+    return {dim.table: n for dim, n in zip(dims_, counts)}
 
 
 def seed_chapter_labels(spark: SparkSession, labels: DataFrame, warehouse: str) -> int:
