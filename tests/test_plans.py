@@ -74,3 +74,14 @@ def test_no_python_in_the_plan(spark, query):
     plan = plan_of(query(spark, data_dir("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_exact_median_spreads_groups_by_value_range(spark):
+    from tradelake.operators.rows import exact_group_median
+
+    # Made-up rows: a single hot group.
+    df = spark.createDataFrame([("hot", float(i)) for i in range(500)], "g string, v double")
+    plan = plan_of(exact_group_median(df, ["g"], "v", partitions=8))
+    # Rows are ranked within (group, range piece); only piece sizes and the
+    # middle rows are ever grouped by the group alone.
+    assert re.search(r"hashpartitioning\(g#\d+, _pid#\d+", plan)
