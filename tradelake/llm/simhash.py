@@ -53,7 +53,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) ->
         for texts in batches:
             yield pa.array((fingerprint(t.as_py(), shingle) for t in texts), pa.int64())
 
-    return docs.withColumn("fingerprint", F.arrow_udf(column, "long", F.ArrowUDFType.SCALAR_ITER)(F.col(text)))
+    return docs.withColumn("fingerprint", F.arrow_udf(column, "long")(F.col(text)))
 
 
 def _variants(nodes: DataFrame) -> DataFrame:
