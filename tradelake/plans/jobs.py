@@ -235,11 +235,14 @@ def delete_fact_year(spark: SparkSession, warehouse: str, year: int, spec: Datas
 def backfill(spark: SparkSession, landing: Landing, warehouse: str) -> int:
     """Load every year present in the raw flows in one job; returns rows written.
 
-    Loaded years are replaced; stored years absent from the raw rows stay.
+    Loaded years are replaced, and cleared when none of their raw rows count any
+    more; stored years absent from the raw rows stay.
     """
     spec = landing.spec
     fact = fact_from_flows(landing.flows(), spec)
-    return replace_partitions(fact, fact_path(warehouse, spec), spec.year_key, sort_within=spec.cluster_by)
+    return replace_partitions(
+        fact, fact_path(warehouse, spec), spec.year_key, sort_within=spec.cluster_by, clear=_raw_years(landing)
+    )
 
 
 PROGRESS_SCHEMA = T.StructType(

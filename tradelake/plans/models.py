@@ -16,26 +16,28 @@ from tradelake.plans.inputs import Landing
 from tradelake.plans.rows import default_cutoffs
 
 
-def export_forecast_by_partner(spark: SparkSession, source_dir: str, history_years: int = 10) -> DataFrame:
-    """Next year's exports to each partner code from a linear trend of the latest years.
+def export_forecast_by_partner(spark: SparkSession, source_dir: str, history_years: int | None = None) -> DataFrame:
+    """Next year's exports to each partner code from a linear trend of its yearly history.
 
-    The trend is fitted over the last ``history_years`` years of the data
-    (fewer when the data is shorter), a missing year counting as 0.
+    The trend is fitted over every year of the data, or the last
+    ``history_years`` of them, a missing year counting as 0.
     """
     yearly = totals_by(
         Landing(spark, source_dir).fact_by("co_ano", "cod_pais"), ["co_ano", "cod_pais"], {"expo": "vl_fob_expo"}
     )
     first, last = yearly.agg(F.min("co_ano"), F.max("co_ano")).first()
-    return models.linear_trend_forecast(yearly, "cod_pais", int(last), max(int(first), int(last) - history_years + 1))
+    start = int(first) if history_years is None else max(int(first), int(last) - history_years + 1)
+    return models.linear_trend_forecast(yearly, "cod_pais", int(last), start)
 
 
-def partner_clusters(spark: SparkSession, source_dir: str, k: int = 8, years: int = 5) -> DataFrame:
-    """Partner codes grouped by the chapter mix of their purchases over the latest years."""
+def partner_clusters(spark: SparkSession, source_dir: str, k: int = 8, years: int | None = None) -> DataFrame:
+    """Partner codes grouped by the chapter mix of their purchases, over all years or the latest ``years``."""
     land = Landing(spark, source_dir)
     by_product = land.fact_by("co_ano", "co_ncm", "cod_pais")
-    last = int(by_product.agg(F.max("co_ano")).first()[0])
-    recent = by_product.where(F.col("co_ano") > last - int(years))
-    chaptered = product_chapters(recent, land.products(), land.hierarchy())
+    if years is not None:
+        last = int(by_product.agg(F.max("co_ano")).first()[0])
+        by_product = by_product.where(F.col("co_ano") > last - int(years))
+    chaptered = product_chapters(by_product, land.products(), land.hierarchy())
     return models.cluster_by_mix(models.chapter_mix(chaptered), "cod_pais", k)
 
 

@@ -18,8 +18,8 @@ from tradelake.sources.tables import read_stored
 from tradelake.streaming import ingest
 
 
-def _flow_paths(source_dir: str) -> dict[str, str]:
-    return {EXPORT: table_path(source_dir, "exp_ncm"), IMPORT: table_path(source_dir, "imp_ncm")}
+def _flow_paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    return {EXPORT: table_path(source_dir, "exp_ncm", spark), IMPORT: table_path(source_dir, "imp_ncm", spark)}
 
 
 def stream_fact_ingest(
@@ -28,7 +28,7 @@ def stream_fact_ingest(
     """Keep the fact current from landed rows read as a stream; read the fact back."""
     base = run_folder(spark, "stream-fact")
     table = table or f"{base}/f_trading"
-    ingest.ingest_fact(spark, _flow_paths(source_dir), table, checkpoint or f"{base}/_checkpoint")
+    ingest.ingest_fact(spark, _flow_paths(spark, source_dir), table, checkpoint or f"{base}/_checkpoint")
     return ingest.read_stream_fact(spark, table)
 
 
@@ -41,7 +41,7 @@ def stream_monthly_totals(
     """Monthly export and import totals maintained from the rows read as a stream."""
     base = run_folder(spark, "stream-monthly")
     table = table or f"{base}/monthly_totals"
-    ingest.monthly_totals_stream(spark, _flow_paths(source_dir), table, checkpoint or f"{base}/_checkpoint")
+    ingest.monthly_totals_stream(spark, _flow_paths(spark, source_dir), table, checkpoint or f"{base}/_checkpoint")
     return read_stored(spark, table, ingest.MONTHLY_SCHEMA).select(*ingest.MONTHLY_SCHEMA.names)
 
 
@@ -54,7 +54,7 @@ def stream_dedup_raw_rows(
     """Export rows landed as a stream, one copy per exactly repeated row, with copies."""
     base = run_folder(spark, "stream-dedup")
     table = table or f"{base}/exp_ncm_distinct"
-    ingest.dedup_rows_stream(spark, table_path(source_dir, "exp_ncm"), table, checkpoint or f"{base}/_checkpoint")
+    ingest.dedup_rows_stream(spark, table_path(source_dir, "exp_ncm", spark), table, checkpoint or f"{base}/_checkpoint")
     return read_stored(spark, table, ingest.DEDUP_SCHEMA).select(*ingest.DEDUP_SCHEMA.names)
 
 
@@ -72,7 +72,7 @@ def stream_late_revision_alerts(
     base = run_folder(spark, "stream-revisions")
     table = table or f"{base}/revision_alerts"
     ingest.revision_alerts_stream(
-        spark, _flow_paths(source_dir), table, checkpoint or f"{base}/_checkpoint", threshold
+        spark, _flow_paths(spark, source_dir), table, checkpoint or f"{base}/_checkpoint", threshold
     )
     return read_stored(spark, table, ingest.ALERT_SCHEMA).select(*ingest.ALERT_SCHEMA.names)
 

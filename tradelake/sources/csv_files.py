@@ -194,13 +194,15 @@ FLOW_FILE_COLUMNS = {
 def read_flow_files(spark: SparkSession, folder: str, years: Iterable[int], flows: Iterable[str] = ("EXP", "IMP")) -> DataFrame:
     """Landed flow files of the given years as typed rows with a ``flow`` tag.
 
-    A requested year whose file is missing fails the whole read.
+    A requested year whose file is missing fails the whole read. Every file's
+    columns are bound by its own header, so years may order them differently.
     """
     parts = []
+    years = [int(y) for y in years]
     for flow in flows:
-        paths = [f"{folder.rstrip('/')}/{flow}_{int(y)}.csv" for y in years]
-        df = read_delimited(spark, paths, FLOW_FILE_COLUMNS)
-        parts.append(df.select(F.lit(flow).alias("flow"), *FLOW_FILE_COLUMNS))
+        for year in years:
+            df = read_delimited(spark, f"{folder.rstrip('/')}/{flow}_{year}.csv", FLOW_FILE_COLUMNS)
+            parts.append(df.select(F.lit(flow).alias("flow"), *FLOW_FILE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

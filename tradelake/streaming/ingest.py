@@ -30,7 +30,7 @@ from tradelake.model import (
     DatasetSpec,
 )
 from tradelake.operators.fact import counted_flow_rows, flow_value
-from tradelake.sources.tables import read_stored, replace_partitions
+from tradelake.sources.tables import is_folder, read_stored, replace_partitions
 
 
 def read_landed_stream(
@@ -43,7 +43,7 @@ def read_landed_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
