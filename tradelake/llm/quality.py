@@ -132,11 +132,12 @@ def score_quality(
     sample = training_sample(docs.select(doc_id, text), known, doc_id, max_training_rows)
     described = sample.select("_label", *(c.cast("double").alias(n) for n, c in statistics(whole_text(text)).items()))
     rules = fit_rules(stored(described, "quality-sample"), "_label", names)
-    # The statistics are columns of their own, so each is computed once however many rules use it.
+    # Generated columns: a filter on the result stays above them, so each statistic is computed once per text.
     columns = {n: F.col(f"_stat_{n}") for n in names}
+    described = F.struct(*(c.cast("double").alias(f"_stat_{n}") for n, c in statistics(whole_text(text)).items()))
     return (
         docs.drop("score", "predicted")
-        .withColumns({f"_stat_{n}": c.cast("double") for n, c in statistics(whole_text(text)).items()})
+        .select("*", F.inline(F.array(described)))
         .withColumn("score", rules.score(columns))
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
         .drop(*(f"_stat_{n}" for n in names))
