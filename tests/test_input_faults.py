@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 
 from tests.helpers import assert_same_rows, rows_of_spark
 from tests.landing_fixture import write_landing
-from tradelake.plans import jobs, models, rows, streams
+from tradelake.model import COUNTRY, DatasetSpec
+from tradelake.plans import jobs, models, quality, rows, streams
+from tradelake.plans.inputs import Landing
 from tradelake.sources import csv_files
 
 
@@ -49,3 +51,44 @@ def test_forecast_covers_partners_without_recent_exports(spark, tmp_path):
     source = write_landing(str(tmp_path))
     buyers = {r["cod_pais"] for r in models.export_forecast_by_partner(spark, source).collect()}
     assert {573, 574, 249} <= buyers  # these bought in the first year only
+
+
+def test_report_views_show_a_later_load(spark, tmp_path):
+    source, warehouse = write_landing(str(tmp_path / "landing")), str(tmp_path / "warehouse")
+    jobs.register_report_views(spark, source, warehouse=warehouse)
+    land = Landing(spark, source)
+    jobs.delete_fact_year(spark, warehouse, 2023)
+    years = lambda view: {r["co_ano"] for r in spark.table(view).select("co_ano").distinct().collect()}
+    assert all(2023 not in years(view) for view in jobs.REPORT_VIEWS)
+    jobs.refresh(spark, land, warehouse, 2023)
+    assert all(2023 in years(view) for view in jobs.REPORT_VIEWS)
+
+
+def test_dataset_keyed_by_text_reads_back(spark, tmp_path):
+    source = write_landing(str(tmp_path))
+    by_state = DatasetSpec(
+        name="by_state", flows={"EXP": "exp_ncm", "IMP": "imp_ncm"}, keys=("CO_ANO", "SG_UF_NCM"),
+        fact_keys=("co_ano", "state"), text_keys=("state",), dimensions=(COUNTRY,), fact_table="f_state", cluster_by=("state",),
+    )
+    got = {r["state"]: r["vl_fob_expo"] for r in jobs.custom_dataset_refresh(spark, source, 2023, by_state).collect()}
+    assert got == {"SP": 100}
+
+
+def test_late_rows_of_a_second_flow_with_the_same_load_time_are_merged(spark, tmp_path):
+    source, warehouse, cutoff = write_landing(str(tmp_path / "landing")), str(tmp_path / "warehouse"), "2021-12-31 00:00:00"
+    jobs.store_fact_as_of(spark, Landing(spark, source), warehouse, cutoff)
+    jobs.merge_late_rows(spark, Landing(spark, source), warehouse, cutoff)
+    exports, path = pq.read_table(f"{source}/exp_ncm.parquet"), f"{source}/imp_ncm.parquet"
+    late = exports.filter(pc.greater(exports["DT_CARGA"], pa.scalar(exports["DT_CARGA"][0].as_py(), exports["DT_CARGA"].type)))
+    pq.write_table(pa.concat_tables([pq.read_table(path), late], promote_options="permissive"), path)
+    spark.catalog.refreshByPath(source)
+    jobs.merge_late_rows(spark, Landing(spark, source), warehouse, cutoff)
+    merged = jobs.read_merged(spark, warehouse, cutoff)
+    assert_same_rows(rows_of_spark(merged), rows_of_spark(jobs.backfill_years(spark, source), merged.columns))
+
+
+def test_quarantined_rows_keep_every_raw_column(spark, tmp_path):
+    source, path = write_landing(str(tmp_path / "landing")), str(tmp_path / "quarantine")
+    quality.null_key_rows(spark, source, path)
+    raw = {c for t in ("exp_ncm", "imp_ncm") for c in pq.read_schema(f"{source}/{t}.parquet").names}
+    assert raw <= set(spark.read.parquet(path).columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from tests.landing_fixture import EXPORTS, write_landing
 from tradelake.model import FACT_COLUMNS
 from tradelake.plans import jobs, star
 from tradelake.plans.inputs import Landing
+from tradelake.plans.rows import default_cutoffs
 
 
 def _fresh(prefix: str) -> str:
@@ -119,8 +121,10 @@ def test_merge_late_rows_equals_full_fact_and_is_idempotent(spark):
     wh = _fresh("wh")
     out = jobs.merge_late_rows_job(spark, src, warehouse=wh)
     _same_as_fact(out, duck(src))
-    jobs.merge_late_rows(spark, Landing(spark, src), wh)
-    _same_as_fact(jobs.read_watermarked(spark, wh).select(*FACT_COLUMNS), duck(src))
+    land = Landing(spark, src)
+    cutoff = default_cutoffs(land)[0]
+    jobs.merge_late_rows(spark, land, wh, cutoff)
+    _same_as_fact(jobs.read_merged(spark, wh, cutoff), duck(src))
 
 
 def test_cluster_fact_files_are_sorted(spark):
@@ -193,19 +197,12 @@ def test_append_fact_rejects_null_keys(spark, tiny):
         jobs.append_fact(spark, bad, wh)
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tiny):
-    import os
-
+def test_merge_leaves_stored_keys_as_they_are(spark, tiny):
     wh = _fresh("wh")
     land = Landing(spark, tiny)
-    jobs.store_fact_as_of(spark, land, wh, "2021-12-31 00:00:00")
-    before = {
-        d: os.listdir(d) for d in glob.glob(f"{wh}/f_trading_incremental/co_ano=*/key_bucket=*")
-    }
-    jobs.merge_late_rows(spark, land, wh)
-    after = {d: os.listdir(d) for d in glob.glob(f"{wh}/f_trading_incremental/co_ano=*/key_bucket=*")}
-    rewritten = {d for d in before if after.get(d) != before[d]}
-    assert rewritten, "late rows change some partitions"
-    assert rewritten < set(before) | set(after), "untouched partitions keep their files"
-    assert all("co_ano=2020" not in d for d in rewritten)
-    _same_as_fact(jobs.read_watermarked(spark, wh).select(*FACT_COLUMNS), duck(tiny))
+    cutoff = "2021-12-31 00:00:00"
+    jobs.store_fact_as_of(spark, land, wh, cutoff)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{wh}/f_trading_as_of_*_base/*")}
+    assert jobs.merge_late_rows(spark, land, wh, cutoff) > 0
+    assert before == {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{wh}/f_trading_as_of_*_base/*")}
+    _same_as_fact(jobs.read_merged(spark, wh, cutoff), duck(tiny))

@@ -164,8 +164,8 @@ class DatasetSpec:
     """What the load needs to know about one recurring trade dataset.
 
     ``flows`` maps a flow tag to its landing table; ``keys`` are the raw key
-    columns (year first) and ``fact_keys`` their stored names; ``value`` is the
-    raw money column; ``measures`` names the stored measure of each flow.
+    columns (year first) and ``fact_keys`` their stored names, of which
+    ``text_keys`` hold text and the others whole numbers; ``value`` is the raw money column; ``measures`` names the stored measure of each flow.
     ``renames`` maps a dimension's stored column to {raw value: replacement}
     for the name clean-ups applied on refresh.
     """
@@ -174,6 +174,7 @@ class DatasetSpec:
     flows: dict[str, str]
     keys: tuple[str, ...] = RAW_KEYS
     fact_keys: tuple[str, ...] = FACT_KEYS
+    text_keys: tuple[str, ...] = ("sg_uf_ncm",)
     value: str = "VL_FOB"
     measures: dict[str, str] = field(
         default_factory=lambda: {EXPORT: "vl_fob_expo", IMPORT: "vl_fob_impo"}

@@ -18,7 +18,7 @@ from tradelake.operators.joins import bounded_broadcasts
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
@@ -61,7 +61,9 @@ def null_key_rows(flows: dict[str, DataFrame]) -> DataFrame:
     """Raw rows the fact drops for a missing product, country or state.
 
     Returns the rows themselves (every column, with ``flow`` and ``missing``),
-    for a quarantine table; ``missing`` lists the NULL keys in a fixed order.
+    for a quarantine table from which they can be repaired and loaded again;
+    ``missing`` lists the NULL keys in a fixed order. A column that only one flow
+    has is NULL in the other's rows.
     """
     parts = []
     for flow, df in flows.items():
@@ -74,11 +76,7 @@ def null_key_rows(flows: dict[str, DataFrame]) -> DataFrame:
         )
         dropped = df.where(F.col("CO_NCM").isNull() | F.col("CO_PAIS").isNull() | state.isNull())
         parts.append(
-            dropped.select(
-                F.lit(flow).alias("flow"),
-                missing.alias("missing"),
-                *[F.col(c) for c in ("CO_ANO", "CO_MES", "CO_NCM", "CO_PAIS", "SG_UF_NCM", "VL_FOB", "DT_CARGA")],
-            )
+            dropped.select(F.lit(flow).alias("flow"), missing.alias("missing"), "*")
         )
     return _union(parts)
 

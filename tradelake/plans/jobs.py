@@ -9,8 +9,8 @@ Every job is safe to rerun with the same inputs:
   build keeps the stored years, and a year left without rows is cleared;
 * the backfill records finished years in a progress table, so a restart only
   builds the missing ones;
-* a late-row merge keeps a watermark per stored year, so repeating a merge
-  adds nothing.
+* a late-row merge replaces its own small table beside the stored fact, so
+  repeating a merge adds nothing.
 
 The ``(spark, source_dir)`` query functions at the end run each job into a
 fresh warehouse under the session's checkpoint folder and read the result back.
@@ -44,7 +44,7 @@ from tradelake.model import (
 from tradelake.operators import dimensions as dims
 from tradelake.operators import metrics
 from tradelake.operators.enrich import ENRICHED_COLUMNS, enrich
-from tradelake.operators.fact import aggregate_flows, counted_flow_rows, fact_from_flows, year_partition_totals
+from tradelake.operators.fact import fact_as_of, fact_from_flows, year_partition_totals
 from tradelake.plans.inputs import Landing
 from tradelake.plans.star import ENRICHED_SQL as _ENRICHED_SQL
 from tradelake.plans.star import FACT_SQL as _FACT_SQL
@@ -115,6 +115,7 @@ def refresh_dimensions(spark: SparkSession, landing: Landing, warehouse: str) ->
     # The lookups are independent small writes: submit them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(dims_)) as pool:
         counts = list(pool.map(write, dims_))
+    refresh_views(spark)
     return {dim.table: n for dim, n in zip(dims_, counts)}
 
 
@@ -123,7 +124,9 @@ def seed_chapter_labels(spark: SparkSession, labels: DataFrame, warehouse: str)
     conformed = dims.conform(labels, CHAPTER_LABELS)
     if _null_keys(conformed, "co_sh2"):
         raise NullKeyError("sh2_labels.co_sh2 has NULL values; labels left unchanged")
-    return overwrite_table(conformed, table_location(warehouse, CHAPTER_LABELS.table))
+    rows = overwrite_table(conformed, table_location(warehouse, CHAPTER_LABELS.table))
+    refresh_views(spark)
+    return rows
 
 
 # --------------------------------------------------------------------- fact
@@ -132,7 +135,7 @@ def seed_chapter_labels(spark: SparkSession, labels: DataFrame, warehouse: str)
 def fact_schema(spec: DatasetSpec) -> T.StructType:
     if spec is TRADE_BY_PRODUCT or spec.fact_keys == TRADE_BY_PRODUCT.fact_keys:
         return FACT_SCHEMA
-    fields = [T.StructField(k, T.LongType()) for k in spec.fact_keys]
+    fields = [T.StructField(k, T.StringType() if k in spec.text_keys else T.LongType()) for k in spec.fact_keys]
     fields += [T.StructField(m, T.DecimalType(18, 2)) for m in spec.measures.values()]
     return T.StructType(fields)
 
@@ -177,9 +180,11 @@ def append_fact(spark: SparkSession, rows: DataFrame, warehouse: str, spec: Data
     use :func:`replace_fact_years` to reload a year.
     """
     out = enforce_not_null(rows.select(*fact_schema(spec).names), spec.fact_keys)
-    return write_counted(
+    written = write_counted(
         out, lambda d: d.write.mode("append").partitionBy(spec.year_key).parquet(fact_path(warehouse, spec))
     )
+    refresh_views(spark)
+    return written
 
 
 def create_star_schema(spark: SparkSession, warehouse: str, database: str = "trade_data") -> list[str]:
@@ -222,14 +227,17 @@ def replace_fact_years(
     years = sorted({int(y) for y in years})
     fact = fact_from_flows(landing.flows(), spec, years)
     fact = enforce_not_null(_check_years(fact, years, spec.year_key), spec.fact_keys)
-    return replace_partitions(
+    rows = replace_partitions(
         fact, fact_path(warehouse, spec), spec.year_key, sort_within=spec.cluster_by, clear=years
     )
+    refresh_views(spark)
+    return rows
 
 
 def delete_fact_year(spark: SparkSession, warehouse: str, year: int, spec: DatasetSpec = TRADE_BY_PRODUCT) -> None:
     """Remove every stored fact row of one year; other years stay as they were."""
     clear_partition(spark, fact_path(warehouse, spec), spec.year_key, int(year), fact_schema(spec))
+    refresh_views(spark)
 
 
 def backfill(spark: SparkSession, landing: Landing, warehouse: str) -> int:
@@ -240,9 +248,11 @@ def backfill(spark: SparkSession, landing: Landing, warehouse: str) -> int:
     """
     spec = landing.spec
     fact = fact_from_flows(landing.flows(), spec)
-    return replace_partitions(
+    rows = replace_partitions(
         fact, fact_path(warehouse, spec), spec.year_key, sort_within=spec.cluster_by, clear=_raw_years(landing)
     )
+    refresh_views(spark)
+    return rows
 
 
 PROGRESS_SCHEMA = T.StructType(
@@ -282,15 +292,18 @@ def resume_backfill(
     never double it. ``stop_after`` ends the run after that many batches.
     """
     spec = landing.spec
-    todo = [y for y in _raw_years(landing) if y not in finished_years(spark, warehouse, spec)]
+    finished = finished_years(spark, warehouse, spec)
+    todo = [y for y in _raw_years(landing) if y not in finished]
     loaded: list[int] = []
     for i in range(0, len(todo), years_per_job):
         if stop_after is not None and i // years_per_job >= stop_after:
             break
         batch = todo[i : i + years_per_job]
-        rows = replace_fact_years(spark, landing, warehouse, batch)
+        replace_fact_years(spark, landing, warehouse, batch)
+        stored = read_fact(spark, warehouse, spec).where(F.col(spec.year_key).isin(batch)).groupBy(spec.year_key).count()
+        rows = {int(r[0]): r[1] for r in stored.collect()}  # one row per year of the batch
         now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-        spark.createDataFrame([(y, rows, now) for y in batch], PROGRESS_SCHEMA).write.mode("append").parquet(
+        spark.createDataFrame([(y, rows.get(y, 0), now) for y in batch], PROGRESS_SCHEMA).write.mode("append").parquet(
             _progress_path(warehouse, spec)
         )
         loaded += batch
@@ -323,76 +336,35 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_col: str) -> int:
 
 # ---------------------------------------------------------------- late rows
 
-WATERMARKED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("loaded_through", T.TimestampNTZType())])
-
-# Key-hash buckets inside each year of the incremental fact: a merge rewrites
-# only the (year, bucket) partitions holding keys it changed. Size it so a
-# bucket holds about a gigabyte; a full-scale year wants hundreds.
-KEY_BUCKETS = 8
-
-
-def key_bucket(buckets: int = KEY_BUCKETS, keys=("co_ncm", "sg_uf_ncm", "cod_pais")):
-    """The bucket of a fact key within its year, from a 64-bit hash of the key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-_STORED_WATERMARKED = T.StructType(WATERMARKED_SCHEMA.fields + [T.StructField("key_bucket", T.IntegerType())])
-
-
-def _watermarked_path(warehouse: str) -> str:
-    return table_location(warehouse, "f_trading_incremental")
+def _as_of_path(warehouse: str, cutoff, part: str) -> str:
+    day = "".join(c for c in str(cutoff) if c.isdigit())
+    return table_location(warehouse, f"f_trading_as_of_{day}_{part}")
 
 
 def store_fact_as_of(spark: SparkSession, landing: Landing, warehouse: str, cutoff) -> int:
-    """Store the fact as of ``cutoff``, each row stamped with that watermark."""
-    landed = {f: df.where(F.col("DT_CARGA") <= wall_time(cutoff)) for f, df in landing.flows().items()}
-    fact = fact_from_flows(landed, landing.spec).withColumns(
-        {"loaded_through": wall_time(cutoff), "key_bucket": key_bucket()}
-    )
-    return replace_partitions(fact, _watermarked_path(warehouse), ["co_ano", "key_bucket"])
+    """Store the fact as of ``cutoff``, the base that later rows are added to; returns rows."""
+    return overwrite_table(fact_as_of(landing.flows(), cutoff, landing.spec), _as_of_path(warehouse, cutoff, "base"))
 
 
-def read_watermarked(spark: SparkSession, warehouse: str) -> DataFrame:
-    df = read_stored(spark, _watermarked_path(warehouse), _STORED_WATERMARKED)
-    return df.select(*[f.name for f in WATERMARKED_SCHEMA.fields])
+def merge_late_rows(spark: SparkSession, landing: Landing, warehouse: str, cutoff) -> int:
+    """Merge the raw rows landed after ``cutoff`` into the fact stored as of it; returns changed keys.
 
+    The late rows, summed per fact key, are a small table beside the base that
+    every merge replaces whole: no stored key is rewritten, a repeated merge adds
+    nothing, and rows that land later with an earlier merge's load time count.
+    Rows without a load time are late.
+    """
+    landed = F.col("DT_CARGA")
+    late = {f: df.where((landed > wall_time(cutoff)) | landed.isNull()) for f, df in landing.flows().items()}
+    return overwrite_table(fact_from_flows(late, landing.spec), _as_of_path(warehouse, cutoff, "late"))
 
-def merge_late_rows(spark: SparkSession, landing: Landing, warehouse: str) -> int:
-    """Upsert raw rows landed after their partition's watermark; returns rows written.
 
-    Late rows are summed per fact key and added to the stored sums of the same
-    key (a new key gets 0 on the side it lacks). Only the (year, key bucket)
-    partitions holding changed keys are rewritten, each stamped with its new
-    watermark (the latest load time applied), so running the merge again finds
-    nothing new and adds nothing.
-    """
-    parts = ["co_ano", "key_bucket"]
-    stored = read_stored(spark, _watermarked_path(warehouse), _STORED_WATERMARKED)
-    marks = stored.groupBy(F.col("co_ano").alias("_my"), F.col("key_bucket").alias("_mb")).agg(
-        F.max("loaded_through").alias("_mark")
-    )
-    counted = counted_flow_rows(landing.flows(), landing.spec, extra=("DT_CARGA",)).withColumn(
-        "_bucket", key_bucket(keys=("CO_NCM", "SG_UF_NCM", "CO_PAIS"))
-    )
-    late = counted.join(
-        marks, (counted.CO_ANO == marks._my) & (counted._bucket == marks._mb), "left"
-    ).where(F.col("_mark").isNull() | (F.col("DT_CARGA") > F.col("_mark")))
-    delta = aggregate_flows(late, landing.spec)
-    new_marks = late.groupBy(F.col("CO_ANO").alias("co_ano"), F.col("_bucket").alias("key_bucket")).agg(
-        F.max("DT_CARGA").alias("_new_mark")
-    )
-    keys = list(FACT_COLUMNS[:4])
-    touched = stored.join(new_marks.select(*parts), parts, "left_semi").drop("key_bucket", "loaded_through")
-    d = delta.select(*keys, F.col("vl_fob_expo").alias("_de"), F.col("vl_fob_impo").alias("_di"))
-    merged = touched.join(d, keys, "full").withColumn("key_bucket", key_bucket()).join(new_marks, parts, "left")
-    out = merged.select(
-        *keys,
-        (F.coalesce("vl_fob_expo", F.lit(0)) + F.coalesce("_de", F.lit(0))).cast(MONEY_SQL).alias("vl_fob_expo"),
-        (F.coalesce("vl_fob_impo", F.lit(0)) + F.coalesce("_di", F.lit(0))).cast(MONEY_SQL).alias("vl_fob_impo"),
-        F.col("_new_mark").alias("loaded_through"),
-        "key_bucket",
-    )
-    return replace_partitions(out, _watermarked_path(warehouse), parts, sort_within=("sg_uf_ncm", "cod_pais"))
+def read_merged(spark: SparkSession, warehouse: str, cutoff) -> DataFrame:
+    """The fact stored as of ``cutoff`` with the merged late rows added."""
+    base = spark.read.schema(FACT_SCHEMA).parquet(_as_of_path(warehouse, cutoff, "base"))
+    both = base.unionByName(read_stored(spark, _as_of_path(warehouse, cutoff, "late"), FACT_SCHEMA))
+    keys, measures = FACT_COLUMNS[:4], FACT_COLUMNS[4:]
+    return both.groupBy(*keys).agg(*(F.sum(m).cast(MONEY_SQL).alias(m) for m in measures))
 
 
 # ------------------------------------------------------------ stored report
@@ -420,8 +392,9 @@ REPORT_VIEWS = ("v_trading_enriched", "v_country_concentration", "v_top_partner_
 def register_views(spark: SparkSession, warehouse: str) -> list[str]:
     """Publish the enriched, concentration and top-partner reports as SQL views.
 
-    Each view reads the stored star, so a later load shows up in the next
-    query; registering again replaces the definitions.
+    Each view reads the stored star. The loads of this module refresh the views
+    of their session; after a load by another session, call
+    :func:`refresh_views`. Registering again replaces the definitions.
     """
     fact = read_fact(spark, warehouse)
     stored_enriched(spark, warehouse).createOrReplaceTempView(REPORT_VIEWS[0])
@@ -432,6 +405,13 @@ def register_views(spark: SparkSession, warehouse: str) -> list[str]:
     return list(REPORT_VIEWS)
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """Make the session's report views, where registered, see the tables' present files."""
+    for name in REPORT_VIEWS:
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+
+
 ENRICHED_SCHEMA = T.StructType(
     [
         T.StructField("dt_ano", T.DateType()),
@@ -482,7 +462,7 @@ def refresh(
     only 'true' in any letter case skips. Returns the load summary.
     """
     if isinstance(skip_dimensions, str):
-        skip_dimensions = skip_dimensions.strip().lower() == "true"
+        skip_dimensions = skip_dimensions.lower() == "true"
     year = datetime.date.today().year if year is None else int(year)
     counts = {} if skip_dimensions else refresh_dimensions(spark, landing, warehouse)
     rows = replace_fact_years(spark, landing, warehouse, [year])
@@ -623,8 +603,8 @@ def merge_late_rows_job(spark: SparkSession, source_dir: str, cutoff=None, wareh
     if cutoff is None:
         cutoff = default_cutoffs(land)[0]
     store_fact_as_of(spark, land, wh, cutoff)
-    merge_late_rows(spark, land, wh)
-    return read_watermarked(spark, wh).select(*FACT_COLUMNS)
+    merge_late_rows(spark, land, wh, cutoff)
+    return read_merged(spark, wh, cutoff)
 
 
 def custom_dataset_refresh(

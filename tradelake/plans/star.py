@@ -77,25 +77,23 @@ def _short(col: str) -> str:
     return _trim(f"split_part({col}, ',', 1)")
 
 
-# One report row per fact row and lookup match.
+# One report row per fact row and lookup match: every key's labels first, then one lookup per key.
 ENRICHED_SQL = f"""
-SELECT f.co_ano, make_date(CAST(f.co_ano AS INTEGER), 1, 1) AS dt_ano, s.SG_UF AS sg_uf,
-  'BR-' || s.SG_UF AS geo_uf, s.NO_UF AS no_uf, s.NO_REGIAO AS no_regiao,
-  c.no_pais, c.no_pais_ing, sh.CO_SH2 AS co_sh2,
-  COALESCE(l.no_sh2_curto_por, sh.NO_SH2_POR) AS no_sh2_por,
-  COALESCE(l.no_sh2_curto_ing, sh.NO_SH2_ING) AS no_sh2_ing,
-  sh.NO_SH2_POR AS no_sh2_por_oficial,
-  {_short('sh.NO_SH6_POR')} AS no_sh6_por,
-  {_short('sh.NO_SH6_ING')} AS no_sh6_ing,
-  sh.NO_SH6_POR AS no_sh6_por_oficial,
-  f.vl_fob_expo, f.vl_fob_impo,
-  CAST(f.vl_fob_expo - f.vl_fob_impo AS DECIMAL(19,2)) AS vl_saldo
-FROM ({FACT_SQL}) f
-LEFT JOIN uf s ON f.sg_uf_ncm = s.SG_UF
-LEFT JOIN ({COUNTRY_SQL}) c ON f.cod_pais = c.co_pais
-LEFT JOIN ncm n ON f.co_ncm = n.CO_NCM
-LEFT JOIN ncm_sh sh ON n.CO_SH6 = sh.CO_SH6
-LEFT JOIN sh2_labels l ON sh.CO_SH2 = l.co_sh2"""
+WITH headings AS (
+  SELECT CO_SH6, ncm_sh.CO_SH2 AS chapter, NO_SH2_POR AS no_sh2_por_oficial, NO_SH6_POR AS no_sh6_por_oficial,
+    {_short('NO_SH6_POR')} AS heading_por, {_short('NO_SH6_ING')} AS heading_ing,
+    ifnull(no_sh2_curto_por, NO_SH2_POR) AS chapter_por, ifnull(no_sh2_curto_ing, NO_SH2_ING) AS chapter_ing
+  FROM ncm_sh LEFT JOIN sh2_labels ON sh2_labels.co_sh2 = ncm_sh.CO_SH2),
+product_labels AS (SELECT CO_NCM AS co_ncm, headings.* FROM ncm LEFT JOIN headings ON headings.CO_SH6 = ncm.CO_SH6),
+state_labels AS (SELECT SG_UF AS sg_uf_ncm, SG_UF AS sg_uf, 'BR-' || SG_UF AS geo_uf, NO_UF, NO_REGIAO FROM uf),
+country_labels AS (SELECT co_pais AS cod_pais, no_pais, no_pais_ing FROM ({COUNTRY_SQL}))
+SELECT co_ano, strptime(co_ano || '-01-01', '%Y-%m-%d')::DATE AS dt_ano, vl_fob_expo, vl_fob_impo,
+  CAST(vl_fob_expo - vl_fob_impo AS DECIMAL(19,2)) AS vl_saldo,
+  sg_uf, geo_uf, NO_UF AS no_uf, NO_REGIAO AS no_regiao, no_pais, no_pais_ing,
+  chapter AS co_sh2, chapter_por AS no_sh2_por, chapter_ing AS no_sh2_ing, no_sh2_por_oficial,
+  heading_por AS no_sh6_por, heading_ing AS no_sh6_ing, no_sh6_por_oficial
+FROM ({FACT_SQL}) LEFT JOIN product_labels USING (co_ncm) LEFT JOIN country_labels USING (cod_pais)
+  LEFT JOIN state_labels USING (sg_uf_ncm)"""
 
 # Fact rows with their chapter (NULL when a hop misses).
 FACT_CHAPTER_SQL = f"""
