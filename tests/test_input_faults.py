@@ -92,3 +92,24 @@ def test_quarantined_rows_keep_every_raw_column(spark, tmp_path):
     quality.null_key_rows(spark, source, path)
     raw = {c for t in ("exp_ncm", "imp_ncm") for c in pq.read_schema(f"{source}/{t}.parquet").names}
     assert raw <= set(spark.read.parquet(path).columns)
+
+
+def test_alert_ends_when_a_later_batch_takes_the_month_under_the_threshold(spark, tmp_path):
+    # Made-up month: 100 in time and 10 late are over 5%; another 900 in time take it under.
+    source = write_landing(str(tmp_path / "landing"))
+    template = pq.read_table(f"{source}/exp_ncm.parquet").slice(0, 1).to_pylist()[0]
+    schema = pq.read_schema(f"{source}/exp_ncm.parquet")
+    folder = tmp_path / "stream" / "exp_ncm.parquet"
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(f"{source}/imp_ncm.parquet").slice(0, 0), tmp_path / "stream" / "imp_ncm.parquet")
+
+    def alerts(part: int, *values: tuple[str, int]) -> int:
+        rows = [template | {"VL_FOB": v, "DT_CARGA": template["DT_CARGA"].replace(year=y)} for v, y in values]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{part}.parquet")
+        got = streams.stream_late_revision_alerts(
+            spark, str(tmp_path / "stream"), table=str(tmp_path / "months"), checkpoint=str(tmp_path / "checkpoint")
+        )
+        return got.count()
+
+    assert alerts(0, ("100", 2020), ("10", 2021)) == 1
+    assert alerts(1, ("900", 2020)) == 0

@@ -70,11 +70,9 @@ def stream_late_revision_alerts(
 ) -> DataFrame:
     """Months whose late revisions moved their totals beyond a threshold, kept while streaming."""
     base = run_folder(spark, "stream-revisions")
-    table = table or f"{base}/revision_alerts"
-    ingest.revision_alerts_stream(
-        spark, _flow_paths(spark, source_dir), table, checkpoint or f"{base}/_checkpoint", threshold
-    )
-    return read_stored(spark, table, ingest.ALERT_SCHEMA).select(*ingest.ALERT_SCHEMA.names)
+    table = table or f"{base}/revised_months"
+    ingest.revised_months_stream(spark, _flow_paths(spark, source_dir), table, checkpoint or f"{base}/_checkpoint")
+    return ingest.read_revision_alerts(spark, table, threshold)
 
 
 STREAM_LATE_REVISION_ALERTS_SQL = f"""

@@ -229,37 +229,33 @@ def dedup_rows_stream(
     return _run(writer, checkpoint, available_now)
 
 
-ALERT_SCHEMA = T.StructType(
+MONTH_SCHEMA = T.StructType(
     [
         T.StructField("flow", T.StringType()),
         T.StructField("co_ano", T.LongType()),
         T.StructField("co_mes", T.LongType()),
         T.StructField("regular_fob", T.DecimalType(18, 2)),
         T.StructField("revision_fob", T.DecimalType(18, 2)),
+        T.StructField("regular_rows", T.LongType()),
         T.StructField("revision_rows", T.LongType()),
-        T.StructField("revision_share", T.DoubleType()),
         T.StructField("last_revision_load", T.TimestampNTZType()),
     ]
 )
 
 
-def revision_alerts_stream(
+def revised_months_stream(
     spark: SparkSession,
     paths: dict[str, str],
     table: str,
     checkpoint: str,
-    threshold: float = 0.05,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Flag months whose late revisions move their totals by more than ``threshold``.
+    """Keep every month's regular and revised totals, for :func:`read_revision_alerts`.
 
     A counted row is a revision when it lands two or more months after its own
-    month (after the regular load of the following month). Per flow and
-    month the state keeps the regular and revised FOB; a month is closed once
-    it has regular rows, and it is flagged while |revision| exceeds
-    ``threshold`` times |regular|. Each batch rewrites the months it changed,
-    so the table always holds the months currently over the threshold.
+    month (after the regular load of the following month). Each batch replaces
+    the totals of the months it changed.
     """
     streams = flow_streams(spark, paths, max_files_per_trigger)
     counted = counted_flow_rows(streams, TRADE_BY_PRODUCT, extra=("CO_MES", "DT_CARGA"))
@@ -268,31 +264,29 @@ def revision_alerts_stream(
     agg = counted.groupBy("flow", F.col("CO_ANO").alias("co_ano"), F.col("CO_MES").alias("co_mes")).agg(
         sum_money(F.when(~late, F.col("v"))).alias("regular_fob"),
         sum_money(F.when(late, F.col("v"))).alias("revision_fob"),
-        F.count(F.when(~late, 1)).alias("_regular_rows"),
+        F.count(F.when(~late, 1)).alias("regular_rows"),
         F.count(F.when(late, 1)).alias("revision_rows"),
         F.max(F.when(late, F.col("DT_CARGA"))).alias("last_revision_load"),
     )
-    keys = ["flow", "co_ano", "co_mes"]
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            share = F.try_divide(F.col("revision_fob").cast("double"), F.col("regular_fob").cast("double"))
-            over = (F.col("_regular_rows") > 0) & (
-                F.abs(F.col("revision_fob")) > F.abs(F.col("regular_fob")) * F.lit(threshold)
-            )
-            alerts = changed.where(over).withColumn("revision_share", share).select(*ALERT_SCHEMA.names)
-            stored = read_stored(spark, table, ALERT_SCHEMA).select(*ALERT_SCHEMA.names)
-            years = changed.select("co_ano").distinct()
-            kept = stored.join(years, "co_ano", "left_semi").join(changed.select(*keys), keys, "left_anti")
-            replace_partitions(kept.unionByName(alerts), table, "co_ano", clear=[])
-        finally:
-            changed.unpersist()
-
+    upsert = _upsert_by_key(spark, table, ["flow", "co_ano", "co_mes"], "co_ano", MONTH_SCHEMA)
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert)
     return _run(writer, checkpoint, available_now)
 
 
+def read_revision_alerts(spark: SparkSession, table: str, threshold: float = 0.05) -> DataFrame:
+    """The months now over the threshold, from the totals of :func:`revised_months_stream`.
+
+    A month is closed once it has regular rows, and it is flagged while
+    |revision| exceeds ``threshold`` times |regular|.
+    """
+    over = F.abs(F.col("revision_fob")) > F.abs(F.col("regular_fob")) * F.lit(threshold)
+    share = F.try_divide(F.col("revision_fob").cast("double"), F.col("regular_fob").cast("double"))
+    return read_stored(spark, table, MONTH_SCHEMA).where((F.col("regular_rows") > 0) & over).select(
+        "flow", "co_ano", "co_mes", "regular_fob", "revision_fob", "revision_rows", share.alias("revision_share"),
+        "last_revision_load",
+    )
+
+
 def read_stream_fact(spark: SparkSession, table: str) -> DataFrame:
     """The fact kept by :func:`ingest_fact`, in fact columns."""
     stored = T.StructType(STREAM_FACT_SCHEMA.fields + [T.StructField("key_bucket", T.IntegerType())])
