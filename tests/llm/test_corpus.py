@@ -88,6 +88,14 @@ def test_formats_and_identifiers_found_by_context(spark):
     assert got[14]["base"] == "email:0:8,email:8:14,ip:17:24,card:38:57" and not got[18]["base"]
 
 
+def test_addresses_with_parts_of_zero(spark):
+    # Made-up texts.
+    values = ["10.0.0.1", "0.0.0.0", "192.168.000.010", "1.2.0.256"]
+    rows = spark.createDataFrame([(i, f"host {v} up") for i, v in enumerate(values)], "doc_id long, text string")
+    got = {r[0]: r[1] for r in pii.find_personal_data(rows).select("doc_id", pii.written(F.col("base"))).collect()}
+    assert got == {0: "ip:5:13", 1: "ip:5:12", 2: "ip:5:20", 3: ""}
+
+
 def _simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []

@@ -26,7 +26,7 @@ FORMATS = {
 }
 KINDS = list(FORMATS)
 MENTION = r"(?<!\S)[^\s0-9]*+[0-9]\S*+(?:\x20[^\s0-9]?[0-9]\S*+)*+"
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
