@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradelake.llm import bpe, fingerprints, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, n_lines string"
@@ -115,6 +116,15 @@ def test_near_links_equal_all_pairs_and_groups_are_whole(spark, docs):
         assert int(row["fingerprint"], 16) == _simhash(row["text"])
 
 
+def test_near_duplicate_removal_keeps_every_unique_text(spark):
+    # Made-up texts: some without an id, and one id with two texts of which one is also another document's.
+    texts = [" ".join(hashlib.sha256(f"{i}-{k}".encode()).hexdigest()[:6] for k in range(60)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (4, texts[3]), (7, texts[4]), (None, texts[4]), (8, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()}
+    assert got == {(None, texts[0]), (None, texts[1]), (5, texts[2]), (4, texts[3]), (7, texts[4]), (8, texts[5])}
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-40, 40, (300, 8))
