@@ -174,6 +174,20 @@ def test_anomaly_scores_rank_injected_outliers_first(spark):
     assert auc > 0.95
 
 
+def test_rare_and_new_products_get_anomaly_scores(spark):
+    from tradelake.operators import models
+
+    # Made-up rows: product 1 is common, 2 has two earlier rows, 3 has none.
+    columns = "CO_ANO long, CO_MES long, CO_NCM long, CO_PAIS long, CO_VIA long, SG_UF_NCM string, DT_CARGA string, usd_per_kg double"
+    train = [(2020, 1, 1, 9, 1, "SP", "d", 1.0 + i % 5) for i in range(50)] + [(2020, 1, 2, 9, 1, "SP", "d", 40.0)] * 2
+    new = [(2021, 1, product, 9, 1, "SP", "d", price) for product in (1, 2, 3) for price in (3.0, 3000.0)]
+    scored = models.score_unit_values(spark.createDataFrame(train, columns), spark.createDataFrame(new, columns)).collect()
+    got = {(r["co_ncm"], r["usd_per_kg"]): (r["score"], r["profile"]) for r in scored}
+    assert len(got) == 6 and all(score is not None for score, _ in got.values())
+    assert all(got[product, 3000.0][0] > 5 > got[product, 3.0][0] for product in (1, 2, 3))
+    assert [got[product, 3.0][1] for product in (1, 2, 3)] == ["product_partner_mode", "product_partner_mode", "overall"]
+
+
 def test_exact_group_median_splits_a_hot_group(spark):
     from tradelake.operators.rows import exact_group_median
 

@@ -7,7 +7,7 @@ mergeable quantile sketches. No model step collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.metrics import totals_by
@@ -112,23 +112,34 @@ def unit_value_profile(priced: DataFrame, keys: list[str], accuracy: int = 10000
 
 
 def score_unit_values(
-    train: DataFrame, new: DataFrame, min_rows: int = 5, min_spread: float = 0.05
+    train: DataFrame, new: DataFrame, prior_rows: int = 5, min_spread: float = 0.05
 ) -> DataFrame:
     """Score new priced rows by how far their log unit value sits from their group's.
 
-    Groups are (product, partner, mode); when that group has fewer than
-    ``min_rows`` training rows the product alone is used. The score is the
-    robust z-distance |log v - centre| / spread (spread floored at
-    ``min_spread``).
+    Groups are (product, partner, mode). Profiles are blended by their training
+    rows: a product's n rows count n against ``prior_rows`` of the overall
+    profile, and a group's n rows n against ``prior_rows`` of its product's
+    blend, so rare and new products are scored too. ``profile`` names the finest
+    level with training rows. The score is the robust z-distance
+    |log v - centre| / spread (spread floored at ``min_spread``), NULL only
+    without any training row.
     """
-    fine = unit_value_profile(train, ["CO_NCM", "CO_PAIS", "CO_VIA"]).where(F.col("rows") >= min_rows)
-    coarse = unit_value_profile(train, ["CO_NCM"]).where(F.col("rows") >= min_rows)
-    f = fine.select("CO_NCM", "CO_PAIS", "CO_VIA", F.col("centre").alias("_fc"), F.col("spread").alias("_fs"))
-    c = coarse.select("CO_NCM", F.col("centre").alias("_cc"), F.col("spread").alias("_cs"))
-    j = new.join(f, ["CO_NCM", "CO_PAIS", "CO_VIA"], "left").join(c, ["CO_NCM"], "left")
-    centre = F.coalesce("_fc", "_cc")
-    spread = F.greatest(F.coalesce("_fs", "_cs"), F.lit(min_spread))
-    level = F.when(F.col("_fc").isNotNull(), "product_partner_mode").when(F.col("_cc").isNotNull(), "product")
+    levels = {"product_partner_mode": ["CO_NCM", "CO_PAIS", "CO_VIA"], "product": ["CO_NCM"], "overall": []}
+    j = new
+    for name, keys in levels.items():
+        profile = unit_value_profile(train, keys).select(*keys, F.struct("rows", "centre", "spread").alias(name))
+        j = j.join(profile, keys, "left") if keys else j.crossJoin(F.broadcast(profile))
+
+    def blended(part: str) -> Column:
+        value = F.col("overall")[part]
+        for name in ("product", "product_partner_mode"):
+            n = F.coalesce(F.col(name)["rows"], F.lit(0))
+            value = (n * F.coalesce(F.col(name)[part], F.lit(0.0)) + F.lit(prior_rows) * value) / (n + F.lit(prior_rows))
+        return value
+
+    centre = blended("centre")
+    spread = F.greatest(blended("spread"), F.lit(min_spread))
+    level = F.coalesce(*(F.when(F.col(name)["rows"] > 0, name) for name in levels))
     return j.select(
         F.col("CO_ANO").alias("co_ano"),
         F.col("CO_MES").alias("co_mes"),
