@@ -97,6 +97,15 @@ def test_addresses_with_parts_of_zero(spark):
     assert got == {0: "ip:5:13", 1: "ip:5:12", 2: "ip:5:20", 3: ""}
 
 
+def test_found_identifiers_lead_to_further_contexts(spark):
+    # Made-up texts: phone numbers and C-numbers share one context, C-numbers alone have another.
+    texts = [f"my client number +1 (555) 010-{1000 + i} end" for i in range(200)]
+    texts += [f"my {context} C{i}X end" for i in range(10) for context in ("client number", "passport code")] + ["my passport code Q77 end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: r[1] for r in pii.find_personal_data(rows).select("doc_id", pii.written(F.col("added"))).collect()}
+    assert got[len(texts) - 1] == "phone:17:20"
+
+
 def _simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []

@@ -93,7 +93,8 @@ def trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trust: fl
     A pattern's score for a kind is the mean over its distinct instances of
     their scores. Seeds score 1 for their own kind for ever; other instances
     take the score of their best trusted pattern. Trusted are patterns with a
-    score of ``trust`` or more and ``min_seeds`` distinct seeds.
+    score of ``trust`` or more and ``min_seeds`` distinct instances that score
+    as much: at first only seeds, later also those found by other patterns.
     """
     kind = F.when(F.size("kinds") == 1, F.get("kinds", F.lit(0)))
     edges = stored(
@@ -107,14 +108,14 @@ def trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trust: fl
         sums = scored.groupBy("pattern").agg(
             F.count(F.lit(1)).alias("n"),
             *(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(f"s{k}") for k in range(len(KINDS))),
-            *(F.count_if(F.col("seed") == k).alias(f"n{k}") for k in range(len(KINDS))),
+            *(F.count_if((F.col("kind") == k) & (F.col("score") >= trust)).alias(f"n{k}") for k in range(len(KINDS))),
         )
         best = F.greatest(*(
-            F.struct((F.col(f"s{k}") / F.col("n")).alias("score"), F.col(f"n{k}").alias("seeds"), F.lit(k).alias("kind"))
+            F.struct((F.col(f"s{k}") / F.col("n")).alias("score"), F.col(f"n{k}").alias("sure"), F.lit(k).alias("kind"))
             for k in range(len(KINDS))
         ))
         trusted = stored(
-            sums.select("pattern", best.alias("best")).where((F.col("best.score") >= trust) & (F.col("best.seeds") >= min_seeds))
+            sums.select("pattern", best.alias("best")).where((F.col("best.score") >= trust) & (F.col("best.sure") >= min_seeds))
             .select("pattern", F.col("best.kind").alias("by_kind"), F.col("best.score").alias("by_score")),
             "trusted-patterns",
         )
