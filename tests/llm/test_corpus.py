@@ -106,6 +106,15 @@ def test_found_identifiers_lead_to_further_contexts(spark):
     assert got[len(texts) - 1] == "phone:17:20"
 
 
+def test_contexts_in_dense_records_and_addresses_without_digits(spark):
+    # All numbers and addresses are made up for the test.
+    texts = [f"tel +1 (555) 010-{1000 + i}, fax +1 (555) 020-{1000 + i}" for i in range(12)] + ["tel +1 (555) 010-9999, fax C01X00T47"]
+    texts += [f"contact {name}.doe@example.com" for name in ("jane", "joan", "june", "jean", "john", "jill")] + ["contact jane (at) example"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: r[1] for r in pii.find_personal_data(rows).select("doc_id", pii.written(F.col("added"))).collect()}
+    assert {k: v for k, v in got.items() if v} == {12: "phone:27:36", 19: "email:8:25"}
+
+
 def _simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []

@@ -2,7 +2,8 @@
 
 Mail addresses, IP addresses, card and phone numbers are found by format. They
 seed a search for identifiers that fit no format: every mention that holds a
-digit is an instance, the two words before it a pattern. A pattern is trusted as
+digit, an @ or a written-out "(at)" is an instance, the two words before it a
+pattern, where an earlier mention counts as a word. A pattern is trusted as
 far as its instances are, an instance as far as its patterns, and both are scored
 in turn over the whole corpus. Mentions that trusted patterns introduce are added.
 
@@ -25,7 +26,11 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(FORMATS)
-MENTION = r"(?<!\S)[^\s0-9]*+[0-9]\S*+(?:\x20[^\s0-9]?[0-9]\S*+)*+"
+WRITTEN_ADDRESS = r"[^\s(\[]++\x20?[(\[](?i:at)[)\]]\x20?\S++(?:\x20[(\[](?i:dot)[)\]]\x20\S++)*+"
+# Numbers may go on after a space, but not after a comma or into a mail address.
+NUMBER = r"[^\s0-9]*+[0-9]\S*+(?:(?<![,;])\x20(?![^\s@]*+@)[^\s0-9]?[0-9]\S*+)*+"
+MENTION = rf"(?<!\S)(?:{WRITTEN_ADDRESS}|[^\s@]*+@\S++|{NUMBER})"
+EARLIER = "0"  # stands for a mention in a context; no other word there holds a digit
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -72,15 +77,19 @@ def _spans(rows: DataFrame, text: str) -> DataFrame:
     ]
     rows = _with_matches(rows.withColumn("base", F.array_sort(F.concat(*each))), text, "_mentions", MENTION)
 
-    def mention(m: Column) -> Column:
+    def context(m: Column, i: Column) -> Column:
+        earlier = F.concat(F.when(i > 1, EARLIER).otherwise(""), F.get("_mentions", i - 1)["before"], F.lit(EARLIER))
+        words = F.lower(F.right(F.concat(F.when(i > 0, earlier).otherwise(""), m["before"]), F.lit(80)))
+        return F.regexp_extract(words, r"((?:\S+\s+)?\S+)\s+$", 1)
+
+    def mention(m: Column, i: Column) -> Column:
         lead = F.length(F.regexp_extract(m["value"], r"^[^\p{L}\p{N}+]*", 0))
         tail = F.length(F.regexp_extract(m["value"], r"[^\p{L}\p{N}]*$", 0))
-        context = F.regexp_extract(F.lower(F.right(m["before"], F.lit(80))), r"(\S+\s+\S+)\s+$", 1)
         inside = F.filter("base", lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
         return F.struct(
             (m["start"] + lead).alias("start"), (m["end"] - tail).alias("end"),
             F.xxhash64(F.regexp_replace(m["value"], r"[^\p{L}\p{N}]+", "")).alias("instance"),
-            F.when(context != "", F.xxhash64(context)).alias("pattern"),
+            F.when(context(m, i) != "", F.xxhash64(context(m, i))).alias("pattern"),
             F.array_distinct(F.transform(inside, lambda b: b["kind"])).alias("kinds"),
         )
 
