@@ -75,3 +75,19 @@ def test_landing_into_a_used_folder_refuses_to_overwrite(spark):
     files.land_flows(spark, Landing(spark, src), folder)
     with pytest.raises(Exception):
         files.land_flows(spark, Landing(spark, src), folder)
+
+
+def test_a_year_is_written_by_several_tasks_and_published_whole(spark, tmp_path):
+    # Made-up rows of one year.
+    df = spark.range(500).selectExpr("2020L AS CO_ANO", "id AS CO_NCM", "'S;P' AS SG_UF_NCM", "1L AS CO_PAIS", "id AS VL_FOB")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would give so few rows to one task
+    spark.conf.set(merging, "false")
+    try:
+        csv_files._write_year_parts(df, f"{tmp_path}/parts", "CO_ANO", 16)
+        counts = csv_files.land_flow_files(spark, {"EXP": df}, f"{tmp_path}", f"{tmp_path}/_s").collect()
+    finally:
+        spark.conf.unset(merging)
+    assert len(list((tmp_path / "parts" / "_year=2020").glob("part-*"))) > 1
+    assert [tuple(r) for r in counts] == [("EXP_2020.csv", 500)]
+    lines = (tmp_path / "EXP_2020.csv").read_text().splitlines()
+    assert lines[0].startswith("CO_ANO;") and sorted(lines[1:]) == sorted(f'2020;{i};"S;P";1;{i}' for i in range(500))
