@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bpe, fingerprints, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity, warc
-from tradelake.llm.common import WORD, whole_text
+from tradelake.llm import bpe, fingerprints, infill, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity, warc
+from tradelake.llm.common import WORD, stored, whole_text
 from tradelake.session import run_folder
 
 
@@ -111,3 +111,13 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{n}") for k, n in enumerate(pii.KINDS)]
     every = F.array_sort(F.concat("base", "added"))
     return found.select("doc_id", *counts, F.sha2(pii.written(F.col("base")), 256).alias("base_sha256"), pii.written(every).alias("spans"))
+
+
+def infilled_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut every text in three for fill-in-the-middle training; digest the output and the text rebuilt from it."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    framed = stored(infill.with_frames(docs), "text-frames")
+    cut = infill.fill_in_middle(framed, seed=7, percent=100, suffix_first_percent=50, texts=False)
+    return cut.select("doc_id", F.col("infill.n_units").alias("n"), *(
+        f"infill.{c}" for c in ("form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+    ))
