@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import bpe, fingerprints, infill, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity, warc
+from tradelake.llm import bpe, fingerprints, infill, jaccard, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity, warc
 from tradelake.llm.common import WORD, stored, whole_text
 from tradelake.session import run_folder
 
@@ -121,3 +121,8 @@ def infilled_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("doc_id", F.col("infill.n_units").alias("n"), *(
         f"infill.{c}" for c in ("form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
     ))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose four-word shingles have a Jaccard similarity of at least 0.85."""
+    return jaccard.similar_groups(_table(spark, source_dir, "documents"))
