@@ -55,7 +55,7 @@ def test_bitmaps_never_rule_out_a_link():
     for _ in range(300):
         base = np.unique(rng.integers(0, 2**63, rng.integers(5, 900)).astype("<u8"))
         other = np.unique(np.concatenate([base[rng.random(len(base)) > 0.08], rng.integers(0, 2**63, 5).astype("<u8")]))
-        bits = np.frombuffer(jaccard.bitmap(base) + jaccard.bitmap(other), "<u8").reshape(2, -1)
+        bits = np.array([jaccard.folded(jaccard.bitmap(s)) for s in (base, other)])
         common = len(np.intersect1d(base, other))
         if 100 * common >= 85 * (len(base) + len(other) - common):
             assert jaccard._may_link(np.array([len(base), len(other)]), bits, 0, np.array([1]), 85).all()

@@ -19,14 +19,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.common import stored, whole_text
 from tradelake.llm.simhash import components
 
 BITS = 512
-SLOTS = 1 << 18
+SLOT_SHIFT = 46
+SLOTS = 1 << 64 - SLOT_SHIFT
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -43,8 +44,17 @@ def shingles(text: bytes, words: int) -> np.ndarray:
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """One bit per slot: whether an odd number of shingles falls there, so that shared ones cancel out."""
-    return np.packbits(np.bincount((hashes % BITS).astype(np.int64), minlength=BITS).astype(np.uint8) & 1).tobytes()
+    """One bit per slot, two or more slots a shingle: whether an odd number falls there, so that shared ones cancel out."""
+    slots = max(BITS, 1 << (2 * len(hashes)).bit_length())
+    return np.packbits(np.bincount((hashes % slots).astype(np.int64), minlength=slots).astype(np.uint8) & 1).tobytes()
+
+
+def folded(bits: bytes, slots: int = BITS) -> np.ndarray:
+    """The same bitmap with fewer slots."""
+    words = np.frombuffer(bits, "<u8")
+    while len(words) * 64 > slots:
+        words = words[: len(words) // 2] ^ words[len(words) // 2 :]
+    return words
 
 
 def _similar(size: np.ndarray, others: np.ndarray, overlap: np.ndarray, percent: int) -> np.ndarray:
@@ -57,62 +67,64 @@ def _may_link(sizes: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray,
     return _similar(sizes[one], sizes[others], (sizes[one] + sizes[others] - differing) // 2, percent)
 
 
-def _with_sets(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """``row``, ``id``, ``n``, ``set`` (a digest of the shingle set) and ``shingles`` of each document."""
+def _sets(texts: DataFrame, words: int) -> DataFrame:
+    """``row``, ``n``, ``set`` (a digest of the shingle set) and ``bits`` of each text; and, as rows of their own,
+    how often the shingles of each hash ``slot`` occur."""
 
-    def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.struct([("n", pa.int64()), ("set", pa.binary()), ("shingles", pa.binary())])
-        for texts in batches:
-            data = [shingles(t.as_py(), words).tobytes() for t in texts]
-            yield pa.array(({"n": len(d) // 8, "set": xxhash.xxh3_128_digest(d), "shingles": d} for d in data), kind)
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        names = ["row", "n", "set", "bits", "slot"]
+        for batch in batches:
+            sizes, sets, bits = [], [], []
+            for text in batch.column(1):
+                hashes = shingles(text.as_py(), words)
+                np.add.at(total, (hashes >> SLOT_SHIFT).astype(np.int64), 1)
+                sizes.append(len(hashes))
+                sets.append(xxhash.xxh3_128_digest(hashes))
+                bits.append(bitmap(hashes))
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bits, pa.binary()),
+                                   pa.nulls(len(sizes), pa.int32())], names)
+        used = np.flatnonzero(total)
+        none = pa.nulls(len(used), pa.binary())
+        yield pa.record_batch([pa.nulls(len(used), pa.int64()), pa.array(total[used]), none, none, pa.array(used.astype(np.int32))], names)
 
-    sets = F.arrow_udf(column, "struct<n long, set binary, shingles binary>")(whole_text(text).cast("binary"))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), sets.alias("s"))
-    return stored(rows.select("row", "id", "s.*"), "shingle-sets")
+    kind = "row long, n long, set binary, bits binary, slot int"
+    return stored(texts.select("row", F.col("text").cast("binary")).mapInArrow(digest, kind), "shingle-sets")
 
 
-def _rarity(texts: DataFrame) -> np.ndarray:
+def _rarity(counts: DataFrame) -> np.ndarray:
     """How often the shingles of each of ``SLOTS`` hash slots occur in all texts, on a logarithmic scale.
 
     Any order of the shingles finds every link; the rarest first keeps buckets
     small. The table has a fixed size, so it can go to every task.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            hashes = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u8")
-            total += np.bincount((hashes >> 46).astype(np.int64), minlength=SLOTS)
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["slot", "n"])
-
-    sums = texts.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    sums = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     rank = np.zeros(SLOTS, np.uint8)
     rank[sums["slot"].to_numpy()] = np.minimum(255, 6 * np.log2(1 + sums["n"].to_numpy()))
     return rank
 
 
-def _buckets(texts: DataFrame, percent: int) -> DataFrame:
+def _buckets(texts: DataFrame, rank: np.ndarray, words: int, percent: int) -> DataFrame:
     """``key``, ``set``, ``row``: each distinct set under its rarest shingles, where another set has one of them too."""
-    rank = _rarity(texts)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()  # copies met in one task need no further rows
         for batch in batches:
             keys, sets, rows = [], [], []
-            for row, name, data in zip(*(batch.column(c).to_pylist() for c in range(3))):
-                if name in seen:
-                    continue
+            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                data = text.as_py()
+                name = xxhash.xxh3_128_digest(data)
+                hashes = np.empty(0) if name in seen else shingles(data, words)
                 seen.add(name)
-                hashes = np.frombuffer(data, "<u8")
-                needed = len(hashes) - -(-percent * len(hashes) // 100) + 1
-                keys.append(hashes[np.argsort(rank[hashes >> 46], kind="stable")[:needed]])
-                sets += [name] * needed
-                rows += [row] * needed
-            if keys:
-                yield pa.record_batch([pa.array(np.concatenate(keys).view("<i8")), pa.array(sets, pa.binary()), pa.array(rows)], ["key", "set", "row"])
-
-    postings = texts.where("n > 0").select("row", "set", "shingles").mapInArrow(rarest, "key long, set binary, row long")
+                if len(hashes):
+                    needed = len(hashes) - -(-percent * len(hashes) // 100) + 1
+                    keys.append(hashes[np.argsort(rank[hashes >> SLOT_SHIFT], kind="stable")[:needed]].view("<i8"))
+                    sets.append(xxhash.xxh3_128_digest(hashes))
+                    rows.append(row)
+            yield pa.record_batch([pa.array(rows, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["row", "set", "keys"])
+
+    found = texts.select("row", F.col("text").cast("binary")).mapInArrow(rarest, "row long, set binary, keys array<long>")
+    postings = stored(found, "rarest-shingles").select(F.explode("keys").alias("key"), "set", "row")
     name = F.xxhash64("set")
     met = stored(postings.groupBy("key").agg(F.min(name).alias("a"), F.max(name).alias("b")).where("a < b").select("key"), "shared-keys")
     return stored(postings.join(met, "key"), "buckets")
@@ -156,7 +168,7 @@ def _candidates(tiles: DataFrame, percent: int, every_pair: bool) -> DataFrame:
         for batch in _with_end(batches):
             if batch is not None:
                 new = [batch.column(c).to_numpy() for c in range(6)]
-                new.append(np.frombuffer(b"".join(batch.column(6).to_pylist()), "<u8").reshape(-1, BITS // 64))
+                new.append(np.array([folded(b) for b in batch.column(6).to_pylist()], "<u8").reshape(-1, BITS // 64))
                 rest = new if rest is None else [np.concatenate(pair) for pair in zip(rest, new)]
             if rest is None:
                 continue
@@ -182,18 +194,31 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingles overlap enough, by intersecting them."""
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole bitmaps and then shingles, met with each other, overlap enough."""
+
+    def differing(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for left, right in batches:
+            pairs = ((x.as_py(), y.as_py()) for x, y in zip(left, right))
+            slots = ((x, y, 8 * min(len(x), len(y))) for x, y in pairs)
+            yield pa.array((int(np.bitwise_count(folded(x, n) ^ folded(y, n)).sum()) for x, y, n in slots), pa.int64())
 
-    def overlap(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def common(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
-            pairs = ((np.frombuffer(x.as_py(), "<u8"), np.frombuffer(y.as_py(), "<u8")) for x, y in zip(left, right))
+            pairs = ((shingles(x.as_py(), words), shingles(y.as_py(), words)) for x, y in zip(left, right))
             yield pa.array((len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs), pa.int64())
 
-    one, other = (sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("shingles").alias(f"s_{c}")) for c in "ab")
-    both = stored(pairs, "candidates").join(one, "a").join(other, "b")
-    common = both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), F.arrow_udf(overlap, "long")("s_a", "s_b").alias("common"))
-    return stored(common.where(100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).select("a", "b"), "links")
+    def enough(overlap: Column) -> Column:
+        return 100 * overlap >= percent * (F.col("n") - overlap)
+
+    one, other = (sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab")
+    both = stored(pairs, "pairs").join(one, "a").join(other, "b").select(
+        "a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), F.arrow_udf(differing, "long")("bits_a", "bits_b").alias("bits")
+    )
+    close = stored(both.where(enough(F.floor((F.col("n") - F.col("bits")) / 2))).drop("bits"), "candidates")
+    one, other = (texts.select(F.col("row").alias(c), F.col("text").cast("binary").alias(f"text_{c}")) for c in "ab")
+    met = close.join(one, "a").join(other, "b").select("a", "b", "n", F.arrow_udf(common, "long")("text_a", "text_b").alias("common"))
+    return stored(met.where(enough(F.col("common"))).select("a", "b"), "links")
 
 
 def similar_groups(
@@ -209,43 +234,39 @@ def similar_groups(
     take their group's id, NULL if it has none. An empty table gives an empty
     result; other columns are ignored.
     """
-    texts = _with_sets(docs, doc_id, text, words)
-    buckets = _buckets(texts, percent)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), whole_text(text).alias("text"))
+    texts = stored(rows, "numbered-texts")
+    counted = _sets(texts, words)
+    buckets = _buckets(texts, _rarity(counted.where("slot IS NOT NULL")), words, percent)
     nodes = stored(buckets.groupBy("set").agg(F.min("row").alias("node")), "nodes")
-
-    def bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for data in batches:
-            yield pa.array((bitmap(np.frombuffer(d.as_py(), "<u8")) for d in data), pa.binary())
-
-    sets = stored(
-        nodes.join(texts.drop("set"), F.col("node") == F.col("row")).select("node", "n", "shingles", F.arrow_udf(bits, "binary")("shingles").alias("bits")),
-        "distinct-sets",
-    )
+    digests = counted.where("slot IS NULL")
+    sets = stored(nodes.join(digests.drop("set"), F.col("node") == F.col("row")).select("node", "n", "bits"), "distinct-sets")
     members = stored(buckets.join(nodes, "set").select("key", "node").distinct(), "bucket-members")
     labels = sets.select("node", F.col("node").alias("label"))
     links = None
     for step in range(100):
         # Rows of a bucket too large for one tile meet other leaders each time.
-        with_bits = members.join(sets.select("node", "n", "bits"), "node").join(labels, "node")
-        found = _links(_candidates(_tiles(with_bits, tile_rows, step, False), percent, False), sets, percent)
+        with_bits = members.join(sets, "node").join(labels, "node")
+        found = _links(_candidates(_tiles(with_bits, tile_rows, step, False), percent, False), sets, texts, words, percent)
         links = found if links is None else links.union(found)
         labels = _labels(sets, links)
         if found.isEmpty() or members.groupBy("key").count().where(F.col("count") > tile_rows).isEmpty():
             break
     mixed = members.join(labels, "node").groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-    apart = members.join(stored(mixed.select("key"), "mixed-keys"), "key").join(sets.select("node", "n", "bits"), "node").join(labels, "node")
-    found = _links(_candidates(_tiles(apart, tile_rows, 0, True), percent, True), sets, percent)
+    apart = members.join(stored(mixed.select("key"), "mixed-keys"), "key").join(sets, "node").join(labels, "node")
+    found = _links(_candidates(_tiles(apart, tile_rows, 0, True), percent, True), sets, texts, words, percent)
     labels = _labels(sets, links.union(found))
 
     groups = labels.join(nodes, "node").select("set", "label")
-    by_set = texts.where("n > 0").groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies")).join(groups, "set", "left")
+    by_row = texts.select("row", "id").join(digests.select("row", "n", "set"), "row")
+    by_set = by_row.where("n > 0").groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies")).join(groups, "set", "left")
     firsts = by_set.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("group_first"))
     named = stored(
         by_set.join(firsts, "label", "left").where("copies > 1 OR label IS NOT NULL")
         .select(F.col("set"), F.coalesce("group_first", "first").alias("component_id"), F.lit(True).alias("known")),
         "named-sets",
     )
-    return texts.select("id", "n", "set").join(named, "set", "left").select(
+    return by_row.join(named, "set", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"),
         F.when(F.col("known"), F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
     )
