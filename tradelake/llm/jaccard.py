@@ -62,9 +62,10 @@ def _similar(size: np.ndarray, others: np.ndarray, overlap: np.ndarray, percent:
 
 
 def _may_link(sizes: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Which of ``others`` the bitmaps don't rule out: sets differ in at least as many shingles as bits."""
+    """Which of ``others`` sizes and bitmaps don't rule out: sets differ in at least as many shingles as bits."""
     differing = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1, dtype=np.int64)
-    return _similar(sizes[one], sizes[others], (sizes[one] + sizes[others] - differing) // 2, percent)
+    overlap = np.minimum((sizes[one] + sizes[others] - differing) // 2, np.minimum(sizes[one], sizes[others]))
+    return _similar(sizes[one], sizes[others], overlap, percent)
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
@@ -73,22 +74,23 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
-        names = ["row", "n", "set", "bits", "slot"]
+        names = ["row", "n", "set", "short", "bits", "slot"]
         for batch in batches:
-            sizes, sets, bits = [], [], []
+            sizes, sets, short, bits = [], [], [], []
             for text in batch.column(1):
                 hashes = shingles(text.as_py(), words)
                 np.add.at(total, (hashes >> SLOT_SHIFT).astype(np.int64), 1)
                 sizes.append(len(hashes))
                 sets.append(xxhash.xxh3_128_digest(hashes))
                 bits.append(bitmap(hashes))
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bits, pa.binary()),
+                short.append(folded(bits[-1]).tobytes())
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in (sets, short, bits)),
                                    pa.nulls(len(sizes), pa.int32())], names)
         used = np.flatnonzero(total)
         none = pa.nulls(len(used), pa.binary())
-        yield pa.record_batch([pa.nulls(len(used), pa.int64()), pa.array(total[used]), none, none, pa.array(used.astype(np.int32))], names)
+        yield pa.record_batch([pa.nulls(len(used), pa.int64()), pa.array(total[used]), none, none, none, pa.array(used.astype(np.int32))], names)
 
-    kind = "row long, n long, set binary, bits binary, slot int"
+    kind = "row long, n long, set binary, short binary, bits binary, slot int"
     return stored(texts.select("row", F.col("text").cast("binary")).mapInArrow(digest, kind), "shingle-sets")
 
 
@@ -168,7 +170,7 @@ def _candidates(tiles: DataFrame, percent: int, every_pair: bool) -> DataFrame:
         for batch in _with_end(batches):
             if batch is not None:
                 new = [batch.column(c).to_numpy() for c in range(6)]
-                new.append(np.array([folded(b) for b in batch.column(6).to_pylist()], "<u8").reshape(-1, BITS // 64))
+                new.append(np.frombuffer(b"".join(batch.column(6).to_pylist()), "<u8").reshape(-1, BITS // 64))
                 rest = new if rest is None else [np.concatenate(pair) for pair in zip(rest, new)]
             if rest is None:
                 continue
@@ -185,7 +187,7 @@ def _candidates(tiles: DataFrame, percent: int, every_pair: bool) -> DataFrame:
                 yield pa.record_batch([pa.array(np.concatenate(f)) for f in found], ["a", "b"])
 
     sorted_tiles = tiles.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n", "node")
-    pairs = sorted_tiles.select("key", "i", "j", "node", "n", "label", "bits").mapInArrow(compare, "a long, b long")
+    pairs = sorted_tiles.select("key", "i", "j", "node", "n", "label", "short").mapInArrow(compare, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -203,9 +205,13 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
             slots = ((x, y, 8 * min(len(x), len(y))) for x, y in pairs)
             yield pa.array((int(np.bitwise_count(folded(x, n) ^ folded(y, n)).sum()) for x, y, n in slots), pa.int64())
 
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for data in batches:
+            yield pa.array((shingles(t.as_py(), words).tobytes() for t in data), pa.binary())
+
     def common(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
-            pairs = ((shingles(x.as_py(), words), shingles(y.as_py(), words)) for x, y in zip(left, right))
+            pairs = ((np.frombuffer(x.as_py(), "<u8"), np.frombuffer(y.as_py(), "<u8")) for x, y in zip(left, right))
             yield pa.array((len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs), pa.int64())
 
     def enough(overlap: Column) -> Column:
@@ -216,8 +222,10 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
         "a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), F.arrow_udf(differing, "long")("bits_a", "bits_b").alias("bits")
     )
     close = stored(both.where(enough(F.floor((F.col("n") - F.col("bits")) / 2))).drop("bits"), "candidates")
-    one, other = (texts.select(F.col("row").alias(c), F.col("text").cast("binary").alias(f"text_{c}")) for c in "ab")
-    met = close.join(one, "a").join(other, "b").select("a", "b", "n", F.arrow_udf(common, "long")("text_a", "text_b").alias("common"))
+    needed = stored(close.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "rows-in-pairs")
+    sorted_sets = stored(texts.join(needed, "row").select("row", F.arrow_udf(hashed, "binary")(F.col("text").cast("binary")).alias("s")), "sorted-shingles")
+    one, other = (sorted_sets.select(F.col("row").alias(c), F.col("s").alias(f"s_{c}")) for c in "ab")
+    met = close.join(one, "a").join(other, "b").select("a", "b", "n", F.arrow_udf(common, "long")("s_a", "s_b").alias("common"))
     return stored(met.where(enough(F.col("common"))).select("a", "b"), "links")
 
 
@@ -240,20 +248,21 @@ def similar_groups(
     buckets = _buckets(texts, _rarity(counted.where("slot IS NOT NULL")), words, percent)
     nodes = stored(buckets.groupBy("set").agg(F.min("row").alias("node")), "nodes")
     digests = counted.where("slot IS NULL")
-    sets = stored(nodes.join(digests.drop("set"), F.col("node") == F.col("row")).select("node", "n", "bits"), "distinct-sets")
+    sets = stored(nodes.join(digests.drop("set"), F.col("node") == F.col("row")).select("node", "n", "short", "bits"), "distinct-sets")
+    short = sets.select("node", "n", "short")
     members = stored(buckets.join(nodes, "set").select("key", "node").distinct(), "bucket-members")
     labels = sets.select("node", F.col("node").alias("label"))
     links = None
     for step in range(100):
         # Rows of a bucket too large for one tile meet other leaders each time.
-        with_bits = members.join(sets, "node").join(labels, "node")
+        with_bits = members.join(short, "node").join(labels, "node")
         found = _links(_candidates(_tiles(with_bits, tile_rows, step, False), percent, False), sets, texts, words, percent)
         links = found if links is None else links.union(found)
         labels = _labels(sets, links)
         if found.isEmpty() or members.groupBy("key").count().where(F.col("count") > tile_rows).isEmpty():
             break
     mixed = members.join(labels, "node").groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-    apart = members.join(stored(mixed.select("key"), "mixed-keys"), "key").join(sets, "node").join(labels, "node")
+    apart = members.join(stored(mixed.select("key"), "mixed-keys"), "key").join(short, "node").join(labels, "node")
     found = _links(_candidates(_tiles(apart, tile_rows, 0, True), percent, True), sets, texts, words, percent)
     labels = _labels(sets, links.union(found))
 
