@@ -58,4 +58,4 @@ def test_bitmaps_never_rule_out_a_link():
         bits = np.array([jaccard.folded(jaccard.bitmap(s)) for s in (base, other)])
         common = len(np.intersect1d(base, other))
         if 100 * common >= 85 * (len(base) + len(other) - common):
-            assert jaccard._may_link(np.array([len(base), len(other)]), bits, 0, np.array([1]), 85).all()
+            assert jaccard._may_link(np.array([len(base), len(other)]), bits, 0, np.array([1]), 85)[0].all()

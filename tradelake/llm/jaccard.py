@@ -7,9 +7,10 @@ Each set carries a hashed bitmap; the bits in which two differ bound their
 overlap from above, and only pairs within the bound have their sorted shingles
 intersected.
 
-Near copies fill their buckets, so pairs are tried in two steps: first each row
-with one leader of its tile, then only rows that these links left in different
-groups. The second step misses no link, and the first keeps it small.
+Near copies fill their buckets, so each row is first tried with one leader of its
+tiles and then with the nearest row of another group. Only rows that are still in
+different groups after that are compared in all pairs. This last step misses no
+link, and the others keep it small.
 """
 
 from __future__ import annotations
@@ -61,11 +62,14 @@ def _similar(size: np.ndarray, others: np.ndarray, overlap: np.ndarray, percent:
     return 100 * overlap >= percent * (size + others - overlap)
 
 
-def _may_link(sizes: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Which of ``others`` sizes and bitmaps don't rule out: sets differ in at least as many shingles as bits."""
+def _may_link(sizes: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``others`` sizes and bitmaps don't rule out, and in how many bits they differ.
+
+    Sets differ in at least as many shingles as their bitmaps do in bits.
+    """
     differing = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1, dtype=np.int64)
     overlap = np.minimum((sizes[one] + sizes[others] - differing) // 2, np.minimum(sizes[one], sizes[others]))
-    return _similar(sizes[one], sizes[others], overlap, percent)
+    return _similar(sizes[one], sizes[others], overlap, percent), differing
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
@@ -144,26 +148,34 @@ def _tiles(members: DataFrame, tile_rows: int, salt: int, every_pair: bool) -> D
     return dealt.select("*", F.inline(meeting)).drop("parts")
 
 
-def _candidates(tiles: DataFrame, percent: int, every_pair: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes in different groups that sizes and bitmaps allow to link."""
+def _candidates(tiles: DataFrame, percent: int, tried: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes in different groups that sizes and bitmaps allow to link.
+
+    ``tried`` is ``leader`` for each row with the first of its tile that may link,
+    ``nearest`` for each row with the row that differs in the fewest bits, or ``all``.
+    """
 
-    def led(sizes, labels, bits) -> Iterator[tuple[int, np.ndarray]]:
-        """Each row with the first before it that may link."""
+    def led(sizes, labels, bits) -> Iterator[tuple]:
         left = np.arange(len(sizes))
         while len(left) > 1:
             one, left = left[0], left[1:]
-            near = _may_link(sizes, bits, one, left, percent)
-            yield one, left[near & (labels[left] != labels[one])]
+            near, differing = _may_link(sizes, bits, one, left, percent)
+            new = near & (labels[left] != labels[one])
+            yield left[new], np.full(new.sum(), one), differing[new]
             left = left[~near]
 
-    def paired(sizes, labels, bits) -> Iterator[tuple[int, np.ndarray]]:
-        """Each row with all later ones of its size band."""
+    def paired(sizes, labels, bits) -> Iterator[tuple]:
         ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
         for one, end in enumerate(ends.tolist()):
             others = np.arange(one + 1, end)
             others = others[labels[others] != labels[one]]
             if len(others):
-                yield one, others[_may_link(sizes, bits, one, others, percent)]
+                near, differing = _may_link(sizes, bits, one, others, percent)
+                others, differing = others[near], differing[near]
+                if tried == "nearest" and len(others):
+                    best = differing.argmin(keepdims=True)
+                    others, differing = others[best], differing[best]
+                yield np.full(len(others), one), others, differing
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -177,18 +189,20 @@ def _candidates(tiles: DataFrame, percent: int, every_pair: bool) -> DataFrame:
             key, i, j, node, sizes, labels, bits = rest
             starts = np.flatnonzero((key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])) + 1
             bounds = [0, *starts.tolist()] + ([len(key)] if batch is None else [])
-            found: tuple[list, list] = ([], [])
+            found = []
             for a, b in zip(bounds, bounds[1:]):
-                for one, others in (paired if every_pair else led)(sizes[a:b], labels[a:b], bits[a:b]):
-                    found[0].append(np.full(len(others), node[a + one]))
-                    found[1].append(node[a + others])
+                for one, other, differing in (led if tried == "leader" else paired)(sizes[a:b], labels[a:b], bits[a:b]):
+                    found.append((node[a + one], node[a + other], differing))
             rest = [c[bounds[-1] :] for c in rest]
-            if found[0]:
-                yield pa.record_batch([pa.array(np.concatenate(f)) for f in found], ["a", "b"])
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(f)) for f in zip(*found)], ["a", "b", "bits"])
 
     sorted_tiles = tiles.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n", "node")
-    pairs = sorted_tiles.select("key", "i", "j", "node", "n", "label", "short").mapInArrow(compare, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = sorted_tiles.select("key", "i", "j", "node", "n", "label", "short").mapInArrow(compare, "a long, b long, bits long")
+    if tried == "all":
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # One partner for each row keeps the links of a large group as few as its rows.
+    return pairs.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("best")).select("a", "best.b")
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -251,20 +265,17 @@ def similar_groups(
     sets = stored(nodes.join(digests.drop("set"), F.col("node") == F.col("row")).select("node", "n", "short", "bits"), "distinct-sets")
     short = sets.select("node", "n", "short")
     members = stored(buckets.join(nodes, "set").select("key", "node").distinct(), "bucket-members")
-    labels = sets.select("node", F.col("node").alias("label"))
-    links = None
-    for step in range(100):
-        # Rows of a bucket too large for one tile meet other leaders each time.
-        with_bits = members.join(short, "node").join(labels, "node")
-        found = _links(_candidates(_tiles(with_bits, tile_rows, step, False), percent, False), sets, texts, words, percent)
-        links = found if links is None else links.union(found)
-        labels = _labels(sets, links)
-        if found.isEmpty() or members.groupBy("key").count().where(F.col("count") > tile_rows).isEmpty():
-            break
-    mixed = members.join(labels, "node").groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-    apart = members.join(stored(mixed.select("key"), "mixed-keys"), "key").join(short, "node").join(labels, "node")
-    found = _links(_candidates(_tiles(apart, tile_rows, 0, True), percent, True), sets, texts, words, percent)
-    labels = _labels(sets, links.union(found))
+    labels = stored(sets.select("node", F.col("node").alias("label")), "labels")
+    tried, step = "leader", 0
+    while tried:
+        # Only buckets that still hold rows of different groups can add a link.
+        grouped = stored(short.join(labels, "node"), "labelled-sets")
+        mixed = members.join(grouped, "node").groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"))
+        apart = members.join(stored(mixed.where("a < b").select("key"), "mixed-buckets"), "key").join(grouped, "node")
+        links = _links(_candidates(_tiles(apart, tile_rows, step, tried == "all"), percent, tried), sets, texts, words, percent)
+        labels = _merged(labels, links)
+        rare = links.count() * 100 < sets.count() + 10_000  # then few rows are left to compare in pairs
+        tried, step = {"leader": "nearest", "nearest": "all" if rare else "nearest", "all": None}[tried], step + 1
 
     groups = labels.join(nodes, "node").select("set", "label")
     by_row = texts.select("row", "id").join(digests.select("row", "n", "set"), "row")
@@ -281,7 +292,9 @@ def similar_groups(
     )
 
 
-def _labels(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's group so far, itself where nothing links it."""
-    joined = sets.select("node").join(components(links), "node", "left")
-    return stored(joined.select("node", F.coalesce("component", "node").alias("label")), "labels")
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` with the groups that ``links`` join as one."""
+    one, other = (labels.toDF(c, f"label_{c}") for c in "ab")
+    joined = links.join(one, "a").join(other, "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct()
+    groups = components(joined).toDF("label", "component")
+    return stored(labels.join(groups, "label", "left").select("node", F.coalesce("component", "label").alias("label")), "labels")
