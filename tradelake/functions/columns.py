@@ -85,13 +85,17 @@ def hhi_from_sums(sum_sq_cents: str | Column, total_cents: str | Column) -> Colu
     """Herfindahl-Hirschman Index from exact sums, rounded half away from zero.
 
     With shares s_i = e_i / T, HHI = sum((100 * s_i)^2) = 10000 * sum(e_i^2) / T^2.
-    Both sums are exact whole numbers (money in cents), so the rounding is
-    exact as well: round(a / b) = (2a + b) div 2b for a >= 0 and b > 0.
-    NULL when T is 0.
+    Both sums are exact whole numbers (money in cents). The four digits come from
+    a long division, whose terms stay within ten times T^2: every total that fits
+    the money type has an exact index. NULL when T is 0.
     """
-    s2 = _col(sum_sq_cents)
-    t2 = _col(total_cents) * _col(total_cents)
-    rounded = F.call_function("div", s2 * F.lit(20000) + t2, t2 * F.lit(2))
+    whole = _col(total_cents) * _col(total_cents)
+    rest, index = _col(sum_sq_cents), F.lit(0)
+    for _ in range(4):
+        tenfold = (rest * F.lit(10)).cast("decimal(38,0)")
+        index = index * 10 + F.call_function("div", tenfold, whole)
+        rest = tenfold % whole
+    rounded = index + F.when(rest * F.lit(2) >= whole, 1).otherwise(0)
     return F.when(_col(total_cents) != 0, rounded).cast("long")
 
 

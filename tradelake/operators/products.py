@@ -138,3 +138,35 @@ def state_product_complexity(advantage: DataFrame, year: int | None = None) -> D
         flags = flags.where(F.col("co_ano") == int(year))
     flags = flags.select("co_ano", "sg_uf_ncm", "co_sh2", (F.col("rca") >= 1).cast("int").alias("m"))
     return flags.groupBy("co_ano").applyInPandas(_eci_of_year, ECI_SCHEMA)
+
+
+def export_opportunities(by_heading: DataFrame) -> DataFrame:
+    """Headings each state doesn't specialise in, scored by how related they are to those it does.
+
+    ``by_heading`` holds one year's exports ``expo`` per ``sg_uf_ncm`` and
+    ``co_sh4``. Two headings are related by the share of states that specialise
+    in both. Only pairs that some state has in common are formed, so the matrix
+    stays sparse; states and headings are bounded by the nomenclature.
+    """
+    sums = by_heading.where("co_sh4 IS NOT NULL").groupBy("sg_uf_ncm", "co_sh4").agg(F.sum("expo").alias("x_sh"))
+    x_s, x_h = (sums.groupBy(c).agg(F.sum("x_sh").alias(x)).where(f"{x} > 0") for c, x in (("sg_uf_ncm", "x_s"), ("co_sh4", "x_h")))
+    # Each heading meets every state, also those that don't export it.
+    states = x_s.agg(F.sum("x_s").alias("x"), F.collect_list(F.struct("sg_uf_ncm", "x_s")).alias("states"))
+    pairs = x_h.join(F.broadcast(states)).select("co_sh4", "x_h", "x", F.inline("states"))
+    share = lambda part, whole: F.col(part).cast("double") / F.col(whole).cast("double")
+    rca = F.coalesce(share("x_sh", "x_s"), F.lit(0.0)) / share("x_h", "x")
+    scored = pairs.join(sums, ["sg_uf_ncm", "co_sh4"], "left").select("sg_uf_ncm", "co_sh4", rca.alias("rca"))
+
+    special = scored.where("rca >= 1").select("sg_uf_ncm", "co_sh4")
+    spread = special.groupBy("co_sh4").agg(F.count("*").alias("states"))
+    one, other = special.toDF("sg_uf_ncm", "a").join(spread.toDF("a", "n_a"), "a"), special.toDF("sg_uf_ncm", "b").join(spread.toDF("b", "n_b"), "b")
+    related = (
+        one.join(other, "sg_uf_ncm").where("a <> b").groupBy("a", "b")
+        .agg((F.count("*") / F.max(F.greatest("n_a", "n_b"))).alias("related"))
+    )
+    every = related.groupBy("a").agg(F.sum("related").alias("every"))
+    near = related.join(special.toDF("near_state", "b"), "b").groupBy("a", "near_state").agg(F.sum("related").alias("near"))
+    rest = scored.where("rca < 1").join(every, F.col("co_sh4") == F.col("a"), "left").drop("a")
+    met = rest.join(near, (F.col("co_sh4") == F.col("a")) & (F.col("sg_uf_ncm") == F.col("near_state")), "left")
+    density = F.when(F.col("every") > 0, F.coalesce("near", F.lit(0.0)) / F.col("every"))
+    return met.select("sg_uf_ncm", "co_sh4", "rca", density.alias("density"))

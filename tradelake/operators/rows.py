@@ -313,3 +313,33 @@ def refresh_delta(counted: DataFrame, c1, c2, load_time: str = "DT_CARGA") -> Da
         "new_expo",
         "new_impo",
     )
+
+
+def terms_of_trade(counted: DataFrame) -> DataFrame:
+    """Yearly price indices of exports and imports, and their ratio in percent.
+
+    ``counted`` holds raw rows with ``flow``, ``v`` and ``KG_LIQUIDO``. A flow's
+    price change is the Fisher index over the products it has in two years
+    running; the indices start at 100 in the first year with both flows and end
+    (NULL) at the first year that shares no product with the year before. Rows
+    are summed per product first, so only those sums are joined.
+    """
+    priced = counted.where("v > 0 AND KG_LIQUIDO > 0")
+    sums = priced.groupBy("flow", "CO_ANO", "CO_NCM").agg(F.sum("v").cast("double").alias("v"), F.sum("KG_LIQUIDO").cast("double").alias("q"))
+    before = sums.select("flow", (F.col("CO_ANO") + 1).alias("CO_ANO"), "CO_NCM", F.col("v").alias("v0"), F.col("q").alias("q0"))
+    old_basket = F.sum(F.expr("v / q * q0")) / F.sum("v0")
+    new_basket = F.sum("v") / F.sum(F.expr("v0 / q0 * q"))
+    change = sums.join(before, ["flow", "CO_ANO", "CO_NCM"]).groupBy("flow", "CO_ANO").agg(F.sqrt(old_basket * new_basket).alias("change"))
+
+    years = priced.groupBy("CO_ANO").agg(F.collect_set("flow").alias("flows"))
+    first = years.where(F.size("flows") == 2).agg(F.min("CO_ANO").alias("base"))
+    spine = years.join(F.broadcast(first), F.col("CO_ANO") >= F.col("base")).select("CO_ANO", "base", F.explode(F.array(F.lit("EXP"), F.lit("IMP"))).alias("flow"))
+    so_far = Window.partitionBy("flow").orderBy("CO_ANO")  # a row per year
+    step = F.when(F.col("CO_ANO") > F.col("base"), F.log("change")).otherwise(0.0)
+    chained = spine.join(change, ["flow", "CO_ANO"], "left").withColumn("step", step).select(
+        "CO_ANO", "flow",
+        F.when(F.count("step").over(so_far) == F.count("*").over(so_far), 100 * F.exp(F.sum("step").over(so_far))).alias("price"),
+    )
+    prices = [F.max(F.when(F.col("flow") == f, F.col("price"))).alias(n) for f, n in (("EXP", "export_price"), ("IMP", "import_price"))]
+    out = chained.groupBy(F.col("CO_ANO").alias("co_ano")).agg(*prices)
+    return out.withColumn("terms_of_trade", F.expr("100 * export_price / import_price"))

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from tradelake.functions.columns import wall_time
 from tradelake.model import (
     CHAPTER_LABELS,
     COUNTRY,
+    EXPORT,
     HIERARCHY,
     PRODUCT,
     STATE,
@@ -44,10 +46,17 @@ from tradelake.model import (
 from tradelake.operators import dimensions as dims
 from tradelake.operators import metrics
 from tradelake.operators.enrich import ENRICHED_COLUMNS, enrich
-from tradelake.operators.fact import fact_as_of, fact_from_flows, year_partition_totals
+from tradelake.operators.fact import (
+    aggregate_flows,
+    counted_flow_rows,
+    fact_as_of,
+    fact_from_flows,
+    year_partition_totals,
+)
 from tradelake.plans.inputs import Landing
 from tradelake.plans.star import ENRICHED_SQL as _ENRICHED_SQL
 from tradelake.plans.star import FACT_SQL as _FACT_SQL
+from tradelake.plans.star import fact_sql
 from tradelake.session import run_folder
 from tradelake.sources.tables import (
     clear_partition,
@@ -174,12 +183,15 @@ def enforce_not_null(df: DataFrame, columns) -> DataFrame:
 
 
 def append_fact(spark: SparkSession, rows: DataFrame, warehouse: str, spec: DatasetSpec = TRADE_BY_PRODUCT) -> int:
-    """Append fact rows to the stored fact (keys must not be NULL); returns rows written.
+    """Append fact rows to the stored fact, columns matched by name; returns rows written.
 
-    Appending never replaces a year, so appending a year twice doubles it;
+    A measure that ``rows`` lacks is stored as 0. A NULL key or a missing key
+    column fails and leaves the fact as it was. Appending never replaces a year, so appending a year twice doubles it;
     use :func:`replace_fact_years` to reload a year.
     """
-    out = enforce_not_null(rows.select(*fact_schema(spec).names), spec.fact_keys)
+    given = set(rows.columns)
+    omitted = {m: F.lit(0).cast(MONEY_SQL) for m in spec.measures.values() if m not in given}
+    out = enforce_not_null(rows.withColumns(omitted).select(*fact_schema(spec).names), spec.fact_keys)
     written = write_counted(
         out, lambda d: d.write.mode("append").partitionBy(spec.year_key).parquet(fact_path(warehouse, spec))
     )
@@ -188,26 +200,23 @@ def append_fact(spark: SparkSession, rows: DataFrame, warehouse: str, spec: Data
 
 
 def create_star_schema(spark: SparkSession, warehouse: str, database: str = "trade_data") -> list[str]:
-    """Create the namespace and the empty star tables over the warehouse, idempotently.
+    """Create the database and the empty star tables over the warehouse, idempotently.
 
-    Each table is a catalog table over its folder, so SQL can name it; running
-    this again leaves existing tables and their data as they are.
+    Each is a catalog table over its folder, so SQL can name it; running this
+    again leaves existing tables and their data as they are. Load them by name
+    (see ``named_star``), so that the catalog knows every partition. Measures
+    default to 0 when an INSERT omits them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    tables = {
-        TRADE_BY_PRODUCT.fact_table: (FACT_SCHEMA, "co_ano"),
-        COUNTRY.table: (_dimension_schema(COUNTRY), None),
-        STATE.table: (_dimension_schema(STATE), None),
-        PRODUCT.table: (_dimension_schema(PRODUCT), None),
-        HIERARCHY.table: (_dimension_schema(HIERARCHY), None),
-        CHAPTER_LABELS.table: (_dimension_schema(CHAPTER_LABELS), None),
-    }
-    for name, (schema, part) in tables.items():
-        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        partitioned = f" PARTITIONED BY ({part})" if part else ""
+    tables = {TRADE_BY_PRODUCT.fact_table: (FACT_SCHEMA, TRADE_BY_PRODUCT.fact_keys)}
+    tables |= {d.table: (_dimension_schema(d), (d.key,)) for d in (COUNTRY, STATE, PRODUCT, HIERARCHY, CHAPTER_LABELS)}
+    for name, (schema, keys) in tables.items():
+        rules = {k: " NOT NULL" for k in keys} | {m: " DEFAULT 0" for m in TRADE_BY_PRODUCT.measures.values()}
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}{rules.get(f.name, '')}" for f in schema.fields)
+        partitioned = " PARTITIONED BY (co_ano)" if schema is FACT_SCHEMA else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet{partitioned} "
-            f"LOCATION '{table_location(warehouse, name)}'"
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic'){partitioned} LOCATION '{table_location(warehouse, name)}'"
         )
     return [f"{database}.{n}" for n in tables]
 
@@ -234,6 +243,40 @@ def replace_fact_years(
     return rows
 
 
+def refresh_changed(spark: SparkSession, landing: Landing, warehouse: str, cutoff) -> DataFrame:
+    """Rebuild every year with rows landed after ``cutoff``, the time of the last load.
+
+    Late revisions reach any past year, so load times decide what is rebuilt, not
+    the calendar. Other years keep their files. Returns one row per rebuilt year:
+    its new raw rows, and its fact rows and totals before and after.
+    """
+    spec = landing.spec
+    new = None
+    for df in landing.flows().values():
+        part = df.where(F.col("DT_CARGA") > wall_time(cutoff)).select(F.col(spec.keys[0]).alias("co_ano"))
+        new = part if new is None else new.unionByName(part)
+    landed = {r["co_ano"]: r["count"] for r in new.groupBy("co_ano").count().collect()}  # a row per year
+
+    def totals() -> dict[int, tuple]:
+        fact = read_fact(spark, warehouse, spec).where(F.col("co_ano").isin(list(landed)))
+        return {r["co_ano"]: (r["fact_rows"], r["expo"], r["impo"]) for r in year_partition_totals(fact).collect()}
+
+    nothing = (0, 0, 0)
+    before = totals() if landed else {}
+    if landed:
+        replace_fact_years(spark, landing, warehouse, landed)
+    after = totals() if landed else {}
+    rows = []
+    for year, n in landed.items():
+        (r0, e0, i0), (r1, e1, i1) = before.get(year, nothing), after.get(year, nothing)
+        rows.append((year, n, r0, r1, *(Decimal(v) for v in (e0, e1, i0, i1))))
+    return spark.createDataFrame(
+        rows,
+        "co_ano long, new_rows long, rows_before long, rows_after long, expo_before decimal(18,2), "
+        "expo_after decimal(18,2), impo_before decimal(18,2), impo_after decimal(18,2)",
+    )
+
+
 def delete_fact_year(spark: SparkSession, warehouse: str, year: int, spec: DatasetSpec = TRADE_BY_PRODUCT) -> None:
     """Remove every stored fact row of one year; other years stay as they were."""
     clear_partition(spark, fact_path(warehouse, spec), spec.year_key, int(year), fact_schema(spec))
@@ -591,6 +634,29 @@ def materialize_enriched_job(spark: SparkSession, source_dir: str, warehouse: st
     return read_materialized(spark, wh)
 
 
+def refresh_changed_years(
+    spark: SparkSession, source_dir: str, cutoff="2026-01-01 00:00:00", warehouse: str | None = None
+) -> DataFrame:
+    """Store the fact as of a cutoff, then rebuild the years with rows landed later; one row per rebuilt year."""
+    wh = _warehouse(spark, warehouse)
+    land = Landing(spark, source_dir)
+    replace_partitions(fact_as_of(land.flows(), cutoff, land.spec), fact_path(wh), "co_ano")
+    return refresh_changed(spark, land, wh, cutoff)
+
+
+def append_exports(spark: SparkSession, source_dir: str, year: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """Append a year's exports (default: the latest) before its imports are published; read the fact back."""
+    wh = _warehouse(spark, warehouse)
+    land = Landing(spark, source_dir)
+    if year is None:
+        year = land.fact_by("co_ano").agg(F.max("co_ano")).first()[0]
+    replace_partitions(land.fact().where(F.col("co_ano") != year), fact_path(wh), "co_ano")
+    exports = {EXPORT: land.flows()[EXPORT]}
+    counted = counted_flow_rows(exports, land.spec, [] if year is None else [year])
+    append_fact(spark, aggregate_flows(counted, land.spec).drop("vl_fob_impo"), wh)
+    return read_fact(spark, wh)
+
+
 def merge_late_rows_job(spark: SparkSession, source_dir: str, cutoff=None, warehouse: str | None = None) -> DataFrame:
     """Store the fact as of a cutoff, merge the rows landed later; read it back.
 
@@ -681,3 +747,24 @@ SELECT CO_ANO AS co_ano, CO_URF AS co_urf, CO_VIA AS co_via, CO_PAIS AS cod_pais
 FROM r WHERE CO_ANO = (SELECT max(CO_ANO) FROM r) AND CO_URF IS NOT NULL AND CO_VIA IS NOT NULL
   AND CO_PAIS IS NOT NULL
 GROUP BY CO_ANO, CO_URF, CO_VIA, CO_PAIS"""
+
+
+_LATEST_SQL = f"(SELECT max(co_ano) FROM ({_FACT_SQL}) latest)"
+
+# The latest year holds its exports alone, with imports of 0.
+APPEND_EXPORTS_SQL = f"""
+SELECT * FROM ({_FACT_SQL}) f WHERE co_ano <> {_LATEST_SQL}
+UNION ALL SELECT * REPLACE (CAST(0 AS DECIMAL(18,2)) AS vl_fob_impo) FROM ({fact_sql("flow = 'EXP'")}) e WHERE co_ano = {_LATEST_SQL}"""
+
+# Rebuilt years: rows landed after the cutoff, and the fact's totals without and with them.
+REFRESH_CHANGED_YEARS_SQL = f"""
+WITH new AS (SELECT CO_ANO AS co_ano, COUNT(*) AS new_rows FROM (
+    SELECT CO_ANO, DT_CARGA FROM exp_ncm UNION ALL SELECT CO_ANO, DT_CARGA FROM imp_ncm)
+  WHERE DT_CARGA > TIMESTAMP '2026-01-01' GROUP BY CO_ANO),
+b AS (SELECT co_ano, COUNT(*) AS n, SUM(vl_fob_expo) AS e, SUM(vl_fob_impo) AS i
+  FROM ({fact_sql("DT_CARGA <= TIMESTAMP '2026-01-01'")}) GROUP BY co_ano),
+a AS (SELECT co_ano, COUNT(*) AS n, SUM(vl_fob_expo) AS e, SUM(vl_fob_impo) AS i FROM ({_FACT_SQL}) GROUP BY co_ano)
+SELECT co_ano, new_rows, COALESCE(b.n, 0) AS rows_before, COALESCE(a.n, 0) AS rows_after,
+  CAST(COALESCE(b.e, 0) AS DECIMAL(18,2)) AS expo_before, CAST(COALESCE(a.e, 0) AS DECIMAL(18,2)) AS expo_after,
+  CAST(COALESCE(b.i, 0) AS DECIMAL(18,2)) AS impo_before, CAST(COALESCE(a.i, 0) AS DECIMAL(18,2)) AS impo_after
+FROM new LEFT JOIN b USING (co_ano) LEFT JOIN a USING (co_ano)"""

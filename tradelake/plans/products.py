@@ -84,3 +84,28 @@ def state_product_complexity(spark: SparkSession, source_dir: str, year: int | N
         year = int(chaptered.agg(F.max("co_ano")).first()[0])
     advantage = products.state_chapter_advantage(chaptered.where(F.col("co_ano") == int(year)))
     return products.state_product_complexity(advantage, year).drop("co_ano")
+
+
+def state_export_opportunities(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Headings each state could turn to next, for a year (default: the latest): near what it already does well."""
+    land = Landing(spark, source_dir)
+    if year is None:
+        year = land.fact_by("co_ano").agg(F.max("co_ano")).first()[0]
+    rows = _chaptered(land, "sg_uf_ncm", levels=True).where(F.col("co_ano") == year)
+    return products.export_opportunities(rows.select("sg_uf_ncm", "co_sh4", F.col("vl_fob_expo").alias("expo")))
+
+
+STATE_EXPORT_OPPORTUNITIES_SQL = f"""
+WITH x AS (SELECT sg_uf_ncm, co_sh4, SUM(vl_fob_expo) AS x FROM ({_LEVELS_SQL}) f
+  WHERE co_sh4 IS NOT NULL AND co_ano = (SELECT max(co_ano) FROM ({FACT_SQL}) g) GROUP BY ALL),
+s AS (SELECT sg_uf_ncm, SUM(x) AS x_s FROM x GROUP BY ALL HAVING SUM(x) > 0),
+h AS (SELECT co_sh4, SUM(x) AS x_h FROM x GROUP BY ALL HAVING SUM(x) > 0),
+r AS (SELECT s.sg_uf_ncm, h.co_sh4, (COALESCE(x, 0)::DOUBLE / x_s::DOUBLE) / (x_h::DOUBLE / (SELECT SUM(x) FROM x)::DOUBLE) AS rca
+  FROM s CROSS JOIN h LEFT JOIN x ON x.sg_uf_ncm = s.sg_uf_ncm AND x.co_sh4 = h.co_sh4),
+sp AS (SELECT *, COUNT(*) OVER (PARTITION BY co_sh4) AS n FROM r WHERE rca >= 1),
+phi AS (SELECT a.co_sh4 AS a, b.co_sh4 AS b, COUNT(*) / max(greatest(a.n, b.n)) AS phi
+  FROM sp a JOIN sp b ON a.sg_uf_ncm = b.sg_uf_ncm AND a.co_sh4 <> b.co_sh4 GROUP BY ALL),
+every AS (SELECT a, SUM(phi) AS every FROM phi GROUP BY a),
+near AS (SELECT a, sg_uf_ncm, SUM(phi) AS near FROM phi JOIN sp ON sp.co_sh4 = b GROUP BY ALL)
+SELECT r.sg_uf_ncm, co_sh4, rca, CASE WHEN every > 0 THEN COALESCE(near, 0) / every END AS density
+FROM r LEFT JOIN every ON every.a = co_sh4 LEFT JOIN near ON near.a = co_sh4 AND near.sg_uf_ncm = r.sg_uf_ncm WHERE rca < 1"""

@@ -211,3 +211,24 @@ SELECT n.co_ano, n.co_ncm, n.sg_uf_ncm, n.cod_pais, CASE WHEN o.co_ano IS NULL T
   o.vl_fob_expo AS old_expo, o.vl_fob_impo AS old_impo, n.vl_fob_expo AS new_expo, n.vl_fob_impo AS new_impo
 FROM n LEFT JOIN o USING (co_ano, co_ncm, sg_uf_ncm, cod_pais)
 WHERE o.co_ano IS NULL OR o.vl_fob_expo <> n.vl_fob_expo OR o.vl_fob_impo <> n.vl_fob_impo"""
+
+
+def terms_of_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly price indices of exports and imports and their ratio, apart from changes in volume."""
+    return rows.terms_of_trade(_counted(Landing(spark, source_dir), "KG_LIQUIDO"))
+
+
+# The running product restarts nowhere: a year without a change ends its flow's index.
+TERMS_OF_TRADE_SQL = f"""
+WITH p AS (SELECT flow, CO_ANO AS y, CO_NCM, SUM(v)::DOUBLE AS v, SUM(KG_LIQUIDO)::DOUBLE AS q FROM ({COUNTED_ROWS_SQL})
+  WHERE v > 0 AND KG_LIQUIDO > 0 GROUP BY ALL),
+c AS (SELECT flow, y, sqrt(SUM(a.v / a.q * b.q) / SUM(b.v) * SUM(a.v) / SUM(b.v / b.q * a.q)) AS change
+  FROM p a JOIN (SELECT flow, y + 1 AS y, CO_NCM, v, q FROM p) b USING (flow, y, CO_NCM) GROUP BY ALL),
+base AS (SELECT min(y) AS base FROM (SELECT y FROM p GROUP BY y HAVING COUNT(DISTINCT flow) = 2)),
+spine AS (SELECT DISTINCT y, f.flow, base FROM p, base, (VALUES ('EXP'), ('IMP')) f(flow) WHERE y >= base),
+i AS (SELECT s.y, s.flow, CASE WHEN COUNT(*) FILTER (WHERE t.y > base AND change IS NULL) = 0
+    THEN 100 * COALESCE(product(change) FILTER (WHERE t.y > base), 1) END AS price
+  FROM spine s JOIN (SELECT spine.y, spine.flow, change FROM spine LEFT JOIN c ON c.flow = spine.flow AND c.y = spine.y) t
+    ON t.flow = s.flow AND t.y <= s.y GROUP BY s.y, s.flow)
+SELECT y AS co_ano, max(price) FILTER (WHERE flow = 'EXP') AS export_price, max(price) FILTER (WHERE flow = 'IMP') AS import_price,
+  100 * max(price) FILTER (WHERE flow = 'EXP') / max(price) FILTER (WHERE flow = 'IMP') AS terms_of_trade FROM i GROUP BY y"""
