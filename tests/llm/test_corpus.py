@@ -106,6 +106,26 @@ def test_found_identifiers_lead_to_further_contexts(spark):
     assert got[len(texts) - 1] == "phone:17:20"
 
 
+def test_a_chain_of_contexts_is_followed_to_its_end(spark):
+    # Made-up texts: each context shares its numbers with the next one only.
+    names = ["client number", "passport code", "member key", "badge tag", "ticket mark", "locker sign"]
+    texts = [f"my {names[0]} +1 (555) 010-{1000 + i} end" for i in range(5 * 3**5)]
+    texts += [f"my {context} {chr(65 + k)}{i}X end" for k in range(5) for i in range(5 * 3 ** (4 - k)) for context in names[k : k + 2]]
+    texts += [f"my {names[5]} Q77 end", "my " + "very" * 40 + "long name Q78 end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: r[1] for r in pii.find_personal_data(rows, trust=0.15).select("doc_id", pii.written(F.col("added"))).collect()}
+    assert got[len(texts) - 2] == "phone:15:18" and not got[len(texts) - 1]
+
+
+def test_positions_in_texts_with_very_many_numbers(spark):
+    # Made-up numbers and addresses.
+    text = ",".join(f"{i}" for i in range(30_000)) + " a@b.de " + "x 1.2.3.4 " * 1500
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = pii.find_personal_data(rows).select(pii.written(F.col("base"))).first()[0].split(",")
+    spans = [f"{'email' if '@' in m[0] else 'ip'}:{m.start()}:{m.end()}" for m in re.finditer(r"a@b\.de|1\.2\.3\.4", text)]
+    assert [g for g in got if not g.startswith(("phone", "card"))] == spans
+
+
 def test_contexts_in_dense_records_and_addresses_without_digits(spark):
     # All numbers and addresses are made up for the test.
     texts = [f"tel +1 (555) 010-{1000 + i}, fax +1 (555) 020-{1000 + i}" for i in range(12)] + ["tel +1 (555) 010-9999, fax C01X00T47"]

@@ -44,24 +44,41 @@ def _valid(kind: str, value: Column) -> Column:
     return digits.between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def _located(matches: Column, text: Column, pattern: str) -> Column:
-    """Start, end (exclusive, in code points), value and preceding gap of every match."""
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
-
-    def add(done: Column, step: Column) -> Column:
-        first = done["at"] + F.length(step["gap"])
-        last = first + F.length(step["value"])
-        span = F.struct(first.alias("start"), last.alias("end"), step["value"].alias("value"), step["gap"].alias("before"))
-        return F.struct(last.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
-
-    steps = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("value"), g.alias("gap")))
-    return F.when(F.size(matches) > 0, F.aggregate(steps, start, add, lambda done: done["out"])).otherwise(F.array().cast(SPAN))
+def _running_sums(numbers: Column, block: int = 512) -> Column:
+    """Each number added to all before it. Blocks keep the work in proportion to long arrays."""
+
+    def summed(values: Column) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("out"))
+
+        def add(done: Column, value: Column) -> Column:
+            total = done["sum"] + value
+            return F.struct(total.alias("sum"), F.concat(done["out"], F.array(total)).alias("out"))
+
+        return F.aggregate(values, start, add, lambda done: done["out"])
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(block))
+    blocks = F.transform(firsts, lambda first: summed(F.slice(numbers, first, block)))
+    ends = summed(F.transform(blocks, lambda b: F.coalesce(F.try_element_at(b, F.lit(-1)), F.lit(0))))
+    earlier = F.zip_with(blocks, F.concat(F.array(F.lit(0)), ends), lambda b, before: F.struct(b.alias("b"), before.alias("before")))
+    return F.flatten(F.transform(F.filter(earlier, lambda x: x["b"].isNotNull()), lambda x: F.transform(x["b"], lambda n: n + x["before"])))
+
+
+def _located(rows: DataFrame, text: str, name: str, pattern: str) -> DataFrame:
+    """Adds ``name``: start, end (exclusive, in code points), value and preceding gap of every match in ``_matches``."""
+    gaps = F.slice(F.split(F.col(text), pattern, -1), 1, F.size("_matches"))
+    steps = F.zip_with("_matches", gaps, lambda m, g: F.struct(m.alias("value"), g.alias("before")))
+    rows = rows.withColumn("_steps", steps)
+    ends = _running_sums(F.transform("_steps", lambda s: F.length(s["before"]) + F.length(s["value"])))
+    span = F.zip_with(
+        F.col("_ends"), F.col("_steps"),
+        lambda end, s: F.struct((end - F.length(s["value"])).alias("start"), end.alias("end"), s["value"].alias("value"), s["before"].alias("before")),
+    )
+    return rows.withColumn("_ends", ends).withColumn(name, span).drop("_ends", "_steps")
 
 
 def _with_matches(rows: DataFrame, text: str, name: str, pattern: str) -> DataFrame:
     found = rows.withColumn("_matches", F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0)))
-    return found.withColumn(name, _located(F.col("_matches"), F.col(text), pattern)).drop("_matches")
+    return _located(found, text, name, pattern).drop("_matches")
 
 
 def _spans(rows: DataFrame, text: str) -> DataFrame:
@@ -79,8 +96,8 @@ def _spans(rows: DataFrame, text: str) -> DataFrame:
 
     def context(m: Column, i: Column) -> Column:
         earlier = F.concat(F.when(i > 1, EARLIER).otherwise(""), F.get("_mentions", i - 1)["before"], F.lit(EARLIER))
-        words = F.lower(F.right(F.concat(F.when(i > 0, earlier).otherwise(""), m["before"]), F.lit(80)))
-        return F.regexp_extract(words, r"((?:\S+\s+)?\S+)\s+$", 1)
+        words = F.concat(F.when(i > 0, earlier).otherwise(""), m["before"])
+        return F.lower(F.regexp_extract(words, r"(?<!\S)((?:\S++\s++)?\S++)\s++$", 1))
 
     def mention(m: Column, i: Column) -> Column:
         lead = F.length(F.regexp_extract(m["value"], r"^[^\p{L}\p{N}+]*", 0))
@@ -96,14 +113,15 @@ def _spans(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("mentions", F.transform("_mentions", mention))
 
 
-def trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trust: float) -> DataFrame:
+def trusted_patterns(mentions: DataFrame, min_seeds: int, trust: float) -> DataFrame:
     """``pattern`` and ``kind`` of the contexts that introduce one kind of identifier.
 
     A pattern's score for a kind is the mean over its distinct instances of
     their scores. Seeds score 1 for their own kind for ever; other instances
     take the score of their best trusted pattern. Trusted are patterns with a
     score of ``trust`` or more and ``min_seeds`` distinct instances that score
-    as much: at first only seeds, later also those found by other patterns.
+    as much: at first only seeds, later also those found by other patterns. A
+    trusted pattern stays so; the search ends when a round finds no further one.
     """
     kind = F.when(F.size("kinds") == 1, F.get("kinds", F.lit(0)))
     edges = stored(
@@ -112,8 +130,16 @@ def trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trust: fl
         .agg(F.max(kind).alias("seed"), F.max(F.size("kinds")).alias("n_kinds")),
         "mention-graph",
     )
-    scored = edges.select("pattern", "instance", "seed", F.col("seed").alias("kind"), F.col("seed").isNotNull().cast("double").alias("score"))
-    for _ in range(rounds):
+    trusted = None
+    while True:
+        if trusted is None:
+            reached = edges.select("instance", F.lit(None).cast("struct<by_score:double,by_kind:int>").alias("by")).limit(0)
+        else:
+            reached = edges.join(trusted, "pattern").groupBy("instance").agg(F.max(F.struct("by_score", "by_kind")).alias("by"))
+        scored = edges.join(reached, "instance", "left").select(
+            "pattern", F.coalesce("seed", "by.by_kind").alias("kind"),
+            F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("by.by_score", F.lit(0.0))).alias("score"),
+        )
         sums = scored.groupBy("pattern").agg(
             F.count(F.lit(1)).alias("n"),
             *(F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(f"s{k}") for k in range(len(KINDS))),
@@ -123,21 +149,17 @@ def trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trust: fl
             F.struct((F.col(f"s{k}") / F.col("n")).alias("score"), F.col(f"n{k}").alias("sure"), F.lit(k).alias("kind"))
             for k in range(len(KINDS))
         ))
-        trusted = stored(
-            sums.select("pattern", best.alias("best")).where((F.col("best.score") >= trust) & (F.col("best.sure") >= min_seeds))
-            .select("pattern", F.col("best.kind").alias("by_kind"), F.col("best.score").alias("by_score")),
-            "trusted-patterns",
-        )
-        reached = edges.join(trusted, "pattern").groupBy("instance").agg(F.max(F.struct("by_score", "by_kind")).alias("by"))
-        scored = edges.join(reached, "instance", "left").select(
-            "pattern", "instance", "seed", F.coalesce("seed", "by.by_kind").alias("kind"),
-            F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("by.by_score", F.lit(0.0))).alias("score"),
+        further = sums.select("pattern", best.alias("best")).where((F.col("best.score") >= trust) & (F.col("best.sure") >= min_seeds)).select(
+            "pattern", F.col("best.kind").alias("by_kind"), F.col("best.score").alias("by_score")
         )
-    return trusted.select("pattern", F.col("by_kind").alias("kind"))
+        further = stored(further if trusted is None else further.join(trusted, "pattern", "left_anti"), "trusted-patterns")
+        if trusted is not None and further.isEmpty():
+            return trusted.select("pattern", F.col("by_kind").alias("kind"))
+        trusted = further if trusted is None else trusted.union(further)
 
 
 def find_personal_data(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rounds: int = 3, min_seeds: int = 5, trust: float = 0.8
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_seeds: int = 5, trust: float = 0.8
 ) -> DataFrame:
     """``doc_id``, ``base`` and ``added`` of every row: arrays of (start, kind, end) in order.
 
@@ -152,7 +174,7 @@ def find_personal_data(
         _spans(rows, "_text").select("_id", F.xxhash64("_text").alias("_hash"), "base", "mentions"), "personal-data"
     )
     mentions = found.select("_id", "_hash", F.inline("mentions"))
-    patterns = trusted_patterns(mentions, rounds, min_seeds, trust)
+    patterns = trusted_patterns(mentions, min_seeds, trust)
     added = (
         mentions.where((F.size("kinds") == 0) & (F.col("start") < F.col("end")))
         .join(patterns, "pattern")
