@@ -196,3 +196,12 @@ def test_classifiers_on_held_out_rows(spark):
         assert hits > 0.93, label
     assert quality.score_quality(docs.limit(0), labels.limit(0)).count() == 0
     assert toxicity.score_toxicity(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_words_vote_only_when_they_are_whole(spark):
+    # Made-up sentences: names and words that begin like a listed one are no abuse.
+    texts = ["Frau Müller laughing at the putative result", "you are such an idiot"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("_words", toxicity.distinct_words(F.col("text")))
+    found, bits = toxicity.votes(F.col("_words"), F.col("text"), [], [])
+    got = [r[0] for r in rows.withColumn("_found", found).select(bits).collect()]
+    assert got[0] == 0 and got[1] > 0

@@ -1,8 +1,8 @@
 """Toxicity classifier trained by weak supervision.
 
 Many weak voters look at every text: lists of abusive words, patterns around
-them, and word beginnings that stand out in a few labelled texts, which cover
-languages and slang the lists don't know. A generative model of the votes
+them, and words that stand out in a few labelled texts, which cover languages and
+slang the lists don't know. A generative model of the votes
 estimates how often each voter is right, how far voters repeat each other, and
 from that the probability that a text is toxic. A linear classifier over the
 texts' words then learns these probabilities.
@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,6 @@ PATTERNS = {
     "repeated": r"\b(?:{term})\b[\s\S]*\b(?:{term})\b",
 }
 AMBIGUOUS = {"threat"}  # these words need another voter beside them
-STEMS = (4, 8)  # words are compared by their first letters
 LEARNED = [f"learned {i}" for i in range(4)]
 VOTERS = [*LEXICONS, *PATTERNS, *LEARNED]
 
@@ -50,52 +49,48 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}]+")
 
 
-def stems(words: Column) -> Column:
-    """The distinct beginnings of the words, 4 and 8 letters long; shorter words stay whole."""
-    short, long = STEMS
-    distinct = F.array_distinct(words)
-    cut = F.transform(distinct, lambda w: F.substring(w, 1, short)), F.transform(distinct, lambda w: F.substring(w, 1, long))
-    return F.array_distinct(F.concat(*cut))
+def distinct_words(text: Column) -> Column:
+    """Each word of a text once."""
+    return F.array_distinct(words_of(text))
 
 
 def _listed() -> set[str]:
-    return {t[: max(STEMS)] for ts in LEXICONS.values() for t in ts.split()}
+    return {t for ts in LEXICONS.values() for t in ts.split()}
 
 
-def learned_stems(labelled: DataFrame, max_stems: int = 400) -> tuple[list[str], list[str]]:
-    """Beginnings of words that stand in toxic texts far more often than chance allows, and listed ones that don't.
+def learned_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
+    """Words that stand in toxic texts far more often than chance allows, and listed ones that don't.
 
     ``labelled`` has ``_words`` and a 0/1 ``_label``. A word counts once for each
     word that follows it, so copies of one text add nothing. What is kept would
-    not be expected once among all beginnings if labels were random, and over
-    nine tenths of the texts that hold it are toxic. A word of the lists that
-    clean texts hold more often than toxic ones is refuted.
+    not be expected once among all words if labels were random, and over nine
+    tenths of the texts that hold it are toxic. A word of the lists that clean
+    texts hold more often than toxic ones is refuted.
     """
     follows = F.transform("_words", lambda w, i: F.struct(w.alias("word"), F.get("_words", i + 1).alias("next")))
-    seen = labelled.select("_label", F.inline(follows)).distinct()
-    counts = seen.select("_label", F.explode(F.array_distinct(F.array(*(F.substring("word", 1, n) for n in STEMS)))).alias("stem"))
-    counts = counts.where("stem <> ''").groupBy("stem").agg(F.sum("_label").alias("toxic"), F.count(F.lit(1)).alias("all"))
-    texts = labelled.select("_label", F.explode(stems(F.col("_words"))).alias("stem"))
-    precision = texts.groupBy("stem").agg((F.sum("_label") / (F.count(F.lit(1)) + 0.5)).alias("precision"))
-    counts = stored(counts.join(precision, "stem"), "stem-counts")
+    seen = labelled.select("_label", F.inline(follows)).distinct().where("word <> ''")
+    counts = seen.groupBy("word").agg(F.sum("_label").alias("toxic"), F.count(F.lit(1)).alias("all"))
+    texts = labelled.select("_label", F.explode(F.array_distinct("_words")).alias("word"))
+    precision = texts.groupBy("word").agg((F.sum("_label") / (F.count(F.lit(1)) + 0.5)).alias("precision"))
+    counts = stored(counts.join(precision, "word"), "word-counts")
     total = counts.agg(F.sum("toxic"), F.sum("all"), F.count(F.lit(1))).first()
     if not total[0] or total[0] == total[1]:
         return [], []
     base, rate = F.lit(total[0] / total[1]), F.col("toxic") / F.col("all")
     clean = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - base))).otherwise(0.0)
     surprise = F.col("all") * (F.when(rate > 0, rate * F.log(rate / base)).otherwise(0.0) + clean)
-    marked = counts.where((F.col("precision") > 0.9) & (rate > base) & (surprise > math.log(total[2]) + 3)).orderBy(F.desc("toxic"), "stem")
-    refuted = counts.where(F.col("stem").isin(sorted(_listed())) & (F.col("precision") < 0.4))
-    return [r["stem"] for r in marked.limit(max_stems).collect()], [r["stem"] for r in refuted.collect()]
+    marked = counts.where((F.col("precision") > 0.9) & (rate > base) & (surprise > math.log(total[2]) + 3)).orderBy(F.desc("toxic"), "word")
+    refuted = counts.where(F.col("word").isin(sorted(_listed())) & (F.col("precision") < 0.4))
+    return [r["word"] for r in marked.collect()], [r["word"] for r in refuted.collect()]  # as few as the bounded sample has
 
 
-def votes(stem_list: Column, text: Column, learned: list[str], refuted: list[str]) -> tuple[Column, Column]:
-    """What the voters look for in ``stem_list``, to be kept as ``_found``, and a bit for each voter that finds something."""
+def votes(word_list: Column, text: Column, learned: list[str], refuted: list[str]) -> tuple[Column, Column]:
+    """What the voters look for in ``word_list``, to be kept as ``_found``, and a bit for each voter that finds something."""
     terms = {v: t.split() for v, t in LEXICONS.items()}
-    found_in = {v: {t[: max(STEMS)] for t in ts} - set(refuted) for v, ts in terms.items()}
+    found_in = {v: set(ts) - set(refuted) for v, ts in terms.items()}
     found_in |= {v: set(learned[i :: len(LEARNED)]) for i, v in enumerate(LEARNED)}
-    found = F.array_intersect(stem_list, F.array(*map(F.lit, sorted(set().union(*found_in.values())))))
-    strong = "|".join(t for v, ts in terms.items() if v not in AMBIGUOUS for t in ts if t[: max(STEMS)] not in refuted)
+    found = F.array_intersect(word_list, F.array(*map(F.lit, sorted(set().union(*found_in.values())))))
+    strong = "|".join(t for v, ts in terms.items() if v not in AMBIGUOUS for t in ts if t not in refuted)
     bits = F.lit(0)
     for i, name in enumerate(VOTERS):
         if name in PATTERNS:
@@ -144,25 +139,25 @@ class LabelModel:
 
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-    threshold: float = 0.5, max_training_rows: int = 10_000, max_words: int = 20_000, penalty: float = 1e-4,
+    threshold: float = 0.5, max_training_rows: int = 10_000, word_slots: int = 1 << 18, penalty: float = 1e-4,
 ) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher is more toxic) and ``predicted``, 1 from ``threshold`` on.
 
     At most ``max_training_rows`` rows of ``labels`` (``doc_id`` and a 0/1
-    ``label``) suggest word beginnings to the voters; there may be none. The
-    label model sees the votes on every text. The classifier learns from at most
-    ``max_training_rows`` texts, chosen by a hash of their ids, and their
-    ``max_words`` most frequent word beginnings. NULL texts are scored as empty
+    ``label``) suggest words to the voters; there may be none. The label model
+    sees the votes on every text. The classifier learns from at most
+    ``max_training_rows`` texts, chosen by a hash of their ids; all their words
+    count, hashed into ``word_slots`` features. NULL texts are scored as empty
     ones. An empty table gives an empty result; columns named ``score`` and
     ``predicted`` are replaced.
     """
     texts = docs.select(F.col(doc_id).alias("_id"), whole_text(text).alias("_text"))
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label"))
     known = known.orderBy(F.xxhash64("_id"), "_id").limit(max_training_rows)
-    learned, refuted = learned_stems(texts.join(F.broadcast(known), "_id").select("_label", words_of(F.col("_text")).alias("_words")))
+    learned, refuted = learned_words(texts.join(F.broadcast(known), "_id").select("_label", words_of(F.col("_text")).alias("_words")))
 
-    found, bits = votes(F.col("_stems"), F.col("_text"), learned, refuted)
-    voted = texts.withColumn("_stems", stems(words_of(F.col("_text")))).withColumn("_found", found)
+    found, bits = votes(F.col("_words"), F.col("_text"), learned, refuted)
+    voted = texts.withColumn("_words", distinct_words(F.col("_text"))).withColumn("_found", found)
     voted = stored(voted.select("_id", bits.alias("_votes")), "votes")
     patterns = {r["_votes"]: r["count"] for r in voted.groupBy("_votes").count().collect()}  # at most 2 ** len(VOTERS)
     result = docs.drop("score", "predicted")
@@ -172,9 +167,9 @@ def score_toxicity(
     posterior = voted.sparkSession.createDataFrame(list(model.posterior.items()), "_votes int, _toxic double")
     chosen = voted.distinct().orderBy(F.xxhash64("_id"), "_id", "_votes").limit(max_training_rows).join(F.broadcast(posterior), "_votes")
     sample = stored(
-        texts.join(F.broadcast(chosen), "_id").select(stems(words_of(F.col("_text"))).alias("_stems"), "_toxic"), "toxicity-sample"
+        texts.join(F.broadcast(chosen), "_id").select(distinct_words(F.col("_text")).alias("_words"), "_toxic"), "toxicity-sample"
     )
-    words = CountVectorizer(inputCol="_stems", outputCol="_counts", vocabSize=max_words, minDF=2, binary=True).fit(sample)
+    words = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=word_slots, binary=True)
     # Each text stands once for either class, weighted by its posterior.
     both = words.transform(sample).select(
         "_counts", F.inline(F.array(F.struct(F.lit(1.0).alias("_label"), F.col("_toxic").alias("_weight")),
@@ -184,9 +179,9 @@ def score_toxicity(
         featuresCol="_counts", labelCol="_label", weightCol="_weight", regParam=penalty, elasticNetParam=1.0,
         standardization=False, maxIter=30, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_class",
     ).fit(both)
-    scored = linear.transform(words.transform(result.withColumn("_stems", stems(words_of(whole_text(text))))))
+    scored = linear.transform(words.transform(result.withColumn("_words", distinct_words(whole_text(text)))))
     return (
         scored.withColumn("score", vector_to_array("_probability")[1])
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-        .drop("_stems", "_counts", "_probability", "_raw", "_class")
+        .drop("_words", "_counts", "_probability", "_raw", "_class")
     )
