@@ -12,12 +12,61 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.plans import jobs
 from tradelake.plans.inputs import Landing
-from tradelake.plans.star import _clean
+from tradelake.plans.star import ENRICHED_SQL, _clean
 from tradelake.session import run_folder
 from tradelake.sources import csv_files
 
 
+class PublishedFiles(Landing):
+    """A folder of published files, read as the landing tables are; chapter labels come from ``labels_dir``."""
+
+    def __init__(self, spark: SparkSession, folder: str, labels_dir: str):
+        super().__init__(spark, labels_dir)
+        self.folder = folder
+        self._flows: dict[str, DataFrame] | None = None  # every file's header is read once
+
+    def table(self, name: str) -> DataFrame:
+        dim = next((d for d in self.spec.dimensions if d.source == name), None)
+        if dim is None:
+            return super().table(name)
+        types = {source: dim.types.get(stored, "string") for source, stored in dim.columns}
+        path = f"{self.folder}/{csv_files.DIMENSION_FILES[name]}"
+        return csv_files.read_delimited(self.spark, path, types, csv_files.LATIN1, multiline=True, null_tokens=("",))
+
+    def flows(self) -> dict[str, DataFrame]:
+        if self._flows is None:
+            self._flows = self._read_flows()
+        return self._flows
+
+    def _read_flows(self) -> dict[str, DataFrame]:
+        files = csv_files.published_files(self.spark, self.folder)
+        years = sorted({year for _, year in files})
+        missing = [f"{flow}_{year}.csv" for flow in self.spec.flows for year in years if (flow, year) not in files]
+        if missing or not years:
+            raise FileNotFoundError(f"{self.folder} lacks {', '.join(missing) or 'flow files'}")
+        rows = csv_files.read_flow_files(self.spark, self.folder, years, self.spec.flows)
+        rows = rows.withColumn("VL_FOB", F.col("VL_FOB").cast("string"))
+        return {flow: rows.where(F.col("flow") == flow).drop("flow") for flow in self.spec.flows}
+
+
+def load_published(spark: SparkSession, files: PublishedFiles, warehouse: str) -> None:
+    """Replace the stored star from published files.
+
+    Every lookup value is read first, then the fact is replaced in one job that
+    fails as a whole, then the lookups: a missing file or column, or a value that
+    is no number, leaves the stored fact as it was.
+    """
+    for dim in files.spec.dimensions:
+        lookup = files.table(dim.source)
+        lookup.agg(*(F.count(c) for c in lookup.columns)).collect()
+    jobs.check_dimension_keys(files)
+    jobs.backfill(spark, files, warehouse)
+    jobs.refresh_dimensions(spark, files, warehouse)
+    jobs.seed_chapter_labels(spark, files.table("sh2_labels"), warehouse)
+
+
 def _staging(folder: str) -> str:
     # A new staging folder per run, so only folders this run made are removed.
     return f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
@@ -94,3 +143,20 @@ READ_HIERARCHY_CSV_SQL = (
     "NO_SH4_POR AS no_sh4_por, NO_SH4_ING AS no_sh4_ing, CO_SH2 AS co_sh2, NO_SH2_POR AS no_sh2_por, "
     "NO_SH2_ING AS no_sh2_ing FROM ncm_sh"
 )
+
+
+def load_published_files(
+    spark: SparkSession, source_dir: str, folder: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Load the star from published yearly and lookup files (writing them first when no folder is given); its report rows."""
+    land = Landing(spark, source_dir)
+    if folder is None:
+        folder = run_folder(spark, "published")
+        land_flows(spark, land, folder)
+        land_dimensions(spark, land, folder)
+    warehouse = warehouse or run_folder(spark, "warehouse")
+    load_published(spark, PublishedFiles(spark, folder, source_dir), warehouse)
+    return jobs.stored_enriched(spark, warehouse)
+
+
+LOAD_PUBLISHED_FILES_SQL = ENRICHED_SQL

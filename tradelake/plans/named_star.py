@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradelake.model import CHAPTER_LABELS, GEO_PREFIX, TRADE_BY_PRODUCT
 from tradelake.operators import dimensions as dims
 from tradelake.plans.inputs import Landing
-from tradelake.plans.jobs import create_star_schema, enforce_not_null
+from tradelake.plans.jobs import NullKeyError, create_star_schema, enforce_not_null
 from tradelake.plans.partners import TOP_PARTNER_BY_YEAR_SQL
 from tradelake.plans.star import COUNTRY_CONCENTRATION_SQL, ENRICHED_SQL, FACT_SQL
 from tradelake.session import run_folder
@@ -74,9 +74,11 @@ def publish_views(spark: SparkSession, database: str) -> None:
 
 
 def load_lookup(df: DataFrame, table: str, key: str) -> None:
-    """Replace a named lookup; a NULL key fails and leaves it as it was."""
+    """Replace a named lookup. Keys are read first, as an overwrite drops the old rows before it writes."""
+    if not df.where(F.col(key).isNull()).isEmpty():
+        raise NullKeyError(f"{key} has NULL values; {table} left unchanged")
     names = df.sparkSession.table(table).columns
-    enforce_not_null(df, [key]).select(*names).write.insertInto(table, overwrite=True)
+    df.select(*names).write.insertInto(table, overwrite=True)
 
 
 def load_years(landing: Landing, database: str, years: Iterable[int]) -> None:

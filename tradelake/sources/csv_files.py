@@ -14,6 +14,7 @@ missing file, a missing column or a value that is no number fails the read.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,13 +139,37 @@ def land_flow_files(
     return landed_file_counts(spark, groups, encoding="UTF-8")
 
 
+def files_with_line_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Names of the files with a line break inside quotes: there a line holds an odd number of quotes.
+
+    Such files must be read whole; all others are split among tasks.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
+    return {r[0] for r in spark.read.text(paths).where(quotes % 2 == 1).select(name).distinct().collect()}
+
+
+def published_files(spark: SparkSession, folder: str) -> dict[tuple[str, int], str]:
+    """The yearly flow files of a folder by flow and year."""
+    fs, path, _ = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    found = (re.fullmatch(r"([A-Z]+)_(\d+)\.csv", n) for n in names)
+    return {(m[1], int(m[2])): f"{folder.rstrip('/')}/{m[0]}" for m in found if m}
+
+
 def landed_file_counts(
-    spark: SparkSession, groups: list[list[str]], encoding: str, multiline: bool = False
+    spark: SparkSession, groups: list[list[str]], encoding: str, multiline: bool | None = None
 ) -> DataFrame:
     """Data records per published file, counted by reading the files back.
 
-    Each group holds files that share one header, read together.
+    Each group holds files that share one header, read together. Unless
+    ``multiline`` is given, only files that need it are read whole.
     """
+    if multiline is None:
+        broken = files_with_line_breaks(spark, [f for files in groups for f in files])
+        split = [[[f for f in files if (f.rsplit("/", 1)[1] in broken) == whole] for files in groups] for whole in (False, True)]
+        counts = [landed_file_counts(spark, list(filter(None, g)), encoding, bool(i)) for i, g in enumerate(split) if any(g)]
+        return counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
     parts = []
     for files in groups:
         df = (
@@ -230,11 +255,11 @@ def read_flow_files(spark: SparkSession, folder: str, years: Iterable[int], flow
     columns are bound by its own header, so years may order them differently.
     """
     parts = []
-    years = [int(y) for y in years]
-    for flow in flows:
-        for year in years:
-            df = read_delimited(spark, f"{folder.rstrip('/')}/{flow}_{year}.csv", FLOW_FILE_COLUMNS)
-            parts.append(df.select(F.lit(flow).alias("flow"), *FLOW_FILE_COLUMNS))
+    files = {(flow, int(year)): f"{folder.rstrip('/')}/{flow}_{int(year)}.csv" for flow in flows for year in years}
+    broken = files_with_line_breaks(spark, list(files.values()))
+    for (flow, _), path in files.items():
+        df = read_delimited(spark, path, FLOW_FILE_COLUMNS, multiline=path.rsplit("/", 1)[1] in broken)
+        parts.append(df.select(F.lit(flow).alias("flow"), *FLOW_FILE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
