@@ -205,3 +205,83 @@ def test_words_vote_only_when_they_are_whole(spark):
     found, bits = toxicity.votes(F.col("_words"), F.col("text"), [], [])
     got = [r[0] for r in rows.withColumn("_found", found).select(bits).collect()]
     assert got[0] == 0 and got[1] > 0
+
+
+def test_line_removal_equals_a_plain_version(spark):
+    # Made-up lines; some documents repeat an id, a line or both, and one line stands in every text.
+    rng = np.random.default_rng(11)
+    lines = [f"{'  ' * (k % 2)}Line {k} of the test, {'long enough to count as shared' if k % 4 else 'short'}" for k in range(40)]
+    lines += ["", "x", "É" * 40, "é" * 39]
+    rows = [(int(i % 90), "\n".join([lines[1], *(lines[int(k) ** 2 // 44] for k in rng.integers(0, 44, rng.integers(0, 9)))])) for i in range(100)]
+
+    def key(line):
+        return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip("\x20\t\n\x0b\f\r"))
+
+    holders = {}
+    for i, text in rows:
+        for line in text.split("\n"):
+            if len(key(line)) >= 40:
+                holders.setdefault(key(line), set()).add(i)
+    gone = {k: max(ids) for k, ids in holders.items() if len(ids) >= 5}
+    expected = [(i, "\n".join(x for x in text.split("\n") if gone.get(key(x), i) == i)) for i, text in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = [(r["doc_id"], r["text"]) for r in line_dedup.drop_repeated_lines(docs).collect()]
+    assert gone and sorted(got) == sorted(expected)
+
+
+def test_joins_to_repeated_lines_and_pages_can_split_a_hot_key(spark):
+    # Made-up texts: nearly every document holds the same line, nearly every page the same payload.
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    rows = spark.range(0, 20_000, 1, 8).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, SHARED).otherwise(F.concat(F.lit(SHARED), F.col("id") % 500)).alias("text")
+    )
+    try:
+        for name, value in low.items():
+            spark.conf.set(name, value)
+        for result in (line_dedup.drop_repeated_lines(rows), warc.with_revisits(rows, "doc_id", "text")):
+            result.collect()
+            assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_revisits_equal_a_plain_version_also_without_ids(spark, tmp_path):
+    # Made-up pages.
+    rng = np.random.default_rng(4)
+    rows = [(int(i), "u", [None, "", *"abcdef"][int(rng.integers(0, 8))]) for i in rng.permutation(60)] + [(None, "u", "a"), (None, "u", "only here"), (7, "u", "g")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), f"{tmp_path}/a")
+    first = {}
+    for i, _, html in rows:
+        first[html or ""] = min(first.get(html or "", i), i, key=lambda x: (x is None, x))
+    expected = [(str(i), html or "", None if first[html or ""] == i else str(first[html or ""])) for i, _, html in rows if i is not None]
+    got = warc.read_archives(spark, f"{tmp_path}/a").collect()
+    assert len(got) == len(rows)
+    payloads = {r["payload_digest"]: bytes(r["payload"]).decode() for r in got if r["payload"] is not None}
+    seen = [(r["record_id"], payloads[r["payload_digest"]], r["refers_to"]) for r in got if r["record_id"] is not None]
+    assert sorted(seen, key=str) == sorted(expected, key=str)
+    assert sorted(payloads[r["payload_digest"]] for r in got if r["record_id"] is None) == ["a", "only here"]
+
+
+def test_pipeline_keeps_columns_named_like_its_own_results(spark, tmp_path):
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    names = ["size", "score", "predicted", "n_lines", "n_dropped", "target", "copies", "source_size", "row", "_others"]
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    docs = docs.union(docs.limit(3)).union(docs.limit(4).withColumn("doc_id", F.lit(None).cast("long")))
+    docs = docs.union(docs.limit(2).withColumn("text", F.lit(None).cast("string")))
+    docs = docs.select("*", *(F.concat(F.lit(f"{n} "), F.coalesce("doc_id", F.lit(-1))).alias(n) for n in names))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{source}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = corpus_pipeline.stored(stage(spark, kept, str(tmp_path)), "stage-of-test")
+        assert kept.columns == docs.columns and kept.count() > 0, name
+        for n in names:
+            assert kept.where(F.col(n) != F.concat(F.lit(f"{n} "), F.coalesce("doc_id", F.lit(-1)))).isEmpty(), (name, n)
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert tokens.count() == kept.count()

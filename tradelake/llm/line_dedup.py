@@ -56,6 +56,8 @@ def drop_repeated_lines(
         .agg(F.count(F.lit(1)).alias("n_docs"), F.max("_row_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    # Read back, the keys are broadcast if they are few; else the join can split the lines of a very common key.
+    repeated = stored(repeated.select("h1", "h2", "keeper"), "repeated-lines")
     dropped = (
         long_lines.join(repeated, ["h1", "h2"])
         .where(~F.col("_row_id").eqNullSafe(F.col("keeper")))

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm.common import whole_text
+from tradelake.llm.common import stored, whole_text
 
 DICTIONARY_MAGIC = 0x184D2A5D
 FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
@@ -43,9 +43,11 @@ def payload_digest(payload: Column) -> Column:
 def with_revisits(pages: DataFrame, record_id: str, payload: str) -> DataFrame:
     """Adds ``payload_digest`` and ``refers_to``, the smallest id with an equal payload if that is another row's."""
     digest = pages.withColumn("payload_digest", payload_digest(whole_text(payload)))
-    first = digest.groupBy("payload_digest").agg(F.min(record_id).alias("_first"))
+    copies = digest.groupBy("payload_digest").agg(F.min(record_id).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    # Read back, the digests are broadcast if they are few; else the join can split the copies of a very common page.
+    first = stored(copies.where("_rows > 1").select("payload_digest", "_first"), "repeated-payloads")
     return (
-        digest.join(first, "payload_digest")
+        digest.join(first, "payload_digest", "left")
         .withColumn("refers_to", F.when(F.col("_first") != F.col(record_id), F.col("_first")))
         .drop("_first")
     )
@@ -88,7 +90,8 @@ def write_archives(
     """Writes one record per row to archive files of about ``archive_bytes`` before compression.
 
     A NULL payload is an empty one. Of equal payloads the row with the smallest
-    id is the response; rows repeating that id are responses too.
+    id is the response; rows repeating that id are responses too, as are rows
+    without an id, whose records name no page and read back with a NULL id.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +180,7 @@ def parse_record(record: bytes) -> dict:
             raise ValueError(f"the payload has {len(payload)} bytes, its header says {full}")
         if digest and digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
             raise ValueError("the payload does not match its digest")
-    name = lambda x: x and x.removeprefix("<urn:page:").removesuffix(">")
+    name = lambda x: x and x.removeprefix("<urn:page:").removesuffix(">") or None
     return {
         "record_id": name(fields["warc-record-id"]), "url": fields.get("warc-target-uri"),
         "record_type": fields["warc-type"], "refers_to": name(fields.get("warc-refers-to")),
