@@ -61,3 +61,10 @@ def test_safe_ratio_and_year_start(spark):
     rows = df.select(C.safe_ratio("a", "b").alias("r"), C.year_start_date("y").alias("d")).collect()
     assert rows[0]["r"] is None and rows[1]["r"] == 0.25
     assert str(rows[0]["d"]) == "2020-01-01"
+
+
+def test_numbers_are_judged_as_written(spark):
+    texts = ["0.004", "12345678901234567", "0", "-0.00", ".0", "1e3", " 7 ", "0e5", "1,5", "abc", ".", "1-2", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    got = [tuple(r) for r in rows.orderBy("i").select(C.is_number("v"), C.is_zero("v")).collect()]
+    assert got == [(True, t in ("0", "-0.00", ".0", "0e5")) for t in texts[:8]] + [(False, False)] * 4 + [(None, None)]

@@ -50,6 +50,25 @@ def test_partner_metrics_skip_the_full_key_aggregation(spark):
         assert "co_ncm" not in "".join(re.findall(r"hashpartitioning\([^)]*\)", plan))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.balance_by_region,
+        reports.kpi_totals,
+        reports.period_comparison,
+        reports.state_drilldown,
+        reports.state_map_totals,
+        reports.top_partners,
+        reports.top_products,
+        reports.yearly_trend,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_reports_never_shuffle_on_the_fact_keys(spark, query):
+    shuffles = re.findall(r"hashpartitioning\([^)]*\)", plan_of(query(spark, data_dir("sf0.01"))))
+    assert not [s for s in shuffles if "co_ncm" in s and "cod_pais" in s]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tradelake.model import GEO_PREFIX, MONEY_SQL, NULL_TOKENS
 
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+ZERO = r"^\s*[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,6 +41,16 @@ def try_money(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     return null_if_token(c, tokens).try_cast(MONEY_SQL)
 
 
+def is_number(c: str | Column) -> Column:
+    """Whether a text is a decimal number of any size, as a cast would read it."""
+    return _col(c).rlike(NUMBER)
+
+
+def is_zero(c: str | Column) -> Column:
+    """Whether a text is a number equal to 0, before any rounding."""
+    return _col(c).rlike(ZERO)
+
+
 def sum_money(c: str | Column, type_sql: str = MONEY_SQL) -> Column:
     """Exact sum of a money column, 0 when every value is NULL or none exists."""
     return F.coalesce(F.sum(c), F.lit(0)).cast(type_sql)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import sum_money, wall_time
-from tradelake.model import EXPORT, IMPORT, TRADE_BY_PRODUCT, DatasetSpec
+from tradelake.model import EXPORT, IMPORT, MONEY_SQL, TRADE_BY_PRODUCT, DatasetSpec
 from tradelake.sources.landing import counted_rows, tagged_values
 
 
@@ -49,6 +49,17 @@ def flow_value(flow: str, value: str = "v") -> Column:
     return F.when(F.col("flow") == flow, F.col(value))
 
 
+def flow_rows(counted: DataFrame, spec: DatasetSpec = TRADE_BY_PRODUCT) -> DataFrame:
+    """Counted rows with the fact's columns, not yet summed: each row's value in its flow's measure, 0 in the others.
+
+    Any sum over them equals the sum over the fact, and joins multiply both
+    alike, so totals by other columns need no shuffle on the fact's keys.
+    """
+    keys = [F.col(raw).alias(stored) for raw, stored in zip(spec.keys, spec.fact_keys)]
+    measures = [F.coalesce(flow_value(f), F.lit(0)).cast(MONEY_SQL).alias(spec.measures[f]) for f in spec.flows]
+    return counted.select(*keys, *measures)
+
+
 def aggregate_flows(
     counted: DataFrame,
     spec: DatasetSpec = TRADE_BY_PRODUCT,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.columns import null_if_token, sum_money, try_money
+from tradelake.functions.columns import is_number, is_zero, null_if_token, sum_money
 from tradelake.model import EXPORT, IMPORT, MONEY_SQL
 from tradelake.operators.joins import bounded_broadcasts
 
@@ -98,7 +98,10 @@ def _known(codes: DataFrame, key: str, flag: str) -> DataFrame:
 def validate_flow_rows(
     flows: dict[str, DataFrame], ncm: DataFrame, pais: DataFrame, uf: DataFrame
 ) -> DataFrame:
-    """Per flow and year: rows with unknown codes and unusable values."""
+    """Per flow and year: rows with unknown codes and unusable values.
+
+    Values are judged as written: 0.004 is not 0, and a number too large for the money type is still a number.
+    """
     kn, kp, ku = bounded_broadcasts(
         _known(ncm, "CO_NCM", "ncm_ok"), _known(pais, "CO_PAIS", "pais_ok"), _known(uf, "SG_UF", "uf_ok")
     )
@@ -112,7 +115,6 @@ def validate_flow_rows(
             .join(kp, rows.CO_PAIS == kp._pais_ok, "left")
             .join(ku, F.col("uf") == ku._uf_ok, "left")
         )
-        parsed = try_money("val")
         parts.append(
             j.groupBy(F.col("CO_ANO").alias("co_ano")).agg(
                 F.count(F.lit(1)).alias("total_rows"),
@@ -120,8 +122,8 @@ def validate_flow_rows(
                 F.count(F.when(F.col("CO_PAIS").isNotNull() & F.col("pais_ok").isNull(), 1)).alias("unknown_pais"),
                 F.count(F.when(F.col("uf").isNotNull() & F.col("uf_ok").isNull(), 1)).alias("unknown_uf"),
                 F.count(F.when(F.col("val").isNull(), 1)).alias("null_value"),
-                F.count(F.when(F.col("val").isNotNull() & parsed.isNull(), 1)).alias("bad_value"),
-                F.count(F.when(parsed == 0, 1)).alias("zero_value"),
+                F.count(F.when(~is_number("val"), 1)).alias("bad_value"),
+                F.count(F.when(is_zero("val"), 1)).alias("zero_value"),
             ).select(F.lit(flow).alias("flow"), "*")
         )
     return _union(parts)

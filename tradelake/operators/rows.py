@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.columns import money, safe_ratio, sum_money, wall_time
 from tradelake.model import EXPORT, IMPORT, MONEY_SQL, NULL_TOKENS
 from tradelake.operators.fact import flow_value
-from tradelake.session import checkpoint_root
+from tradelake.session import checkpoint_root, run_folder
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -164,8 +164,9 @@ def unit_value_outliers(priced: DataFrame, min_rows: int = 5, factor: float = 10
     the exact median of their product and year.
 
     The medians come from :func:`exact_group_median`, which splits a hot
-    product-year over many tasks; the group statistics are then joined back to
-    the rows (adaptive execution splits a skewed key in that join).
+    product-year over many tasks. They are stored before they are joined back to
+    the rows: a few are then broadcast, and else adaptive execution can split a
+    skewed key, which it can't where the join's input is still being aggregated.
     """
     keys = ["CO_ANO", "CO_NCM"]
     stats = (
@@ -173,7 +174,9 @@ def unit_value_outliers(priced: DataFrame, min_rows: int = 5, factor: float = 10
         .where((F.col("n") >= min_rows) & (F.col("median") > 0))
         .select(*keys, F.col("median").alias("group_median"))
     )
-    j = priced.join(stats, keys, "inner")
+    path = run_folder(priced.sparkSession, "group-medians")
+    stats.write.parquet(path)
+    j = priced.join(priced.sparkSession.read.schema(stats.schema).parquet(path), keys)
     far = (F.col("usd_per_kg") > F.col("group_median") * factor) | (
         F.col("usd_per_kg") < F.col("group_median") / factor
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.model import TRADE_BY_PRODUCT, DatasetSpec
 from tradelake.operators import dimensions as dims
 from tradelake.operators.enrich import enrich
-from tradelake.operators.fact import counted_flow_rows, fact_from_flows, fact_rollup
+from tradelake.operators.fact import counted_flow_rows, fact_from_flows, fact_rollup, flow_rows
 from tradelake.sources.landing import read_flows, read_table
 
 
@@ -56,6 +56,10 @@ class Landing:
     def labels(self) -> DataFrame:
         return dims.conform_labels(self.table("sh2_labels"))
 
+    def enriched_rows(self) -> DataFrame:
+        """The enriched report before equal keys are summed, for totals by its other columns."""
+        return self.enriched(flow_rows(self.counted(), self.spec))
+
     def enriched(self, fact: DataFrame | None = None) -> DataFrame:
         return enrich(
             self.fact() if fact is None else fact,

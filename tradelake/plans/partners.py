@@ -142,10 +142,10 @@ FROM n"""
 
 def new_and_lost_markets(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Product-partner pairs that started or stopped buying in ``year`` (default: latest)."""
-    fact = Landing(spark, source_dir).fact_by("co_ano", "co_ncm", "cod_pais")
+    land = Landing(spark, source_dir)
     if year is None:
-        year = _latest_year(fact)
-    return metrics.new_and_lost_markets(fact, int(year))
+        year = _latest_year(land.fact_by("co_ano"))
+    return metrics.new_and_lost_markets(land.fact_by("co_ano", "co_ncm", "cod_pais"), int(year))
 
 
 NEW_AND_LOST_MARKETS_SQL = f"""

@@ -85,8 +85,8 @@ def _vfr_sql(flow: str, table: str) -> str:
   COUNT(*) FILTER (WHERE {_clean('SG_UF_NCM')} IS NOT NULL
     AND {_clean('SG_UF_NCM')} NOT IN (SELECT SG_UF FROM uf WHERE SG_UF IS NOT NULL)) AS unknown_uf,
   COUNT(*) FILTER (WHERE {val} IS NULL) AS null_value,
-  COUNT(*) FILTER (WHERE {val} IS NOT NULL AND TRY_CAST({val} AS DECIMAL(18,2)) IS NULL) AS bad_value,
-  COUNT(*) FILTER (WHERE TRY_CAST({val} AS DECIMAL(18,2)) = 0) AS zero_value
+  COUNT(*) FILTER (WHERE {val} IS NOT NULL AND TRY_CAST({val} AS DECIMAL(38,18)) IS NULL) AS bad_value,
+  COUNT(*) FILTER (WHERE TRY_CAST({val} AS DECIMAL(38,18)) = 0) AS zero_value
 FROM {table} GROUP BY CO_ANO"""
 
 

@@ -1,6 +1,7 @@
 """Dashboard queries: headline figures, filters, top lists, maps and trends.
 
-Each reads the enriched report built from the landing folder. Parameters that
+Each reads the enriched report built from the landing folder; totals sum its
+rows straight from the raw flows, without building the fact. Parameters that
 the dashboard chooses at run time have defaults taken from the data (the
 latest year, the largest exporting state) so each query can run unattended.
 """
@@ -27,7 +28,7 @@ def kpi_totals(
     spark: SparkSession, source_dir: str, first_year: int | None = None, last_year: int | None = None
 ) -> DataFrame:
     """Total exports, imports and balance over a range of years (default all)."""
-    return reports.kpi_totals(Landing(spark, source_dir).enriched(), first_year, last_year)
+    return reports.kpi_totals(Landing(spark, source_dir).enriched_rows(), first_year, last_year)
 
 
 KPI_TOTALS_SQL = f"""
@@ -54,7 +55,7 @@ def top_partners(
     last_year: int | None = None,
 ) -> DataFrame:
     """The N largest partner names by a measure of the enriched report."""
-    return reports.top_partners(Landing(spark, source_dir).enriched(), measure, n, first_year, last_year)
+    return reports.top_partners(Landing(spark, source_dir).enriched_rows(), measure, n, first_year, last_year)
 
 
 TOP_PARTNERS_SQL = f"""
@@ -74,7 +75,7 @@ def top_products(
     last_year: int | None = None,
 ) -> DataFrame:
     """The N largest product labels (chapter or heading) by a measure."""
-    return reports.top_products(Landing(spark, source_dir).enriched(), label, measure, n, first_year, last_year)
+    return reports.top_products(Landing(spark, source_dir).enriched_rows(), label, measure, n, first_year, last_year)
 
 
 TOP_PRODUCTS_SQL = f"""
@@ -88,7 +89,7 @@ def state_map_totals(
     spark: SparkSession, source_dir: str, first_year: int | None = None, last_year: int | None = None
 ) -> DataFrame:
     """Totals per ISO state code and name, for the dashboard map."""
-    return reports.state_map_totals(Landing(spark, source_dir).enriched(), first_year, last_year)
+    return reports.state_map_totals(Landing(spark, source_dir).enriched_rows(), first_year, last_year)
 
 
 STATE_MAP_TOTALS_SQL = _sum3_sql("geo_uf, no_uf")
@@ -115,7 +116,7 @@ def state_drilldown(spark: SparkSession, source_dir: str, state: str | None = No
     land = Landing(spark, source_dir)
     if state is None:
         state = largest_exporting_state(land)
-    return reports.state_drilldown(land.enriched(), state)
+    return reports.state_drilldown(land.enriched_rows(), state)
 
 
 STATE_DRILLDOWN_SQL = _sum3_sql("co_ano, no_pais, co_sh2, no_sh2_por", f"sg_uf = {_LARGEST_STATE_SQL}")
@@ -137,7 +138,7 @@ def period_comparison(
         end = _latest_year(land)
     if start is None:
         start = int(end) - 4
-    return reports.period_comparison(land.enriched(), start, end)
+    return reports.period_comparison(land.enriched_rows(), start, end)
 
 
 PERIOD_COMPARISON_SQL = f"""
@@ -153,7 +154,7 @@ FROM s"""
 
 def yearly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exports, imports and balance per year, for the history chart."""
-    return reports.yearly_trend(Landing(spark, source_dir).enriched())
+    return reports.yearly_trend(Landing(spark, source_dir).enriched_rows())
 
 
 YEARLY_TREND_SQL = f"""
@@ -163,7 +164,7 @@ FROM ({_sum3_sql('co_ano')}) t"""
 
 def balance_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exports, imports and balance per region of the state, per year."""
-    return reports.balance_by_region(Landing(spark, source_dir).enriched())
+    return reports.balance_by_region(Landing(spark, source_dir).enriched_rows())
 
 
 BALANCE_BY_REGION_SQL = _sum3_sql("co_ano, no_regiao")
