@@ -7,7 +7,9 @@ used for grouping do not split one country in two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.columns import label_fallback, short_label
@@ -126,3 +128,42 @@ def dimension_key_duplicates(tables: dict[str, tuple[DataFrame, str]]) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Letters that carry an accent in Unicode's Latin blocks, with their bare letter; marks of their own are dropped.
+_ACCENTED = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])}
+_ACCENTED = {c: bare for c, bare in _ACCENTED.items() if c != bare}
+_MARKS = "".join(map(chr, range(0x300, 0x370)))
+
+
+def name_forms(name: str) -> Column:
+    """The comparable forms of a country name: the text before brackets and that inside, or the name itself.
+
+    Forms are lower-case without accents, with single spaces between runs of
+    letters and digits; empty forms are left out.
+    """
+    bare = F.translate(F.lower(name), "".join(_ACCENTED) + _MARKS, "".join(_ACCENTED.values()))
+    parts = F.array(F.substring_index(bare, "(", 1), F.regexp_extract(bare, r"\(([^)]*)", 1))
+    forms = F.transform(parts, lambda x: F.trim(F.regexp_replace(x, r"[^\p{L}\p{N}]+", " ")))
+    return F.array_distinct(F.filter(forms, lambda x: x != ""))
+
+
+def country_alias_candidates(d_country: DataFrame, per_edit: int = 5) -> DataFrame:
+    """Pairs of country codes whose names have forms that differ in at most one edit per ``per_edit`` characters.
+
+    Forms meet over the letter pairs they share, not each with every other. An
+    edit changes two letter pairs at most, so with ``per_edit`` of 3 or more two
+    forms that match always share one (a form of one letter stands for itself).
+    Rows without a code or name match nothing; repeated rows count once.
+    """
+    if per_edit < 3:
+        raise ValueError("per_edit must be at least 3")
+    entries = d_country.select(F.col("co_pais").alias("code"), F.col("no_pais").alias("name")).distinct()
+    formed = entries.select("code", "name", F.explode(name_forms("name")).alias("form"))
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.length("form") - 1, F.lit(1))), lambda i: F.substring("form", i, F.lit(2)))
+    met = formed.select("*", F.explode(F.array_distinct(pairs)).alias("letters"))
+    one, other = (met.select("letters", *(F.col(c).alias(f"{c}_{side}") for c in ("code", "name", "form"))) for side in "ab")
+    longer = F.greatest(F.length("form_a"), F.length("form_b"))
+    compared = one.join(other, "letters").where("code_a < code_b").drop("letters").distinct()
+    near = compared.withColumn("distance", F.levenshtein("form_a", "form_b")).where(F.col("distance") * per_edit <= longer)
+    return near.groupBy("code_a", "name_a", "code_b", "name_b").agg(F.min("distance").alias("distance"))

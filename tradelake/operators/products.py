@@ -170,3 +170,44 @@ def export_opportunities(by_heading: DataFrame) -> DataFrame:
     met = rest.join(near, (F.col("co_sh4") == F.col("a")) & (F.col("sg_uf_ncm") == F.col("near_state")), "left")
     density = F.when(F.col("every") > 0, F.coalesce("near", F.lit(0.0)) / F.col("every"))
     return met.select("sg_uf_ncm", "co_sh4", "rca", density.alias("density"))
+
+
+def export_spells(fact: DataFrame) -> DataFrame:
+    """Longest runs of consecutive years in which a product sold to a partner.
+
+    ``fact`` is summed by year, product and partner. Columns: ``co_ncm``,
+    ``cod_pais``, ``start``, ``end``.
+    """
+    sold = fact.where(F.col("vl_fob_expo") > 0)
+    years = Window.partitionBy("co_ncm", "cod_pais").orderBy("co_ano")
+    run = F.col("co_ano") - F.row_number().over(years)  # the same for all years of a run
+    spells = sold.withColumn("_run", run).groupBy("co_ncm", "cod_pais", "_run")
+    return spells.agg(F.min("co_ano").alias("start"), F.max("co_ano").alias("end")).drop("_run")
+
+
+def relationship_survival(spells: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Per chapter, the share of sales relationships that outlive each number of years (Kaplan-Meier).
+
+    ``spells`` has ``co_sh2``, ``start`` and ``end``. Spells that begin in
+    ``first_year`` are left out, as they may be older; those that reach
+    ``last_year`` haven't ended and only count as at risk.
+    """
+    length = (F.col("end") - F.col("start") + 1).cast("int")
+    known = spells.where(F.col("start") > first_year)
+    by_length = known.groupBy("co_sh2", length.alias("years")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("end") < last_year).alias("ended")
+    )
+    # One row per chapter and length from here on. Lengths that no spell has still get their row.
+    longest = by_length.groupBy("co_sh2").agg(F.max("years").alias("longest"))
+    every = longest.select("co_sh2", F.explode(F.sequence(F.lit(1), "longest")).alias("years"))
+    filled = every.withColumns({"n": F.lit(0).cast("long"), "ended": F.lit(0).cast("long")}).unionByName(by_length)
+    lengths = filled.groupBy("co_sh2", "years").agg(F.sum("n").alias("n"), F.sum("ended").alias("ended"))
+    chapter = Window.partitionBy("co_sh2")
+    at_risk = F.sum("n").over(chapter.orderBy(F.desc("years")))
+    # A product of factors as a sum of logarithms; once every spell at risk has ended the share is 0.
+    left = F.when(F.col("ended") < F.col("at_risk"), F.log(1 - F.col("ended") / F.col("at_risk")))
+    until = chapter.orderBy("years")
+    gone = F.count_if(F.col("ended") == F.col("at_risk")).over(until) > 0
+    return lengths.withColumn("at_risk", at_risk).select(
+        "co_sh2", "years", "at_risk", "ended", F.when(gone, 0.0).otherwise(F.exp(F.sum(left).over(until))).alias("survival")
+    )

@@ -109,3 +109,27 @@ every AS (SELECT a, SUM(phi) AS every FROM phi GROUP BY a),
 near AS (SELECT a, sg_uf_ncm, SUM(phi) AS near FROM phi JOIN sp ON sp.co_sh4 = b GROUP BY ALL)
 SELECT r.sg_uf_ncm, co_sh4, rca, CASE WHEN every > 0 THEN COALESCE(near, 0) / every END AS density
 FROM r LEFT JOIN every ON every.a = co_sh4 LEFT JOIN near ON near.a = co_sh4 AND near.sg_uf_ncm = r.sg_uf_ncm WHERE rca < 1"""
+
+
+def export_relationship_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long products keep selling to a partner once they start, per chapter."""
+    land = Landing(spark, source_dir)
+    first, last = land.fact_by("co_ano").agg(F.min("co_ano"), F.max("co_ano")).first()
+    spells = products.export_spells(land.fact_by("co_ano", "co_ncm", "cod_pais"))
+    chaptered = product_chapters(spells, land.products(), land.hierarchy())
+    return products.relationship_survival(chaptered, first or 0, last or 0)
+
+
+EXPORT_RELATIONSHIP_SURVIVAL_SQL = f"""
+WITH sold AS (SELECT co_sh2, co_ncm, cod_pais, co_ano FROM ({FACT_CHAPTER_SQL}) f GROUP BY ALL HAVING SUM(vl_fob_expo) > 0),
+starts AS (SELECT * FROM sold s WHERE NOT EXISTS (FROM sold p WHERE p.co_ncm = s.co_ncm AND p.cod_pais = s.cod_pais AND p.co_ano = s.co_ano - 1)),
+ends AS (SELECT * FROM sold s WHERE NOT EXISTS (FROM sold p WHERE p.co_ncm = s.co_ncm AND p.cod_pais = s.cod_pais AND p.co_ano = s.co_ano + 1)),
+spells AS (SELECT s.co_sh2, s.co_ano AS a, MIN(e.co_ano) AS b FROM starts s JOIN ends e
+  ON s.co_ncm = e.co_ncm AND s.cod_pais = e.cod_pais AND e.co_ano >= s.co_ano GROUP BY s.co_sh2, s.co_ncm, s.cod_pais, s.co_ano),
+y AS (SELECT MIN(co_ano) AS first, MAX(co_ano) AS last FROM ({FACT_SQL}) g),
+k AS (SELECT co_sh2, b - a + 1 AS n, b < last AS over FROM spells, y WHERE a > first),
+c AS (SELECT co_sh2, UNNEST(range(1, MAX(n) + 1)) AS years FROM k GROUP BY co_sh2),
+r AS (SELECT c.co_sh2, years, COUNT(*) FILTER (WHERE n >= years) AS at_risk, COUNT(*) FILTER (WHERE n = years AND over) AS ended
+  FROM c JOIN k ON c.co_sh2 IS NOT DISTINCT FROM k.co_sh2 GROUP BY ALL)
+SELECT co_sh2, CAST(years AS INTEGER) AS years, at_risk, ended,
+  PRODUCT(1 - ended / at_risk) OVER (PARTITION BY co_sh2 ORDER BY years) AS survival FROM r"""

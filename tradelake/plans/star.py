@@ -311,3 +311,20 @@ g AS (SELECT co_ano, sg_uf_ncm, SUM(CAST(e * 100 AS HUGEINT) * CAST(e * 100 AS H
   SUM(CAST(e * 100 AS HUGEINT)) AS t, COUNT(*) FILTER (WHERE e > 0) AS partners FROM e GROUP BY ALL)
 SELECT co_ano, sg_uf_ncm, CASE WHEN t <> 0 THEN CAST((s2 * 20000 + t * t) // (2 * t * t) AS BIGINT) END AS hhi,
   CAST(partners AS BIGINT) AS partners FROM g"""
+
+
+def country_alias_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country codes that probably name the same country, by how little their names differ."""
+    names = Landing(spark, source_dir).table("pais").select(F.col("CO_PAIS").alias("co_pais"), F.col("NO_PAIS").alias("no_pais"))
+    return dims.country_alias_candidates(names)
+
+
+COUNTRY_ALIAS_CANDIDATES_SQL = """
+WITH e AS (SELECT DISTINCT CO_PAIS AS code, NO_PAIS AS name, strip_accents(lower(NO_PAIS)) AS bare FROM pais),
+p AS (SELECT code, name, split_part(bare, '(', 1) AS part FROM e
+  UNION ALL SELECT code, name, regexp_extract(bare, '\\(([^)]*)', 1) FROM e),
+f AS (SELECT code, name, trim(regexp_replace(part, '[^\\pL\\pN]+', ' ', 'g')) AS form FROM p)
+SELECT a.code AS code_a, a.name AS name_a, b.code AS code_b, b.name AS name_b,
+  CAST(MIN(levenshtein(a.form, b.form)) AS INTEGER) AS distance
+FROM f a JOIN f b ON a.code < b.code AND a.form <> '' AND b.form <> ''
+  AND 5 * levenshtein(a.form, b.form) <= greatest(length(a.form), length(b.form)) GROUP BY ALL"""
