@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,3 +211,40 @@ def relationship_survival(spells: DataFrame, first_year: int, last_year: int) ->
     return lengths.withColumn("at_risk", at_risk).select(
         "co_sh2", "years", "at_risk", "ended", F.when(gone, 0.0).otherwise(F.exp(F.sum(left).over(until))).alias("survival")
     )
+
+
+def state_growth_sources(chaptered: DataFrame) -> DataFrame:
+    """Each state's export growth over the year before, split in three (shift-share analysis).
+
+    ``country_growth`` is what the state had gained by growing like the country,
+    ``mix_effect`` what its chapters add by growing unlike the rest, and
+    ``own_effect`` what is left. ``chaptered`` is the fact by year, state and
+    chapter; products without a chapter form one of their own.
+    """
+    keys = ["co_ano", "sg_uf_ncm", "co_sh2"]
+    year = chaptered.groupBy(*keys).agg(F.sum("vl_fob_expo").alias("now"), F.lit(1).alias("present"))
+    before = year.select((F.col("co_ano") + 1).alias("co_ano"), *keys[1:], F.col("now").alias("before"))
+    both = year.unionByName(before, allowMissingColumns=True).groupBy(*keys).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in ("now", "before")), F.max("present").alias("present")
+    )
+
+    def growth(*by: str) -> Column:
+        """That of all rows with equal values in ``by``; NULL without exports the year before."""
+        group = Window.partitionBy(*by)  # at most one row per state and chapter
+        return F.sum("now").over(group) / F.nullif(F.sum("before").over(group), F.lit(0.0)) - 1
+
+    rows = both.select(
+        "*", growth("co_ano").alias("country_growth"), growth("co_ano", "co_sh2").alias("chapter_growth"),
+        F.max("present").over(Window.partitionBy("co_ano")).alias("stored_year"),
+    )
+    unlike = F.coalesce(F.sum(F.col("before") * (F.col("chapter_growth") - F.col("country_growth"))), F.lit(0.0))
+    states = rows.where("stored_year = 1").groupBy("co_ano", "sg_uf_ncm", "country_growth").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"), unlike.alias("unlike")
+    )
+    parts = states.where("before > 0 AND country_growth IS NOT NULL").select(
+        "co_ano", "sg_uf_ncm", (F.col("now") / F.col("before") - 1).alias("growth"), "country_growth",
+        (F.col("unlike") / F.col("before")).alias("mix_effect"),
+    )
+    own = F.col("growth") - F.col("country_growth") - F.col("mix_effect")
+    effects = ("growth", "country_growth", "mix_effect", "own_effect")
+    return parts.withColumn("own_effect", own).select("co_ano", "sg_uf_ncm", *(F.round(c, 6).alias(c) for c in effects))

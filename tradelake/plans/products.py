@@ -133,3 +133,25 @@ r AS (SELECT c.co_sh2, years, COUNT(*) FILTER (WHERE n >= years) AS at_risk, COU
   FROM c JOIN k ON c.co_sh2 IS NOT DISTINCT FROM k.co_sh2 GROUP BY ALL)
 SELECT co_sh2, CAST(years AS INTEGER) AS years, at_risk, ended,
   PRODUCT(1 - ended / at_risk) OVER (PARTITION BY co_sh2 ORDER BY years) AS survival FROM r"""
+
+
+def state_growth_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's yearly export growth: the country's, that of its product mix, and its own."""
+    return products.state_growth_sources(_chaptered(Landing(spark, source_dir), "sg_uf_ncm"))
+
+
+STATE_GROWTH_SOURCES_SQL = f"""
+WITH x AS (SELECT co_ano, sg_uf_ncm, COALESCE(co_sh2, -1) AS ch, SUM(vl_fob_expo)::DOUBLE AS v FROM ({FACT_CHAPTER_SQL}) f GROUP BY ALL),
+s AS (SELECT co_ano, sg_uf_ncm, SUM(v) AS v FROM x GROUP BY ALL),
+h AS (SELECT co_ano, ch, SUM(v) AS v FROM x GROUP BY ALL),
+c AS (SELECT co_ano, SUM(v) AS v FROM x GROUP BY ALL),
+g AS (SELECT n.co_ano, n.v / b.v - 1 AS g FROM c n JOIN c b ON b.co_ano = n.co_ano - 1 WHERE b.v > 0),
+m AS (SELECT g.co_ano, x.sg_uf_ncm, SUM(x.v * (COALESCE(n.v, 0) / b.v - 1 - g.g)) AS m
+  FROM g JOIN x ON x.co_ano = g.co_ano - 1 JOIN h b ON b.co_ano = x.co_ano AND b.ch = x.ch AND b.v <> 0
+  LEFT JOIN h n ON n.co_ano = g.co_ano AND n.ch = x.ch GROUP BY ALL),
+r AS (SELECT g.co_ano, b.sg_uf_ncm, COALESCE(n.v, 0) / b.v - 1 AS growth, g.g, COALESCE(m.m, 0) / b.v AS mix
+  FROM g JOIN s b ON b.co_ano = g.co_ano - 1 AND b.v > 0
+  LEFT JOIN s n ON n.co_ano = g.co_ano AND n.sg_uf_ncm = b.sg_uf_ncm
+  LEFT JOIN m ON m.co_ano = g.co_ano AND m.sg_uf_ncm = b.sg_uf_ncm)
+SELECT co_ano, sg_uf_ncm, round(growth, 6) AS growth, round(g, 6) AS country_growth, round(mix, 6) AS mix_effect,
+  round(growth - g - mix, 6) AS own_effect FROM r"""
