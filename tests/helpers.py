@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-LANDING_TABLES = ("exp_ncm", "imp_ncm", "pais", "uf", "ncm", "ncm_sh", "sh2_labels")
+LANDING_TABLES = ("exp_ncm", "imp_ncm", "pais", "uf", "ncm", "ncm_sh", "sh2_labels", "exp_mun", "imp_mun", "mun")
 
 
 def data_dir(sf: str) -> str:
@@ -18,10 +18,11 @@ def data_dir(sf: str) -> str:
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with each landing table as a view of its name."""
+    """An in-memory DuckDB with each landing table of the folder as a view of its name."""
     con = duckdb.connect()
     for t in LANDING_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+        if os.path.exists(f"{source_dir}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 
 

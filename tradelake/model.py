@@ -156,6 +156,13 @@ CHAPTER_LABELS = Dimension(
     {"co_sh2": T.LongType()},
 )
 
+MUNICIPALITY = Dimension(
+    "mun",
+    "d_municipality",
+    (("CO_MUN", "co_mun"), ("NO_MUN", "no_mun"), ("SG_UF", "sg_uf")),
+    {"co_mun": T.LongType()},
+)
+
 DIMENSIONS = (COUNTRY, STATE, PRODUCT, HIERARCHY)
 
 
@@ -212,3 +219,18 @@ TRADE_BY_CUSTOMS_OFFICE = DatasetSpec(
     fact_table="f_trading_by_office",
     cluster_by=("co_via", "cod_pais"),
 )
+
+
+# Trade by the municipality of the trading company: another published dataset,
+# by four-digit heading, which does not add up to the product-level one.
+TRADE_BY_MUNICIPALITY = DatasetSpec(
+    name="trade_by_municipality",
+    flows={EXPORT: "exp_mun", IMPORT: "imp_mun"},
+    keys=("CO_ANO", "CO_SH4", "SG_UF_MUN", "CO_MUN", "CO_PAIS"),
+    fact_keys=("co_ano", "co_sh4", "sg_uf_mun", "co_mun", "cod_pais"),
+    text_keys=("sg_uf_mun",),
+    dimensions=(MUNICIPALITY,),
+    token_columns=("SG_UF_MUN",),
+    fact_table="f_trading_by_municipality",
+    cluster_by=("sg_uf_mun", "co_mun"),
+)

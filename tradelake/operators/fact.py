@@ -124,6 +124,12 @@ def fact_as_of(
     return fact_from_flows(landed, spec)
 
 
+def landed_after(flows: dict[str, DataFrame], cutoff, load_time: str = "DT_CARGA") -> dict[str, DataFrame]:
+    """Each flow's raw rows landed after ``cutoff``; rows without a load time are among them."""
+    landed = F.col(load_time)
+    return {f: df.where((landed > wall_time(cutoff)) | landed.isNull()) for f, df in flows.items()}
+
+
 def flow_match_summary(
     flows: dict[str, DataFrame],
     spec: DatasetSpec = TRADE_BY_PRODUCT,

@@ -51,6 +51,7 @@ from tradelake.operators.fact import (
     counted_flow_rows,
     fact_as_of,
     fact_from_flows,
+    landed_after,
     year_partition_totals,
 )
 from tradelake.plans.inputs import Landing
@@ -397,8 +398,7 @@ def merge_late_rows(spark: SparkSession, landing: Landing, warehouse: str, cutof
     nothing, and rows that land later with an earlier merge's load time count.
     Rows without a load time are late.
     """
-    landed = F.col("DT_CARGA")
-    late = {f: df.where((landed > wall_time(cutoff)) | landed.isNull()) for f, df in landing.flows().items()}
+    late = landed_after(landing.flows(), cutoff)
     return overwrite_table(fact_from_flows(late, landing.spec), _as_of_path(warehouse, cutoff, "late"))
 
 
