@@ -260,13 +260,19 @@ def new_and_lost_markets(fact: DataFrame, year: int) -> DataFrame:
 
 
 def export_diversification(fact: DataFrame) -> DataFrame:
-    """Distinct products and partners each state exports to, per year."""
+    """Distinct products and partners each state exports to, per year.
+
+    Rows are reduced to distinct pairs before they are counted; both counts share the fact's shuffle.
+    """
     exported = fact.where(F.col("vl_fob_expo") > 0)
-    return exported.groupBy("co_ano", "sg_uf_ncm").agg(
-        F.count_distinct("co_ncm").alias("products"),
-        F.count_distinct("cod_pais").alias("partners"),
-        sum_money("vl_fob_expo").alias("expo"),
-    )
+    group = ["co_ano", "sg_uf_ncm"]
+
+    def per(column: str) -> DataFrame:
+        return exported.groupBy(*group, column).agg(F.sum("vl_fob_expo").alias("_e")).groupBy(*group)
+
+    products = per("co_ncm").agg(F.count(F.lit(1)).alias("products"), sum_money("_e").alias("expo"))
+    partners = per("cod_pais").agg(F.count(F.lit(1)).alias("partners"))
+    return products.join(partners, group).select(*group, "products", "partners", "expo")
 
 
 def approx_distinct_products_by_partner(fact: DataFrame, rsd: float | None = None) -> DataFrame:

@@ -403,11 +403,20 @@ def merge_late_rows(spark: SparkSession, landing: Landing, warehouse: str, cutof
 
 
 def read_merged(spark: SparkSession, warehouse: str, cutoff) -> DataFrame:
-    """The fact stored as of ``cutoff`` with the merged late rows added."""
+    """The fact stored as of ``cutoff`` with the merged late rows added.
+
+    The small late table joins the base, which is neither summed again nor
+    shuffled while the late rows are few enough to broadcast.
+    """
+    keys, measures = list(FACT_COLUMNS[:4]), FACT_COLUMNS[4:]
     base = spark.read.schema(FACT_SCHEMA).parquet(_as_of_path(warehouse, cutoff, "base"))
-    both = base.unionByName(read_stored(spark, _as_of_path(warehouse, cutoff, "late"), FACT_SCHEMA))
-    keys, measures = FACT_COLUMNS[:4], FACT_COLUMNS[4:]
-    return both.groupBy(*keys).agg(*(F.sum(m).cast(MONEY_SQL).alias(m) for m in measures))
+    late = read_stored(spark, _as_of_path(warehouse, cutoff, "late"), FACT_SCHEMA)
+    known = base.select(*keys).join(late.select(*keys), keys, "left_semi")
+    added = late.withColumnsRenamed({m: f"_{m}" for m in measures})
+    revised = base.join(added, keys, "left").select(
+        *keys, *((F.col(m) + F.coalesce(f"_{m}", F.lit(0))).cast(MONEY_SQL).alias(m) for m in measures)
+    )
+    return revised.unionByName(late.join(known, keys, "left_anti"))
 
 
 # ------------------------------------------------------------ stored report
