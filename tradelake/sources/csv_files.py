@@ -81,25 +81,58 @@ def _publish_single_files(spark: SparkSession, staging: str, targets: dict[str,
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
 
 
+def _write_year_parts(df: DataFrame, folder: str, year_col: str, parts: int) -> None:
+    """Write ``df`` under ``folder`` by year, each year as up to ``parts`` files from as many tasks."""
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    out = df.withColumn("_year", F.col(year_col)).repartition("_year", part)
+    out.write.options(**_WRITE_OPTIONS).partitionBy("_year").mode("overwrite").csv(folder)
+
+
+def _join_parts(spark: SparkSession, folder: str) -> None:
+    """Replace a staged folder's part files by one with their bytes, the header line only once."""
+    fs, path, jvm = _fs(spark, folder)
+    parts = sorted((s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("part-")), key=str)
+    if len(parts) < 2:
+        return
+    first = fs.open(parts[0])
+    header = 1
+    while first.read() != ord("\n"):
+        header += 1
+    first.close()
+    joined = jvm.org.apache.hadoop.fs.Path(f"{folder}/joined")
+    out = fs.create(joined)
+    for i, part in enumerate(parts):
+        source = fs.open(part)
+        source.seek(header if i else 0)
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+        source.close()
+        fs.delete(part, False)  # written by this run
+    out.close()
+    if not fs.rename(joined, parts[0]):
+        raise RuntimeError(f"could not join the parts of {folder}")
+
+
 def land_flow_files(
     spark: SparkSession,
     flows: dict[str, DataFrame],
     folder: str,
     staging: str,
     year_col: str = "CO_ANO",
+    parts: int = 16,
 ) -> DataFrame:
     """Write each flow's rows as one text file per year: ``<FLOW>_<year>.csv``.
 
-    Each file is written whole by one task, in one pass per flow, and then given
-    its published name: no file data passes through the driver. Returns one row per file with its data records.
+    Up to ``parts`` tasks write each year's rows, in one pass per flow; their
+    files are then joined byte by byte and given their published names. Returns one row per file with its flow, year and data lines.
     """
     targets = {}
     groups = []
     for flow, df in flows.items():
-        by_year = df.withColumn("_year", F.col(year_col)).repartition("_year")
-        by_year.write.options(**_WRITE_OPTIONS).partitionBy("_year").mode("overwrite").csv(f"{staging}/{flow}")
+        _write_year_parts(df, f"{staging}/{flow}", year_col, parts)
         years = [r[0] for r in df.select(year_col).distinct().collect()]
         files = {f"{flow}/_year={y}": f"{folder.rstrip('/')}/{flow}_{y}.csv" for y in years}
+        for sub in files:
+            _join_parts(spark, f"{staging}/{sub}")
         targets.update(files)
         groups.append(list(files.values()))
     _publish_single_files(spark, staging, targets)
