@@ -154,6 +154,13 @@ def test_near_links_equal_all_pairs_and_groups_are_whole(spark, docs):
         assert int(row["fingerprint"], 16) == _simhash(row["text"])
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark):
+    links = simhash.near_links(spark.range(50).selectExpr("id AS node", "xxhash64(id) AS fp"))
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_removal_keeps_every_unique_text(spark):
     # Made-up texts: some without an id, and one id with two texts of which one is also another document's.
     texts = [" ".join(hashlib.sha256(f"{i}-{k}".encode()).hexdigest()[:6] for k in range(60)) for i in range(6)]

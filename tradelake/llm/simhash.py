@@ -86,8 +86,9 @@ def near_links(nodes: DataFrame, max_bits: int = 3) -> DataFrame:
     right = variants.where("bit IS NULL OR bit = 1").toDF("node_r", "fp_r", "key", "bit_r")
     near = F.bit_count(F.col("fp_l").bitwiseXOR(F.col("fp_r"))) <= max_bits
     once = F.col("bit_l").isNotNull() | (F.col("fp_l") < F.col("fp_r"))
+    # Spark takes the variants to be as small as the fingerprints they come from, so it must not broadcast them.
     return (
-        left.join(right.withColumnRenamed("key", "key_r"), (F.col("key") == F.col("key_r")) & once & near)
+        left.join(right.withColumnRenamed("key", "key_r").hint("merge"), (F.col("key") == F.col("key_r")) & once & near)
         .select(F.least("node_l", "node_r").alias("a"), F.greatest("node_l", "node_r").alias("b"))
         .where("a < b")
         .distinct()
