@@ -183,6 +183,25 @@ def test_search_equals_brute_force(spark):
     assert topk_search.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("largest", [40, 10**6, 10**8])
+def test_best_vectors_are_carried_from_slice_to_slice(largest):
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(-largest, largest, (3000, 16))
+    best = topk_search.Best(np.arange(0, 3000, 100), vectors[::100], 5)
+    for start in range(0, 3000, 500):
+        ids, part, rest, width = (c[0].as_py() for c in topk_search._block(list(range(start, start + 500)), vectors[start : start + 500].tolist()))
+        best.add(*topk_search._unpacked(ids, part, width), np.frombuffer(rest).reshape(-1, 500))
+    got = list(zip(best.row.tolist(), best.score.tolist(), best.vector.tolist()))
+    expected = [sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5] for q in range(0, 3000, 100)]
+    assert got == [(r, -s, i) for r, found in enumerate(expected) for s, i in found]
+
+
+def test_search_does_not_shuffle_blocks_of_vectors(spark):
+    table = spark.range(200).selectExpr("id", "array(id % 7, id % 5) AS vector")
+    plan = topk_search.top_k(table, table.where("id % 20 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and plan.count("Exchange") == 1  # that of the ranks
+
+
 def test_fingerprints_ignore_order_and_follow_edits(docs):
     a, b = "one two three\nfour five\nsix", "six\none two three\nfour five"
     assert np.array_equal(fingerprints.paragraph_sum(a), fingerprints.paragraph_sum(b))

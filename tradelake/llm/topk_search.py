@@ -1,10 +1,12 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
 The index holds blocks of vectors. In a block every component is a posting of its
-dimension, and postings are kept in segments of equal quantised impact, the bit
-length of their weight. A search adds up segments from the highest impact down.
-What the rest can still add is bounded, so it stops as soon as few vectors can
-still be among the best k of their block, and scores exactly those.
+dimension, and postings fall into segments of equal quantised impact, the bit
+length of their weight. A search adds up segments from the highest impact down
+until the rest can change a score only little. What the rest can still add is
+bounded by its stored length, and only vectors that may then reach the best k
+found so far are scored exactly. These bounds come from matrix products, and the
+best k of a query are carried from block to block, so few vectors are left.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.common import stored
 
-SLACK = 4  # scoring exactly starts when at most this many times k vectors per query are left
+SLICE = 8192  # vectors compared at once with a block of queries
 
 
 def scaled(vector: Column, factor: int = 64) -> Column:
@@ -33,14 +35,20 @@ def usable(vector: Column) -> Column:
 
 
 def _block(ids: list, vectors: list) -> pa.RecordBatch:
+    """One row: ids in ascending order, their vectors in the fewest bytes, and for each bit length the
+    Euclidean length of each vector's components of at most so many bits."""
     width = max(map(len, vectors), default=0)
     matrix = np.zeros((len(vectors), width), np.int64)
     for row, vector in zip(matrix, vectors):
         row[: len(vector)] = vector
     order = np.argsort(np.array(ids, np.int64), kind="stable")  # so ties fall to the smaller id
-    columns = [pa.array([np.array(ids, np.int64)[order].tobytes()], pa.binary()),
-               pa.array([matrix[order].tobytes()], pa.binary()), pa.array([width], pa.int32())]
-    return pa.record_batch(columns, ["ids", "vectors", "width"])
+    matrix = matrix[order]
+    largest = int(np.abs(matrix).max(initial=0))
+    squares = matrix.astype(np.float64) ** 2
+    rest = [np.sqrt(np.where(np.abs(matrix) < 1 << bits, squares, 0).sum(axis=1)) for bits in range(min(62, largest.bit_length()) + 1)]
+    small = next(t for t in (np.int8, np.int16, np.int32, np.int64) if largest <= np.iinfo(t).max)
+    data = np.array(ids, np.int64)[order], matrix.astype(small), np.array(rest)
+    return pa.record_batch([*(pa.array([d.tobytes()], pa.binary()) for d in data), pa.array([width], pa.int32())], ["ids", "vectors", "rest", "width"])
 
 
 def blocks(vectors: DataFrame, rows: int) -> DataFrame:
@@ -58,49 +66,60 @@ def blocks(vectors: DataFrame, rows: int) -> DataFrame:
             yield _block(ids, held)
 
     parts = max(1, -(-vectors.count() // rows))
-    packed = vectors.select("id", "vector").repartition(parts).mapInArrow(pack, "ids binary, vectors binary, width int")
+    packed = vectors.select("id", "vector").repartition(parts).mapInArrow(pack, "ids binary, vectors binary, rest binary, width int")
     return stored(packed.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
 
 
-def _matrix(data: bytes, width: int, total: int) -> np.ndarray:
-    rows = np.frombuffer(data, np.int64).reshape(-1, width) if width else np.zeros((0, 0), np.int64)
-    return np.pad(rows, ((0, 0), (0, total - width)))
-
-
-def best_of_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """(query, vector, score) of the best ``k`` vectors for each query; ``own`` marks pairs that don't count."""
-    n = len(vectors)
-    reach = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(1, queries.shape[1])
-    kind = np.float32 if reach < 2**23 else np.float64 if reach < 2**52 else np.int64  # sums stay exact
-    q = queries.astype(kind)
-    impact = np.frexp(np.abs(vectors).astype(np.float64))[1]  # bit length: the segment of each posting
-    levels = np.unique(impact)[::-1]
-    total = np.zeros((len(queries), n), kind)
-    q_norm = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
-    possible = ~own
-    for level in levels:
-        total += q @ np.where(impact == level, vectors, 0).astype(kind).T
-        rest = np.where(impact < level, vectors, 0).astype(np.float64)
-        open_ = np.sqrt((rest**2).sum(axis=1))
-        if n <= k or not open_.any():
-            continue
-        # A vector's remaining postings add or take off at most the product of the lengths.
-        most = (q_norm[:, None] * open_[None, :] * (1 + 1e-6) + 1e-3).astype(np.float64)
-        low = np.where(own, -np.inf, total - most)
-        bar = np.partition(low, n - k, axis=1)[:, n - k]
-        possible = ~own & (total + most >= bar[:, None])
-        if possible.sum() <= SLACK * k * len(queries):
-            break
-    row, column = np.nonzero(possible)
-    # If all segments were read the totals are the scores; else the possible members are scored in full.
-    done = level == levels[-1] if len(levels) else True
-    score = total[row, column].astype(np.int64) if done else np.concatenate(
-        [np.einsum("ij,ij->i", queries[row[a : a + 65536]], vectors[column[a : a + 65536]]) for a in range(0, max(1, len(row)), 65536)]
-    )
-    order = np.lexsort((column, -score, row))
-    row, column, score = row[order], column[order], score[order]
-    place = np.arange(len(row)) - np.searchsorted(row, row, side="left")
-    return row[place < k], column[place < k], score[place < k]
+def _unpacked(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(ids, np.int64)
+    size = len(vectors) // (len(numbers) * width) if width else 1
+    return numbers, np.frombuffer(vectors, f"i{size}").reshape(len(numbers), width)
+
+
+class Best:
+    """The best ``k`` vectors found so far for each query of a block; a query's own id doesn't count."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+        self.ids, self.queries, self.k = ids, queries.astype(np.int64), k
+        self.lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
+        self.bar = np.full(len(ids), -np.inf)  # the k-th best score
+        self.row = self.vector = self.score = np.empty(0, np.int64)
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray, rest: np.ndarray) -> None:
+        """Take in vectors; ``rest[b]`` is the length of each one's components of at most ``b`` bits."""
+        width = min(vectors.shape[1], self.queries.shape[1])  # further components meet zeros
+        queries, vectors = self.queries[:, :width], vectors[:, :width]
+        reach = self.lengths.max(initial=0) * rest[-1].max(initial=0)
+        kind = np.float32 if reach < 2**23 else np.float64
+        error = 4 * (width + 2) * np.finfo(kind).eps * (reach + 1)
+        # Segments are read until the rest could change a usual score by at most a quarter of the bar.
+        small = 4 * self.lengths.mean() * rest.mean(axis=1) <= self.bar.mean()
+        bits = int(np.flatnonzero(small).max(initial=0))
+        read = np.where(np.abs(vectors) < 1 << bits, 0, vectors) if bits else vectors
+        # The last column adds the most that the rest can: the product of the lengths.
+        most = np.column_stack([queries, self.lengths]).astype(kind) @ np.column_stack([read, rest[bits]]).astype(kind).T
+        bar = self.bar
+        if len(ids) > self.k and np.isinf(bar).any():
+            most[self.ids[:, None] == ids[None, :]] = -np.inf
+            bar = np.maximum(bar, np.partition(most, len(ids) - self.k, axis=1)[:, len(ids) - self.k] - error)
+        row, column = np.divmod(np.flatnonzero(most >= (bar - error).astype(kind)[:, None]), len(ids))
+        for start in range(0, len(row), 1 << 16):
+            r, c = row[start : start + (1 << 16)], column[start : start + (1 << 16)]
+            score = np.einsum("ij,ij->i", queries[r], vectors[c].astype(np.int64))
+            good = (score >= self.bar[r]) & (self.ids[r] != ids[c])
+            self._keep(r[good], ids[c[good]], score[good])
+
+    def _keep(self, row: np.ndarray, vector: np.ndarray, score: np.ndarray) -> None:
+        found = [np.concatenate(pair) for pair in ((self.row, row), (self.vector, vector), (self.score, score))]
+        order = np.lexsort((found[1], -found[2], found[0]))
+        row = found[0][order]
+        place = np.arange(len(row)) - np.searchsorted(row, row, side="left")
+        self.row, self.vector, self.score = (f[order][place < self.k] for f in found)
+        last = place == self.k - 1
+        self.bar[row[last]] = found[2][order][last]
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(self.ids[self.row]), pa.array(self.vector), pa.array(self.score)], ["query_id", "vec_id", "score"])
 
 
 def top_k(
@@ -114,25 +133,26 @@ def top_k(
     table gives an empty result. Rows repeating an id are ranked each by itself.
     """
     index, asked = blocks(vectors, block_rows), blocks(queries, query_rows)
-    total = max(r["w"] or 0 for t in (index, asked) for r in t.agg(F.max("width").alias("w")).collect())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, best = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                q_ids, q_data, q_width, v_ids, v_data, v_width = (batch.column(c)[i].as_py() for c in range(6))
-                q_ids, v_ids = np.frombuffer(q_ids, np.int64), np.frombuffer(v_ids, np.int64)
-                q, v = _matrix(q_data, q_width, total), _matrix(v_data, v_width, total)
-                if not total:
-                    q, v = np.zeros((len(q_ids), 1), np.int64), np.zeros((len(v_ids), 1), np.int64)
-                a, b, score = best_of_block(q, v, q_ids[:, None] == v_ids[None, :], k)
-                yield pa.record_batch([pa.array(q_ids[a]), pa.array(v_ids[b]), pa.array(score)], ["query_id", "vec_id", "score"])
-
-    # Every block of queries meets every block of the index once.
-    numbers = F.array(*[F.lit(r["block"]) for r in index.select("block").collect()]).cast("array<long>")
-    pairs = asked.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q"), F.col("width").alias("q_width"),
-                         F.explode(numbers).alias("block")).join(index, "block")
-    found = pairs.select("q_ids", "q", "q_width", "ids", "vectors", "width").mapInArrow(
-        search, "query_id long, vec_id long, score long"
-    )
+                number, q_ids, q_data, q_width, v_ids, v_data, rest, v_width = (batch.column(c)[i].as_py() for c in range(8))
+                if number != block:
+                    if best:
+                        yield best.rows()
+                    block, best = number, Best(*_unpacked(q_ids, q_data, q_width), k)
+                ids, members = _unpacked(v_ids, v_data, v_width)
+                lengths = np.frombuffer(rest).reshape(-1, len(ids))
+                for a in range(0, len(ids), SLICE):
+                    best.add(ids[a : a + SLICE], members[a : a + SLICE], lengths[:, a : a + SLICE])
+        if best:
+            yield best.rows()
+
+    # Every block of queries meets every block of the index once, a task's blocks of the index one after the other.
+    asked = asked.select("block", F.col("ids").alias("q_ids"), F.col("vectors").alias("q"), F.col("width").alias("q_width"))
+    pairs = asked.crossJoin(index.select("ids", "vectors", "rest", "width").hint("shuffle_replicate_nl"))
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
