@@ -91,3 +91,15 @@ def test_a_year_is_written_by_several_tasks_and_published_whole(spark, tmp_path)
     assert [tuple(r) for r in counts] == [("EXP_2020.csv", 500)]
     lines = (tmp_path / "EXP_2020.csv").read_text().splitlines()
     assert lines[0].startswith("CO_ANO;") and sorted(lines[1:]) == sorted(f'2020;{i};"S;P";1;{i}' for i in range(500))
+
+
+def test_tasks_write_the_rows_that_they_read(spark, tmp_path):
+    # Made-up rows of four years, each read by a task of its own.
+    df = spark.range(0, 400, 1, 4).selectExpr("2020L + id div 100 AS CO_ANO", "id AS CO_NCM")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would hide that rows were dealt out anew
+    spark.conf.set(merging, "false")
+    try:
+        csv_files._write_year_parts(df, f"{tmp_path}/parts", "CO_ANO", 16)
+    finally:
+        spark.conf.unset(merging)
+    assert [len(list((tmp_path / "parts" / f"_year={y}").glob("part-*"))) for y in range(2020, 2024)] == [1, 1, 1, 1]

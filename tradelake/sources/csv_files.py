@@ -82,9 +82,14 @@ def _publish_single_files(spark: SparkSession, staging: str, targets: dict[str,
 
 
 def _write_year_parts(df: DataFrame, folder: str, year_col: str, parts: int) -> None:
-    """Write ``df`` under ``folder`` by year, each year as up to ``parts`` files from as many tasks."""
-    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
-    out = df.withColumn("_year", F.col(year_col)).repartition("_year", part)
+    """Write ``df`` under ``folder`` by year, each task the rows that it reads.
+
+    Only where a single task would read all rows they are dealt out first, each
+    year to up to ``parts`` tasks.
+    """
+    out = df.withColumn("_year", F.col(year_col))
+    if df.select(F.spark_partition_id()).distinct().count() < 2:
+        out = out.repartition("_year", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
     out.write.options(**_WRITE_OPTIONS).partitionBy("_year").mode("overwrite").csv(folder)
 
 
@@ -122,8 +127,9 @@ def land_flow_files(
 ) -> DataFrame:
     """Write each flow's rows as one text file per year: ``<FLOW>_<year>.csv``.
 
-    Up to ``parts`` tasks write each year's rows, in one pass per flow; their
-    files are then joined byte by byte and given their published names. Returns one row per file with its flow, year and data lines.
+    Several tasks write each flow's rows, in one pass; their files are then
+    joined byte by byte and given their published names. Returns one row per
+    file with its flow, year and data lines.
     """
     targets = {}
     groups = []
