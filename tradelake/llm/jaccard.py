@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from tradelake.llm.common import stored, whole_text
 from tradelake.llm.simhash import components
@@ -29,6 +30,9 @@ from tradelake.llm.simhash import components
 BITS = 512
 SLOT_SHIFT = 46
 SLOTS = 1 << 64 - SLOT_SHIFT
+PIECES = 256
+SLICES = 8
+MOST_MARKS = 1 << 28
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -72,68 +76,146 @@ def _may_link(sizes: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray,
     return _similar(sizes[one], sizes[others], overlap, percent), differing
 
 
-def _sets(texts: DataFrame, words: int) -> DataFrame:
-    """``row``, ``n``, ``set`` (a digest of the shingle set) and ``bits`` of each text; and, as rows of their own,
-    how often the shingles of each hash ``slot`` occur."""
+def _overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The fewest shingles that a set of each size shares with any set it links to."""
+    return -(-percent * sizes // 100)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        names = ["row", "n", "set", "short", "bits", "slot"]
-        for batch in batches:
-            sizes, sets, short, bits = [], [], [], []
-            for text in batch.column(1):
-                hashes = shingles(text.as_py(), words)
-                np.add.at(total, (hashes >> SLOT_SHIFT).astype(np.int64), 1)
-                sizes.append(len(hashes))
-                sets.append(xxhash.xxh3_128_digest(hashes))
-                bits.append(bitmap(hashes))
-                short.append(folded(bits[-1]).tobytes())
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in (sets, short, bits)),
-                                   pa.nulls(len(sizes), pa.int32())], names)
-        used = np.flatnonzero(total)
-        none = pa.nulls(len(used), pa.binary())
-        yield pa.record_batch([pa.nulls(len(used), pa.int64()), pa.array(total[used]), none, none, none, pa.array(used.astype(np.int32))], names)
 
-    kind = "row long, n long, set binary, short binary, bits binary, slot int"
-    return stored(texts.select("row", F.col("text").cast("binary")).mapInArrow(digest, kind), "shingle-sets")
+def _spare(overlap: np.ndarray) -> np.ndarray:
+    """How many of its shared shingles a set must have among its keys."""
+    return 1 + np.maximum(overlap - 1, 0) // 24
 
 
-def _rarity(counts: DataFrame) -> np.ndarray:
+def _rarity(texts: DataFrame, words: int) -> np.ndarray:
     """How often the shingles of each of ``SLOTS`` hash slots occur in all texts, on a logarithmic scale.
 
     Any order of the shingles finds every link; the rarest first keeps buckets
     small. The table has a fixed size, so it can go to every task.
     """
-    sums = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    rank = np.zeros(SLOTS, np.uint8)
-    rank[sums["slot"].to_numpy()] = np.minimum(255, 6 * np.log2(1 + sums["n"].to_numpy()))
-    return rank
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(total, (shingles(text.as_py(), words) >> SLOT_SHIFT).astype(np.int64), 1)
+        pieces = [piece.tobytes() for piece in total.astype("<u4").reshape(PIECES, -1)]
+        yield pa.record_batch([pa.array(range(PIECES), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "counts"])
+
+    def added(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), "<u4").astype("<i8") for c in table["counts"])
+        return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    kind = "piece int, counts binary"
+    sums = texts.select("text").mapInArrow(count, kind).groupBy("piece").applyInArrow(added, kind).toArrow()
+    rank = np.zeros((PIECES, SLOTS // PIECES), np.uint8)
+    for piece, counts in zip(sums["piece"].to_pylist(), sums["counts"].to_pylist()):
+        rank[piece] = np.minimum(255, 6 * np.log2(1 + np.frombuffer(counts, "<i8")))
+    return rank.ravel()
 
-def _buckets(texts: DataFrame, rank: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``key``, ``set``, ``row``: each distinct set under its rarest shingles, where another set has one of them too."""
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()  # copies met in one task need no further rows
+def _sets(texts: DataFrame, rank: np.ndarray, words: int, percent: int) -> DataFrame:
+    """``row``, ``id``, ``n``, ``set`` (a digest of the shingle set), ``name`` (a hash of the text) and ``keys`` of each text.
+
+    The keys are the set's rarest shingles, so many that it has ``_spare`` of
+    them in common with any set it links to.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()  # copies met in one task need no further keys
         for batch in batches:
-            keys, sets, rows = [], [], []
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            sizes, sets, names, keys = [], [], [], []
+            for text in batch.column(2):
                 data = text.as_py()
-                name = xxhash.xxh3_128_digest(data)
-                hashes = np.empty(0) if name in seen else shingles(data, words)
-                seen.add(name)
-                if len(hashes):
-                    needed = len(hashes) - -(-percent * len(hashes) // 100) + 1
-                    keys.append(hashes[np.argsort(rank[hashes >> SLOT_SHIFT], kind="stable")[:needed]].view("<i8"))
-                    sets.append(xxhash.xxh3_128_digest(hashes))
-                    rows.append(row)
-            yield pa.record_batch([pa.array(rows, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["row", "set", "keys"])
-
-    found = texts.select("row", F.col("text").cast("binary")).mapInArrow(rarest, "row long, set binary, keys array<long>")
-    postings = stored(found, "rarest-shingles").select(F.explode("keys").alias("key"), "set", "row")
-    name = F.xxhash64("set")
-    met = stored(postings.groupBy("key").agg(F.min(name).alias("a"), F.max(name).alias("b")).where("a < b").select("key"), "shared-keys")
-    return stored(postings.join(met, "key"), "buckets")
+                hashes = shingles(data, words)
+                sizes.append(len(hashes))
+                sets.append(xxhash.xxh3_128_digest(hashes))
+                names.append(xxhash.xxh3_64_intdigest(data))
+                overlap = _overlap(len(hashes), percent)
+                needed = 0 if sets[-1] in seen or not len(hashes) else len(hashes) - overlap + _spare(overlap)
+                seen.add(sets[-1])
+                keys.append(hashes[np.argsort(rank[hashes >> SLOT_SHIFT], kind="stable")[:needed]].view("<i8") if needed else [])
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                                   pa.array(np.array(names, "<u8").view("<i8")), pa.array(keys, pa.list_(pa.int64()))],
+                                  ["row", "id", "n", "set", "name", "keys"])
+
+    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text")
+    kind = numbered.drop("text").schema
+    for name, of in (("n", LongType()), ("set", BinaryType()), ("name", LongType()), ("keys", ArrayType(LongType()))):
+        kind = kind.add(name, of)
+    return stored(numbered.mapInArrow(digest, kind), "shingle-sets")
+
+
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """A bitmap with a bit set for each ``hash``; at most ``MOST_MARKS`` bits, so it can go to every task.
+
+    Hashes that were not given may fall on a set bit too.
+    """
+    size = min(MOST_MARKS, max(1 << 15, 1 << (16 * hashes.count()).bit_length()))
+    place = F.col("hash").bitwiseAND(size - 1) + 1  # Spark numbers the bits of its bitmaps from 1
+    placed = hashes.select(F.bitmap_bucket_number(place).alias("piece"), F.bitmap_bit_position(place).alias("bit"))
+    pieces = placed.repartition("piece").groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
+    marks = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for piece, bits in zip(pieces["piece"].to_pylist(), pieces["bits"].to_pylist()):
+        marks[piece - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes & (8 * len(marks) - 1)
+    return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _near_sets(counted: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``n``, ``set``, ``name`` and ``keys`` of each distinct set that has enough keys in common with others to link."""
+    keys = counted.select(F.explode("keys").alias("hash"))
+    marks = _marks(stored(keys.groupBy("hash").count().where("count > 1").select("hash"), "shared-keys"))
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, lists = batch.column(1).to_numpy(), batch.column(4)
+            lengths = lists.value_lengths().to_numpy()
+            flat = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(sizes)), lengths)
+            place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            met = _marked(marks, flat)
+            overlap = _overlap(sizes, percent)
+            near = np.bincount(owner[met], minlength=len(sizes)) >= _spare(_overlap(overlap, percent))
+            # One common key is enough to meet, so the spare ones are left out from here on.
+            kept = met & near[owner] & (place < (sizes - overlap + 1)[owner])
+            ends = np.cumsum(np.bincount(owner[kept], minlength=len(sizes)))
+            left = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(flat[kept]))
+            rows = pa.record_batch([*(batch.column(c) for c in range(4)), left], ["node", "n", "set", "name", "keys"])
+            yield rows.filter(pa.array(np.diff(ends, prepend=0) > 0))
+
+    kind = "node long, n long, set binary, name long, keys array<long>"
+    near = stored(counted.select("row", "n", "set", "name", "keys").mapInArrow(shared, kind), "near-sets")
+    return stored(near.join(near.groupBy("set").agg(F.min("node").alias("node")).select("node"), "node"), "distinct-sets")
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``node``, ``n``, ``short`` and ``bits`` (bitmaps of the set) and ``text`` of each of ``nodes``."""
+    marks = _marks(nodes.select(F.col("name").alias("hash")))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+        for batch in batches:
+            data = batch.column(0).to_pylist()
+            names = np.fromiter(map(xxhash.xxh3_64_intdigest, data), "<u8", len(data)).view("<i8")
+            rows = []
+            for k in np.flatnonzero(_marked(marks, names)).tolist():
+                name = xxhash.xxh3_128_digest(data[k])
+                if name not in seen:
+                    seen.add(name)
+                    hashes = shingles(data[k], words)
+                    bits = bitmap(hashes)
+                    rows.append((xxhash.xxh3_128_digest(hashes), len(hashes), folded(bits).tobytes(), bits, data[k]))
+            if rows:
+                yield pa.record_batch([pa.array(c, pa.int64() if k == 1 else pa.binary()) for k, c in enumerate(zip(*rows))],
+                                      ["set", "n", "short", "bits", "text"])
+
+    kind = "set binary, n long, short binary, bits binary, text binary"
+    one_each = texts.select("text").mapInArrow(found, kind).dropDuplicates(["set"])
+    return stored(one_each.join(nodes.select("set", "node"), "set").drop("set"), "near-texts")
 
 
 def _tiles(members: DataFrame, tile_rows: int, salt: int, every_pair: bool) -> DataFrame:
@@ -210,7 +292,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole bitmaps and then shingles, met with each other, overlap enough."""
 
     def differing(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -236,9 +318,9 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
         "a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), F.arrow_udf(differing, "long")("bits_a", "bits_b").alias("bits")
     )
     close = stored(both.where(enough(F.floor((F.col("n") - F.col("bits")) / 2))).drop("bits"), "candidates")
-    needed = stored(close.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "rows-in-pairs")
-    sorted_sets = stored(texts.join(needed, "row").select("row", F.arrow_udf(hashed, "binary")(F.col("text").cast("binary")).alias("s")), "sorted-shingles")
-    one, other = (sorted_sets.select(F.col("row").alias(c), F.col("s").alias(f"s_{c}")) for c in "ab")
+    needed = stored(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "sets-in-pairs")
+    sorted_sets = stored(sets.join(needed, "node").select("node", F.arrow_udf(hashed, "binary")("text").alias("s")), "sorted-shingles")
+    one, other = (sorted_sets.select(F.col("node").alias(c), F.col("s").alias(f"s_{c}")) for c in "ab")
     met = close.join(one, "a").join(other, "b").select("a", "b", "n", F.arrow_udf(common, "long")("s_a", "s_b").alias("common"))
     return stored(met.where(enough(F.col("common"))).select("a", "b"), "links")
 
@@ -254,31 +336,34 @@ def similar_groups(
     included. NULL, empty and blank texts have no shingle and link with nothing.
     Each row counts by its own text, also where an id repeats; rows without an id
     take their group's id, NULL if it has none. An empty table gives an empty
-    result; other columns are ignored.
+    result; other columns are ignored. ``docs`` is read three times and not stored,
+    so its texts must be the same each time.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), whole_text(text).alias("text"))
-    texts = stored(rows, "numbered-texts")
-    counted = _sets(texts, words)
-    buckets = _buckets(texts, _rarity(counted.where("slot IS NOT NULL")), words, percent)
-    nodes = stored(buckets.groupBy("set").agg(F.min("row").alias("node")), "nodes")
-    digests = counted.where("slot IS NULL")
-    sets = stored(nodes.join(digests.drop("set"), F.col("node") == F.col("row")).select("node", "n", "short", "bits"), "distinct-sets")
+    texts = docs.select(F.col(doc_id).alias("id"), whole_text(text).cast("binary").alias("text"))
+    counted = _sets(texts, _rarity(texts, words), words, percent)
+    nodes = _near_sets(counted, percent)
+    sets = _with_texts(nodes, texts, words)
     short = sets.select("node", "n", "short")
-    members = stored(buckets.join(nodes, "set").select("key", "node").distinct(), "bucket-members")
+    postings = nodes.select(F.explode("keys").alias("key"), "node", "n")
+    met = postings.groupBy("key").agg(F.count("*").alias("rows"), F.min("n").alias("least")).where("rows > 1")
+    # Long near copies share many buckets, so one slice of those finds most of their links; small sets have few.
+    part = F.when(F.col("least") < 128, -1).otherwise(F.pmod("key", F.lit(SLICES))).cast("int")
+    members = stored(postings.drop("n").join(stored(met.select("key", part.alias("slice")), "bucket-keys"), "key"), "bucket-members")
     labels = stored(sets.select("node", F.col("node").alias("label")), "labels")
     tried, step = "leader", 0
     while tried:
         # Only buckets that still hold rows of different groups can add a link.
         grouped = stored(short.join(labels, "node"), "labelled-sets")
-        mixed = members.join(grouped, "node").groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"))
-        apart = members.join(stored(mixed.where("a < b").select("key"), "mixed-buckets"), "key").join(grouped, "node")
-        links = _links(_candidates(_tiles(apart, tile_rows, step, tried == "all"), percent, tried), sets, texts, words, percent)
+        within = (members if tried == "all" else members.where(F.col("slice").isin(-1, step % SLICES))).drop("slice")
+        mixed = within.join(labels, "node").groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"))
+        apart = within.join(stored(mixed.where("a < b").select("key"), "mixed-buckets"), "key").join(grouped, "node")
+        links = _links(_candidates(_tiles(apart, tile_rows, step, tried == "all"), percent, tried), sets, words, percent)
         labels = _merged(labels, links)
         rare = links.count() * 100 < sets.count() + 10_000  # then few rows are left to compare in pairs
         tried, step = {"leader": "nearest", "nearest": "all" if rare else "nearest", "all": None}[tried], step + 1
 
     groups = labels.join(nodes, "node").select("set", "label")
-    by_row = texts.select("row", "id").join(digests.select("row", "n", "set"), "row")
+    by_row = counted.select("id", "n", "set")
     by_set = by_row.where("n > 0").groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies")).join(groups, "set", "left")
     firsts = by_set.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("group_first"))
     named = stored(
